@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return.
+
+Each statement reads views named after the layer tables and states the
+result of the query of the same name; the tests compare both.
+"""
+
+QUERIES: dict[str, str] = {}
