@@ -77,22 +77,56 @@ def _responses(spark, tables):
 # --------------------------------------------------------------------------
 
 
+ROWS_PER_DATE_STATE_TYPE_SQL = """
+SELECT processing_date, state, brewery_type, count(*)::BIGINT AS brewery_count
+FROM brewery_records
+GROUP BY processing_date, state, brewery_type
+"""
+
+
 def group_count(spark: SparkSession, tables: str) -> DataFrame:
     """Rows per date, state and brewery type of the bronze records."""
     out = aggregates.group_count(_records(spark, tables))
     return out.select("processing_date", "state", "brewery_type", "brewery_count")
 
 
+ROWS_PER_DATE_SQL = """
+SELECT processing_date, count(*)::BIGINT AS rows
+FROM brewery_records
+GROUP BY processing_date
+"""
+
+
 def row_count(spark: SparkSession, tables: str) -> DataFrame:
     """Bronze rows per date."""
     return aggregates.row_count(_records(spark, tables))
 
 
+REPEATED_DATE_IDS_SQL = """
+SELECT processing_date, id, count(*)::BIGINT AS n
+FROM brewery_records
+GROUP BY processing_date, id
+HAVING count(*) > 1
+"""
+
+
 def duplicate_keys(spark: SparkSession, tables: str) -> DataFrame:
     """Bronze (date, id) keys carried by more than one row."""
     return aggregates.duplicate_keys(_records(spark, tables), ["processing_date", "id"])
 
 
+REPEATED_IDS_PER_DATE_SQL = """
+WITH per_id AS (
+  SELECT processing_date, id, count(*) AS n FROM silver_breweries GROUP BY processing_date, id
+)
+SELECT processing_date,
+       count(*) FILTER (WHERE n > 1)::BIGINT AS duplicated_keys,
+       coalesce(sum(n - 1) FILTER (WHERE n > 1), 0)::BIGINT AS surplus_rows
+FROM per_id
+GROUP BY processing_date
+"""
+
+
 def duplicate_key_count(spark: SparkSession, tables: str) -> DataFrame:
     """Silver ids repeated within a date, and the surplus rows, per date."""
     return aggregates.duplicate_key_count(_silver(spark, tables), "id", ["processing_date"])
@@ -103,27 +137,143 @@ def duplicate_key_count(spark: SparkSession, tables: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
+MISSING_PER_RECORD_COLUMN_SQL = """
+SELECT 'id' AS column_name, count(*)::BIGINT AS rows, count_if(id IS NULL)::BIGINT AS missing FROM brewery_records
+UNION ALL
+SELECT 'name' AS column_name, count(*)::BIGINT AS rows, count_if(name IS NULL)::BIGINT AS missing FROM brewery_records
+UNION ALL
+SELECT 'brewery_type' AS column_name, count(*)::BIGINT AS rows, count_if(brewery_type IS NULL)::BIGINT AS missing FROM brewery_records
+UNION ALL
+SELECT 'address_1' AS column_name, count(*)::BIGINT AS rows, count_if(address_1 IS NULL)::BIGINT AS missing FROM brewery_records
+UNION ALL
+SELECT 'address_2' AS column_name, count(*)::BIGINT AS rows, count_if(address_2 IS NULL)::BIGINT AS missing FROM brewery_records
+UNION ALL
+SELECT 'address_3' AS column_name, count(*)::BIGINT AS rows, count_if(address_3 IS NULL)::BIGINT AS missing FROM brewery_records
+UNION ALL
+SELECT 'city' AS column_name, count(*)::BIGINT AS rows, count_if(city IS NULL)::BIGINT AS missing FROM brewery_records
+UNION ALL
+SELECT 'state_province' AS column_name, count(*)::BIGINT AS rows, count_if(state_province IS NULL)::BIGINT AS missing FROM brewery_records
+UNION ALL
+SELECT 'postal_code' AS column_name, count(*)::BIGINT AS rows, count_if(postal_code IS NULL)::BIGINT AS missing FROM brewery_records
+UNION ALL
+SELECT 'country' AS column_name, count(*)::BIGINT AS rows, count_if(country IS NULL)::BIGINT AS missing FROM brewery_records
+UNION ALL
+SELECT 'longitude' AS column_name, count(*)::BIGINT AS rows, count_if(longitude IS NULL OR isnan(longitude))::BIGINT AS missing FROM brewery_records
+UNION ALL
+SELECT 'latitude' AS column_name, count(*)::BIGINT AS rows, count_if(latitude IS NULL OR isnan(latitude))::BIGINT AS missing FROM brewery_records
+UNION ALL
+SELECT 'phone' AS column_name, count(*)::BIGINT AS rows, count_if(phone IS NULL)::BIGINT AS missing FROM brewery_records
+UNION ALL
+SELECT 'website_url' AS column_name, count(*)::BIGINT AS rows, count_if(website_url IS NULL)::BIGINT AS missing FROM brewery_records
+UNION ALL
+SELECT 'state' AS column_name, count(*)::BIGINT AS rows, count_if(state IS NULL)::BIGINT AS missing FROM brewery_records
+UNION ALL
+SELECT 'street' AS column_name, count(*)::BIGINT AS rows, count_if(street IS NULL)::BIGINT AS missing FROM brewery_records
+UNION ALL
+SELECT 'processing_date' AS column_name, count(*)::BIGINT AS rows, count_if(processing_date IS NULL)::BIGINT AS missing FROM brewery_records
+UNION ALL
+SELECT 'page' AS column_name, count(*)::BIGINT AS rows, count_if(page IS NULL)::BIGINT AS missing FROM brewery_records
+UNION ALL
+SELECT 'ingestion_date' AS column_name, count(*)::BIGINT AS rows, count_if(ingestion_date IS NULL)::BIGINT AS missing FROM brewery_records
+"""
+
+
 def null_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Missing values in every column of the bronze records."""
     return profiling.null_profile(_records(spark, tables))
 
 
+MISSING_PER_SILVER_DATE_AND_COLUMN_SQL = """
+SELECT processing_date, 'id' AS column_name, count(*)::BIGINT AS rows, count_if(id IS NULL)::BIGINT AS missing FROM silver_breweries GROUP BY processing_date
+UNION ALL
+SELECT processing_date, 'name' AS column_name, count(*)::BIGINT AS rows, count_if(name IS NULL)::BIGINT AS missing FROM silver_breweries GROUP BY processing_date
+UNION ALL
+SELECT processing_date, 'state' AS column_name, count(*)::BIGINT AS rows, count_if(state IS NULL)::BIGINT AS missing FROM silver_breweries GROUP BY processing_date
+UNION ALL
+SELECT processing_date, 'brewery_type' AS column_name, count(*)::BIGINT AS rows, count_if(brewery_type IS NULL)::BIGINT AS missing FROM silver_breweries GROUP BY processing_date
+"""
+
+
 def null_profile_by_date(spark: SparkSession, tables: str) -> DataFrame:
     """Missing silver values per date and column."""
     return profiling.null_profile_by_date(_silver(spark, tables), ["id", "name", "state", "brewery_type"])
 
 
+TOP_STATES_AND_TYPES_SQL = """
+WITH v AS (
+  SELECT 'state' AS column_name, state AS value FROM silver_breweries
+  UNION ALL
+  SELECT 'brewery_type', brewery_type FROM silver_breweries
+), c AS (
+  SELECT column_name, value, count(*)::BIGINT AS count FROM v GROUP BY column_name, value
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY count DESC, value ASC NULLS LAST) AS rank FROM c
+)
+SELECT column_name, rank::INTEGER AS rank, value, count FROM r WHERE rank <= 10
+"""
+
+
 def top_values(spark: SparkSession, tables: str) -> DataFrame:
     """The ten most frequent silver states and brewery types."""
     return profiling.top_values(_silver(spark, tables), ["state", "brewery_type"], 10)
 
 
+FIRST_TEN_SILVER_ROWS_SQL = """
+SELECT id, name, state, brewery_type, processing_date, silver_load_date
+FROM silver_breweries
+ORDER BY processing_date NULLS FIRST, id NULLS FIRST, silver_load_date NULLS FIRST,
+         name NULLS FIRST, state NULLS FIRST, brewery_type NULLS FIRST
+LIMIT 10
+"""
+
+
 def preview(spark: SparkSession, tables: str) -> DataFrame:
     """A repeatable sample of ten silver rows."""
     order = ["processing_date", "id", "silver_load_date", "name", "state", "brewery_type"]
     return profiling.preview(_silver(spark, tables).select(*SILVER_COLUMNS), 10, order)
 
 
+DISTINCT_PER_RECORD_COLUMN_SQL = """
+SELECT 'id' AS column_name, count(DISTINCT id)::BIGINT AS distinct_values FROM brewery_records
+UNION ALL
+SELECT 'name' AS column_name, count(DISTINCT name)::BIGINT AS distinct_values FROM brewery_records
+UNION ALL
+SELECT 'brewery_type' AS column_name, count(DISTINCT brewery_type)::BIGINT AS distinct_values FROM brewery_records
+UNION ALL
+SELECT 'address_1' AS column_name, count(DISTINCT address_1)::BIGINT AS distinct_values FROM brewery_records
+UNION ALL
+SELECT 'address_2' AS column_name, count(DISTINCT address_2)::BIGINT AS distinct_values FROM brewery_records
+UNION ALL
+SELECT 'address_3' AS column_name, count(DISTINCT address_3)::BIGINT AS distinct_values FROM brewery_records
+UNION ALL
+SELECT 'city' AS column_name, count(DISTINCT city)::BIGINT AS distinct_values FROM brewery_records
+UNION ALL
+SELECT 'state_province' AS column_name, count(DISTINCT state_province)::BIGINT AS distinct_values FROM brewery_records
+UNION ALL
+SELECT 'postal_code' AS column_name, count(DISTINCT postal_code)::BIGINT AS distinct_values FROM brewery_records
+UNION ALL
+SELECT 'country' AS column_name, count(DISTINCT country)::BIGINT AS distinct_values FROM brewery_records
+UNION ALL
+SELECT 'longitude' AS column_name, count(DISTINCT CASE WHEN longitude = 0 THEN 0.0 ELSE longitude END)::BIGINT AS distinct_values FROM brewery_records
+UNION ALL
+SELECT 'latitude' AS column_name, count(DISTINCT CASE WHEN latitude = 0 THEN 0.0 ELSE latitude END)::BIGINT AS distinct_values FROM brewery_records
+UNION ALL
+SELECT 'phone' AS column_name, count(DISTINCT phone)::BIGINT AS distinct_values FROM brewery_records
+UNION ALL
+SELECT 'website_url' AS column_name, count(DISTINCT website_url)::BIGINT AS distinct_values FROM brewery_records
+UNION ALL
+SELECT 'state' AS column_name, count(DISTINCT state)::BIGINT AS distinct_values FROM brewery_records
+UNION ALL
+SELECT 'street' AS column_name, count(DISTINCT street)::BIGINT AS distinct_values FROM brewery_records
+UNION ALL
+SELECT 'processing_date' AS column_name, count(DISTINCT processing_date)::BIGINT AS distinct_values FROM brewery_records
+UNION ALL
+SELECT 'page' AS column_name, count(DISTINCT page)::BIGINT AS distinct_values FROM brewery_records
+UNION ALL
+SELECT 'ingestion_date' AS column_name, count(DISTINCT ingestion_date)::BIGINT AS distinct_values FROM brewery_records
+"""
+
+
 def cardinality_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Exact distinct values per bronze column."""
     return profiling.cardinality_profile(_records(spark, tables))
@@ -134,6 +284,22 @@ def approx_cardinality_profile(spark: SparkSession, tables: str) -> DataFrame:
     return profiling.approx_cardinality_profile(_records(spark, tables))
 
 
+LATITUDE_OUTLIERS_PER_COUNTRY_SQL = """
+WITH q AS (
+  SELECT country, quantile_cont(latitude, 0.25) AS q1, quantile_cont(latitude, 0.75) AS q3
+  FROM brewery_records
+  WHERE latitude IS NOT NULL AND NOT isnan(latitude)
+  GROUP BY country
+), f AS (
+  SELECT country, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper FROM q
+)
+SELECT r.country, r.id, r.processing_date, r.page, r.latitude, f.lower, f.upper
+FROM brewery_records r JOIN f ON r.country IS NOT DISTINCT FROM f.country
+WHERE r.latitude IS NOT NULL AND NOT isnan(r.latitude)
+  AND (r.latitude < f.lower OR r.latitude > f.upper)
+"""
+
+
 def detect_outliers(spark: SparkSession, tables: str) -> DataFrame:
     """Bronze records whose latitude is an outlier within its country."""
     return profiling.detect_outliers(
@@ -148,6 +314,21 @@ def approx_outliers(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+SILVER_JAN_18_COLUMN_PROFILE_SQL = """
+SELECT 'id' AS column_name, 'string' AS data_type, count(*)::BIGINT AS row_count, count_if(id IS NULL)::BIGINT AS missing_count FROM silver_breweries WHERE processing_date = '2024-01-18'
+UNION ALL
+SELECT 'name' AS column_name, 'string' AS data_type, count(*)::BIGINT AS row_count, count_if(name IS NULL)::BIGINT AS missing_count FROM silver_breweries WHERE processing_date = '2024-01-18'
+UNION ALL
+SELECT 'state' AS column_name, 'string' AS data_type, count(*)::BIGINT AS row_count, count_if(state IS NULL)::BIGINT AS missing_count FROM silver_breweries WHERE processing_date = '2024-01-18'
+UNION ALL
+SELECT 'brewery_type' AS column_name, 'string' AS data_type, count(*)::BIGINT AS row_count, count_if(brewery_type IS NULL)::BIGINT AS missing_count FROM silver_breweries WHERE processing_date = '2024-01-18'
+UNION ALL
+SELECT 'processing_date' AS column_name, 'string' AS data_type, count(*)::BIGINT AS row_count, count_if(processing_date IS NULL)::BIGINT AS missing_count FROM silver_breweries WHERE processing_date = '2024-01-18'
+UNION ALL
+SELECT 'silver_load_date' AS column_name, 'timestamp' AS data_type, count(*)::BIGINT AS row_count, count_if(silver_load_date IS NULL)::BIGINT AS missing_count FROM silver_breweries WHERE processing_date = '2024-01-18'
+"""
+
+
 def profile_silver(spark: SparkSession, tables: str, as_of: str = "2024-01-18") -> DataFrame:
     """Per-column profile of one silver date (top values and a sample are
     part of the full profile)."""
@@ -155,6 +336,19 @@ def profile_silver(spark: SparkSession, tables: str, as_of: str = "2024-01-18")
     return profiling.profile_table(day, ["state", "brewery_type"]).columns
 
 
+GOLD_JAN_5_COLUMN_PROFILE_SQL = """
+SELECT 'state' AS column_name, 'string' AS data_type, count(*)::BIGINT AS row_count, count_if(state IS NULL)::BIGINT AS missing_count FROM gold_counts WHERE processing_date = '2024-01-05'
+UNION ALL
+SELECT 'brewery_type' AS column_name, 'string' AS data_type, count(*)::BIGINT AS row_count, count_if(brewery_type IS NULL)::BIGINT AS missing_count FROM gold_counts WHERE processing_date = '2024-01-05'
+UNION ALL
+SELECT 'brewery_count' AS column_name, 'bigint' AS data_type, count(*)::BIGINT AS row_count, count_if(brewery_count IS NULL)::BIGINT AS missing_count FROM gold_counts WHERE processing_date = '2024-01-05'
+UNION ALL
+SELECT 'processing_date' AS column_name, 'string' AS data_type, count(*)::BIGINT AS row_count, count_if(processing_date IS NULL)::BIGINT AS missing_count FROM gold_counts WHERE processing_date = '2024-01-05'
+UNION ALL
+SELECT 'gold_load_date' AS column_name, 'timestamp' AS data_type, count(*)::BIGINT AS row_count, count_if(gold_load_date IS NULL)::BIGINT AS missing_count FROM gold_counts WHERE processing_date = '2024-01-05'
+"""
+
+
 def profile_gold(spark: SparkSession, tables: str, as_of: str = "2024-01-05") -> DataFrame:
     """Per-column profile of one gold date."""
     day = sources.read_table_dates(_gold(spark, tables), [as_of])
@@ -171,21 +365,90 @@ def describe_schema(spark: SparkSession, tables: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
+PAGES_OF_EACH_EXTRACT_SQL = """
+WITH p AS (
+  SELECT processing_date, page, count(*)::BIGINT AS attempts,
+         coalesce(bool_or(status_code = 200), false) AS succeeded,
+         arg_max(body, {'t': requested_at, 'r': request_id}) FILTER (WHERE status_code = 200) AS body,
+         arg_max(error, {'t': requested_at, 'r': request_id}) AS last_error
+  FROM page_responses GROUP BY processing_date, page
+), pj AS (
+  SELECT *, json_array_length(body)::BIGINT AS n_records FROM p
+), e AS (
+  SELECT processing_date, min(page) FILTER (WHERE succeeded AND n_records = 0) AS end_page
+  FROM pj GROUP BY processing_date
+), r AS (
+  SELECT pj.*, e.end_page FROM pj JOIN e USING (processing_date)
+)
+SELECT processing_date, page, attempts, succeeded, n_records, body,
+       CASE WHEN NOT succeeded THEN last_error END AS error
+FROM r WHERE end_page IS NULL OR page <= end_page
+"""
+
+
 def paged_api_source(spark: SparkSession, tables: str) -> DataFrame:
     """Pages of each date's extract, resolved from the recorded responses."""
     return api.paged_extract(_responses(spark, tables))
 
 
+LANDED_PAGES_AND_RECORDS_PER_DATE_SQL = """
+WITH p AS (
+  SELECT processing_date, page, count(*)::BIGINT AS attempts,
+         coalesce(bool_or(status_code = 200), false) AS succeeded,
+         arg_max(body, {'t': requested_at, 'r': request_id}) FILTER (WHERE status_code = 200) AS body,
+         arg_max(error, {'t': requested_at, 'r': request_id}) AS last_error
+  FROM page_responses GROUP BY processing_date, page
+), pj AS (
+  SELECT *, json_array_length(body)::BIGINT AS n_records FROM p
+), e AS (
+  SELECT processing_date, min(page) FILTER (WHERE succeeded AND n_records = 0) AS end_page
+  FROM pj GROUP BY processing_date
+), r AS (
+  SELECT pj.*, e.end_page FROM pj JOIN e USING (processing_date)
+)
+SELECT processing_date,
+       count_if((end_page IS NULL OR page < end_page) AND succeeded AND n_records > 0)::BIGINT AS pages,
+       coalesce(sum(n_records) FILTER (WHERE (end_page IS NULL OR page < end_page) AND succeeded AND n_records > 0), 0)::BIGINT AS records,
+       count_if((end_page IS NULL OR page < end_page) AND NOT succeeded)::BIGINT AS failed_pages
+FROM r GROUP BY processing_date
+"""
+
+
 def ingest_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Landed pages and records per date of the recorded extracts."""
     return api.ingest_summary(_responses(spark, tables))
 
 
+REQUEST_OUTCOMES_PER_DATE_SQL = """
+WITH p AS (
+  SELECT processing_date, page, count(*) AS requests,
+         count_if(status_code IS NULL OR status_code <> 200) AS failed_attempts,
+         count_if(status_code IS NULL) AS timeouts,
+         bool_or(attempt > 1) AS retried,
+         coalesce(bool_or(status_code = 200), false) AS succeeded
+  FROM page_responses GROUP BY processing_date, page
+)
+SELECT processing_date, sum(requests)::BIGINT AS requests, count(*)::BIGINT AS pages,
+       sum(failed_attempts)::BIGINT AS failed_attempts, sum(timeouts)::BIGINT AS timeouts,
+       count_if(retried)::BIGINT AS retried_pages, count_if(NOT succeeded)::BIGINT AS abandoned_pages,
+       count_if(NOT succeeded) = 0 AS complete
+FROM p GROUP BY processing_date
+"""
+
+
 def fetch_retry_report(spark: SparkSession, tables: str) -> DataFrame:
     """Request failures, timeouts, retries and abandoned pages per date."""
     return api.fetch_retry_report(_responses(spark, tables))
 
 
+REQUEST_BUSINESS_AND_UTC_DATES_SQL = """
+SELECT request_id, requested_at,
+       strftime(timezone('America/Sao_Paulo', requested_at), '%Y-%m-%d') AS business_date,
+       strftime(timezone('UTC', requested_at), '%Y-%m-%d') AS utc_date
+FROM page_responses
+"""
+
+
 def business_date(spark: SparkSession, tables: str) -> DataFrame:
     """Business and UTC dates of each request instant."""
     return _responses(spark, tables).select(
@@ -196,6 +459,26 @@ def business_date(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+LANDED_PAGE_FILES_SQL = """
+WITH p AS (
+  SELECT processing_date, page, count(*)::BIGINT AS attempts,
+         coalesce(bool_or(status_code = 200), false) AS succeeded,
+         arg_max(body, {'t': requested_at, 'r': request_id}) FILTER (WHERE status_code = 200) AS body,
+         arg_max(error, {'t': requested_at, 'r': request_id}) AS last_error
+  FROM page_responses GROUP BY processing_date, page
+), pj AS (
+  SELECT *, json_array_length(body)::BIGINT AS n_records FROM p
+), e AS (
+  SELECT processing_date, min(page) FILTER (WHERE succeeded AND n_records = 0) AS end_page
+  FROM pj GROUP BY processing_date
+), r AS (
+  SELECT pj.*, e.end_page FROM pj JOIN e USING (processing_date)
+)
+SELECT processing_date || '/breweries_page_' || page || '.json' AS path, processing_date, page, body
+FROM r WHERE (end_page IS NULL OR page < end_page) AND succeeded AND n_records > 0
+"""
+
+
 def land_json_pages(spark: SparkSession, tables: str) -> DataFrame:
     """Land every fetched non-empty page, complete dates or not, and read
     the landed files back."""
@@ -212,6 +495,31 @@ def land_json_pages(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+LANDED_PAGES_OF_COMPLETE_EXTRACTS_SQL = """
+WITH p AS (
+  SELECT processing_date, page, count(*)::BIGINT AS attempts,
+         coalesce(bool_or(status_code = 200), false) AS succeeded,
+         arg_max(body, {'t': requested_at, 'r': request_id}) FILTER (WHERE status_code = 200) AS body,
+         arg_max(error, {'t': requested_at, 'r': request_id}) AS last_error
+  FROM page_responses GROUP BY processing_date, page
+), pj AS (
+  SELECT *, json_array_length(body)::BIGINT AS n_records FROM p
+), e AS (
+  SELECT processing_date, min(page) FILTER (WHERE succeeded AND n_records = 0) AS end_page
+  FROM pj GROUP BY processing_date
+), r AS (
+  SELECT pj.*, e.end_page FROM pj JOIN e USING (processing_date)
+),
+c AS (
+  SELECT processing_date FROM r GROUP BY processing_date
+  HAVING count_if(page < end_page AND NOT succeeded) = 0 AND max(end_page) IS NOT NULL
+)
+SELECT processing_date, page, n_records, attempts, body
+FROM r JOIN c USING (processing_date)
+WHERE page < end_page AND succeeded AND n_records > 0
+"""
+
+
 def bronze_load(spark: SparkSession, tables: str) -> DataFrame:
     """Land complete extracts of the recorded responses; incomplete dates are
     reported and land nothing."""
@@ -224,16 +532,34 @@ def bronze_load(spark: SparkSession, tables: str) -> DataFrame:
     return landing.landed
 
 
+FILES_PER_FOLDER_SQL = """
+SELECT folder, count(*)::BIGINT AS n_files FROM page_files GROUP BY folder ORDER BY folder
+"""
+
+
 def list_snapshots(spark: SparkSession, tables: str) -> DataFrame:
     """Snapshot folders with their file counts."""
     return page_files.list_snapshots(_pages(spark, tables))
 
 
+FOLDER_LABEL_VALIDITY_SQL = """
+SELECT DISTINCT folder, coalesce(regexp_full_match(folder, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(folder, '%Y-%m-%d') IS NOT NULL, false) AS is_valid
+FROM page_files
+"""
+
+
 def valid_date_label(spark: SparkSession, tables: str) -> DataFrame:
     """Which folder labels are real dates."""
     return page_files.valid_date_labels(_pages(spark, tables))
 
 
+FILES_OF_LATEST_SNAPSHOT_SQL = """
+SELECT path, folder, page, modified_at
+FROM page_files
+WHERE folder = (SELECT max(folder) FROM page_files WHERE coalesce(regexp_full_match(folder, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(folder, '%Y-%m-%d') IS NOT NULL, false))
+"""
+
+
 def latest_snapshot(spark: SparkSession, tables: str) -> DataFrame:
     """Files of the newest real-date snapshot folder."""
     return page_files.latest_snapshot(_pages(spark, tables)).select("path", "folder", "page", "modified_at")
@@ -290,11 +616,23 @@ def silver_load_clean(spark: SparkSession, tables: str) -> DataFrame:
     return _silver_load(spark, tables, "silver-clean", mode="latest", clean=True)
 
 
+RECORDS_AS_SILVER_SQL = """
+SELECT id, name, state, brewery_type, processing_date, TIMESTAMPTZ '2024-03-01 00:00:00+00' AS silver_load_date
+FROM brewery_records
+"""
+
+
 def to_silver(spark: SparkSession, tables: str) -> DataFrame:
     """The silver projection of every bronze record."""
     return records.to_silver(_records(spark, tables), LOAD_TS)
 
 
+RECORDS_AS_WIDE_SILVER_SQL = """
+SELECT id, name, brewery_type, address_1, address_2, address_3, city, state_province, postal_code, country, longitude, latitude, phone, website_url, state, street, ingestion_date, TIMESTAMPTZ '2024-03-01 00:00:00+00' AS silver_load_date, processing_date
+FROM brewery_records
+"""
+
+
 def to_silver_wide(spark: SparkSession, tables: str) -> DataFrame:
     """The 19-column silver layout of every bronze record."""
     return records.to_silver_wide(_records(spark, tables), LOAD_TS)
@@ -313,11 +651,29 @@ CONFORM_TARGET = T.StructType(
 )
 
 
+RECORDS_IN_TARGET_TYPES_SQL = r"""
+SELECT CASE WHEN regexp_full_match(processing_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(processing_date, '%Y-%m-%d')::DATE END AS processing_date, id, CASE WHEN regexp_full_match(postal_code, '\s*[+-]?[0-9]+\s*') THEN TRY_CAST(trim(postal_code) AS INTEGER) END AS postal_code, CASE WHEN regexp_full_match(phone, '\s*[+-]?[0-9]+\s*') THEN TRY_CAST(trim(phone) AS BIGINT) END AS phone, latitude, longitude,
+       NULL::VARCHAR AS region,
+       list_filter([
+         CASE WHEN processing_date IS NOT NULL AND (CASE WHEN regexp_full_match(processing_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(processing_date, '%Y-%m-%d')::DATE END) IS NULL THEN 'processing_date' END,
+         CASE WHEN postal_code IS NOT NULL AND (CASE WHEN regexp_full_match(postal_code, '\s*[+-]?[0-9]+\s*') THEN TRY_CAST(trim(postal_code) AS INTEGER) END) IS NULL THEN 'postal_code' END,
+         CASE WHEN phone IS NOT NULL AND (CASE WHEN regexp_full_match(phone, '\s*[+-]?[0-9]+\s*') THEN TRY_CAST(trim(phone) AS BIGINT) END) IS NULL THEN 'phone' END
+       ], lambda x: x IS NOT NULL) AS cast_failures
+FROM brewery_records
+"""
+
+
 def conform_schema(spark: SparkSession, tables: str) -> DataFrame:
     """Bronze records conformed to a typed target schema, naming failed casts."""
     return records.conform_schema(_records(spark, tables), CONFORM_TARGET)
 
 
+RECORDS_WITH_CLEAN_TEXT_SQL = r"""
+SELECT id, processing_date, page, nullif(trim(regexp_replace(name, '[\x{0009}-\x{000D}\x{0020}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+', ' ', 'g')), '') AS name, nullif(trim(regexp_replace(city, '[\x{0009}-\x{000D}\x{0020}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+', ' ', 'g')), '') AS city, nullif(trim(regexp_replace(state, '[\x{0009}-\x{000D}\x{0020}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+', ' ', 'g')), '') AS state, nullif(trim(regexp_replace(brewery_type, '[\x{0009}-\x{000D}\x{0020}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+', ' ', 'g')), '') AS brewery_type
+FROM brewery_records
+"""
+
+
 def normalize_values(spark: SparkSession, tables: str) -> DataFrame:
     """Bronze text fields trimmed, collapsed and nulled when empty."""
     cols = ["name", "city", "state", "brewery_type"]
@@ -326,6 +682,16 @@ def normalize_values(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+LAST_LANDED_ROW_PER_DATE_AND_ID_SQL = """
+SELECT id, name, brewery_type, address_1, address_2, address_3, city, state_province, postal_code, country, longitude, latitude, phone, website_url, state, street, processing_date, page, ingestion_date
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY processing_date, id ORDER BY ingestion_date DESC NULLS LAST, page DESC NULLS LAST, id DESC NULLS LAST, name DESC NULLS LAST, brewery_type DESC NULLS LAST, address_1 DESC NULLS LAST, address_2 DESC NULLS LAST, address_3 DESC NULLS LAST, city DESC NULLS LAST, state_province DESC NULLS LAST, postal_code DESC NULLS LAST, country DESC NULLS LAST, longitude DESC NULLS LAST, latitude DESC NULLS LAST, phone DESC NULLS LAST, website_url DESC NULLS LAST, state DESC NULLS LAST, street DESC NULLS LAST, processing_date DESC NULLS LAST) AS rn
+  FROM brewery_records
+)
+WHERE rn = 1
+"""
+
+
 def deduplicate(spark: SparkSession, tables: str) -> DataFrame:
     """One bronze row per date and id: the last one landed."""
     return history.deduplicate(_records(spark, tables))
@@ -358,26 +724,61 @@ def _gold_load(spark, tables, label, **kw) -> DataFrame:
     return load_gold(_silver(spark, tables), f"{root}/gold", load_ts=LOAD_TS, **kw).rows
 
 
+GOLD_OF_ALL_SILVER_DATES_SQL = """
+SELECT state, brewery_type, count(*)::BIGINT AS brewery_count, processing_date AS processing_date, TIMESTAMPTZ '2024-03-01 00:00:00+00' AS gold_load_date
+FROM silver_breweries 
+GROUP BY state, brewery_type, processing_date
+"""
+
+
 def gold_load_all_dates(spark: SparkSession, tables: str) -> DataFrame:
     """Gold for every silver date, registered with column comments."""
     return _gold_load(spark, tables, "gold-all", mode="all", table_name="gold_breweries")
 
 
+GOLD_OF_JAN_23_AND_24_SQL = """
+SELECT state, brewery_type, count(*)::BIGINT AS brewery_count, processing_date AS processing_date, TIMESTAMPTZ '2024-03-01 00:00:00+00' AS gold_load_date
+FROM silver_breweries WHERE processing_date IN ('2024-01-23', '2024-01-24')
+GROUP BY state, brewery_type, processing_date
+"""
+
+
 def gold_load_trailing(spark: SparkSession, tables: str) -> DataFrame:
     """Gold for the two silver days ending 2024-01-24."""
     return _gold_load(spark, tables, "gold-trailing", mode="trailing", as_of="2024-01-24", days=2)
 
 
+GOLD_OF_JAN_18_SQL = """
+SELECT state, brewery_type, count(*)::BIGINT AS brewery_count, processing_date AS processing_date, TIMESTAMPTZ '2024-03-01 00:00:00+00' AS gold_load_date
+FROM silver_breweries WHERE processing_date = '2024-01-18'
+GROUP BY state, brewery_type, processing_date
+"""
+
+
 def gold_load_single_date(spark: SparkSession, tables: str) -> DataFrame:
     """Gold for silver 2024-01-18."""
     return _gold_load(spark, tables, "gold-date", mode="date", as_of="2024-01-18")
 
 
+GOLD_POOLED_OVER_JAN_23_AND_24_SQL = """
+SELECT state, brewery_type, count(*)::BIGINT AS brewery_count, '2024-01-24' AS processing_date, TIMESTAMPTZ '2024-03-01 00:00:00+00' AS gold_load_date
+FROM silver_breweries WHERE processing_date IN ('2024-01-23', '2024-01-24')
+GROUP BY state, brewery_type
+"""
+
+
 def gold_load_pooled(spark: SparkSession, tables: str) -> DataFrame:
     """Counts pooled over the two silver days ending 2024-01-24."""
     return _gold_load(spark, tables, "gold-pooled", mode="trailing", as_of="2024-01-24", days=2, pooled=True)
 
 
+GOLD_RESTAMPED_SQL = """
+SELECT state, brewery_type, brewery_count, '2024-03-01' AS processing_date,
+       TIMESTAMPTZ '2024-03-01 06:00:00+00' AS gold_load_date
+FROM gold_counts
+"""
+
+
 def stamp_load(spark: SparkSession, tables: str) -> DataFrame:
     """Gold rows restamped with a new date and load instant."""
     out = stamp(_gold(spark, tables), "2024-03-01", "2024-03-01 06:00:00 UTC", ts_col="gold_load_date")
@@ -396,6 +797,13 @@ def end_to_end_run(spark: SparkSession, tables: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
+SILVER_APPENDED_TWICE_SQL = """
+SELECT id, name, nullif(state, '') AS state, brewery_type, processing_date, silver_load_date FROM silver_breweries
+UNION ALL
+SELECT id, name, nullif(state, '') AS state, brewery_type, processing_date, silver_load_date FROM silver_breweries
+"""
+
+
 def append_partitioned(spark: SparkSession, tables: str) -> DataFrame:
     """Append the silver rows twice to a table partitioned by date and state."""
     path = fresh_path(spark, "append-partitioned")
@@ -412,6 +820,16 @@ def _merge_batch(spark, tables) -> DataFrame:
     return out.select(*SILVER_COLUMNS, "city", "country")
 
 
+SILVER_THEN_RECORDS_WITH_CITY_SQL = """
+SELECT id, name, state, brewery_type, processing_date, silver_load_date,
+       NULL::VARCHAR AS city, NULL::VARCHAR AS country
+FROM silver_breweries
+UNION ALL
+SELECT id, name, state, brewery_type, processing_date, TIMESTAMPTZ '2024-03-01 00:00:00+00', city, country
+FROM brewery_records
+"""
+
+
 def append_merge_schema(spark: SparkSession, tables: str) -> DataFrame:
     """Silver rows, then bronze rows with two more columns, in one table."""
     path = fresh_path(spark, "append-merge")
@@ -421,6 +839,11 @@ def append_merge_schema(spark: SparkSession, tables: str) -> DataFrame:
     return sources.read_table(spark, path, schema).select(*order)
 
 
+GOLD_REPLACING_SILVER_SQL = """
+SELECT state, brewery_type, brewery_count, processing_date, gold_load_date FROM gold_counts
+"""
+
+
 def overwrite_table(spark: SparkSession, tables: str) -> DataFrame:
     """A silver table overwritten by the gold rows, schema replaced."""
     path = fresh_path(spark, "overwrite")
@@ -429,6 +852,14 @@ def overwrite_table(spark: SparkSession, tables: str) -> DataFrame:
     return sources.read_table(spark, path, GOLD_SCHEMA)
 
 
+SILVER_WITH_REPLACED_DATES_SQL = """
+SELECT id, name, nullif(state, '') AS state, brewery_type, processing_date, silver_load_date FROM silver_breweries
+UNION ALL
+SELECT id, name, nullif(state, '') AS state, brewery_type, processing_date, TIMESTAMPTZ '2024-03-01 00:00:00+00'
+FROM brewery_records WHERE processing_date IN ('2024-01-25', '2024-01-26')
+"""
+
+
 def replace_dates(spark: SparkSession, tables: str) -> DataFrame:
     """Silver plus a bronze batch, whose two dates are then replaced twice."""
     path = fresh_path(spark, "replace-dates")
@@ -441,6 +872,11 @@ def replace_dates(spark: SparkSession, tables: str) -> DataFrame:
     return sources.read_table(spark, path, SILVER_SCHEMA)
 
 
+REGISTERED_SILVER_ROWS_PER_DATE_SQL = """
+SELECT processing_date, count(*)::BIGINT AS rows FROM silver_breweries GROUP BY processing_date
+"""
+
+
 def register_table(spark: SparkSession, tables: str) -> DataFrame:
     """Silver written by date and state, registered by name (twice, the
     second time replacing the entry), and counted through the name."""
@@ -460,6 +896,17 @@ GOLD_DESCRIPTIONS = {
 }
 
 
+GOLD_COLUMN_DESCRIPTIONS_SQL = """
+SELECT * FROM (VALUES
+  ('state', 'Region of the brewery'),
+  ('brewery_type', 'Kind of brewery'),
+  ('brewery_count', 'Rows per state and type'),
+  ('processing_date', 'Business date of the snapshot'),
+  ('gold_load_date', 'Instant the rows were written')
+) t(column_name, comment)
+"""
+
+
 def comment_columns(spark: SparkSession, tables: str) -> DataFrame:
     """Gold registered with a description per column, read back."""
     path = fresh_path(spark, "commented-gold")
@@ -473,56 +920,166 @@ def comment_columns(spark: SparkSession, tables: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
+SILVER_OF_LISTED_DATES_SQL = """
+SELECT id, name, state, brewery_type, processing_date, silver_load_date
+FROM silver_breweries
+WHERE processing_date IN ('2024-01-12', '2024-01-14', '2030-01-01')
+"""
+
+
 def read_table_dates(spark: SparkSession, tables: str) -> DataFrame:
     """Silver rows of a list of dates, one of them absent."""
     return sources.read_table_dates(_silver(spark, tables), ["2024-01-12", "2024-01-14", "2030-01-01"])
 
 
+SILVER_OF_NAMED_PARTITIONS_SQL = """
+SELECT id, name, state, brewery_type, processing_date, silver_load_date
+FROM silver_breweries
+WHERE processing_date IN ('2024-01-12', '2024-01-15', '2029-12-31')
+"""
+
+
 def read_partitions(spark: SparkSession, tables: str) -> DataFrame:
     """Silver rows of named dates, warning about the absent one."""
     return sources.read_partitions(_silver(spark, tables), ["2024-01-12", "2024-01-12", "2024-01-15", "2029-12-31"])
 
 
+SILVER_OF_THREE_DAYS_TO_JAN_20_SQL = """
+SELECT id, name, state, brewery_type, processing_date, silver_load_date
+FROM silver_breweries
+WHERE processing_date IN ('2024-01-18', '2024-01-19', '2024-01-20')
+"""
+
+
 def trailing_days(spark: SparkSession, tables: str) -> DataFrame:
     """Silver rows of the three days ending 2024-01-20."""
     return sources.read_table_dates(_silver(spark, tables), date_window("2024-01-20", 3))
 
 
+GOLD_OF_JAN_5_SQL = """
+SELECT state, brewery_type, brewery_count, processing_date, gold_load_date
+FROM gold_counts
+WHERE processing_date = '2024-01-05'
+"""
+
+
 def single_date(spark: SparkSession, tables: str) -> DataFrame:
     """Gold rows of 2024-01-05."""
     return sources.read_table_dates(_gold(spark, tables), ["2024-01-05"])
 
 
+ROWS_AND_DATES_PER_LOAD_SQL = """
+SELECT silver_load_date, count(*)::BIGINT AS rows, count(DISTINCT processing_date)::BIGINT AS dates,
+       min(processing_date) AS min_date, max(processing_date) AS max_date
+FROM silver_breweries
+GROUP BY silver_load_date
+"""
+
+
 def load_history(spark: SparkSession, tables: str) -> DataFrame:
     """Rows and dates of each silver load."""
     return history.load_history(_silver(spark, tables))
 
 
+SILVER_LOADED_BY_JAN_15_SQL = """
+SELECT id, name, state, brewery_type, processing_date, silver_load_date
+FROM silver_breweries
+WHERE silver_load_date <= TIMESTAMPTZ '2024-01-15 00:00:00+00'
+"""
+
+
 def read_as_of(spark: SparkSession, tables: str) -> DataFrame:
     """Silver as it stood at 2024-01-15 00:00 UTC."""
     return history.read_as_of(_silver(spark, tables), "2024-01-15 00:00:00 UTC")
 
 
+SILVER_THEN_GOLD_ROWS_SQL = """
+SELECT id, name, state, brewery_type, processing_date, silver_load_date,
+       NULL::BIGINT AS brewery_count, NULL::TIMESTAMPTZ AS gold_load_date
+FROM silver_breweries
+UNION ALL
+SELECT NULL, NULL, state, brewery_type, processing_date, NULL, brewery_count, gold_load_date
+FROM gold_counts
+"""
+
+
 def union_by_name(spark: SparkSession, tables: str) -> DataFrame:
     """Silver and gold rows stacked by column name."""
     return unions.union_by_name([_silver(spark, tables), _gold(spark, tables)])
 
 
+CHANGES_BETWEEN_SNAPSHOTS_SQL = """
+WITH d AS (SELECT DISTINCT processing_date FROM brewery_records),
+l AS (SELECT processing_date, lag(processing_date) OVER (ORDER BY processing_date) AS prev FROM d),
+v AS (
+  SELECT processing_date, id,
+         list_sort(list(DISTINCT {'n': name, 't': brewery_type, 's': state})) AS ver
+  FROM brewery_records GROUP BY processing_date, id
+),
+cur AS (SELECT v.processing_date, l.prev, v.id, v.ver FROM v JOIN l USING (processing_date) WHERE l.prev IS NOT NULL),
+old AS (SELECT l.processing_date, l.prev, v.id, v.ver FROM v JOIN l ON v.processing_date = l.prev)
+SELECT coalesce(cur.processing_date, old.processing_date) AS processing_date,
+       coalesce(cur.prev, old.prev) AS previous_date,
+       coalesce(cur.id, old.id) AS id,
+       CASE WHEN old.id IS NULL THEN 'added' WHEN cur.id IS NULL THEN 'removed' ELSE 'changed' END AS change
+FROM cur FULL OUTER JOIN old ON cur.processing_date = old.processing_date AND cur.id = old.id
+WHERE old.id IS NULL OR cur.id IS NULL OR cur.ver IS DISTINCT FROM old.ver
+"""
+
+
 def snapshot_changes(spark: SparkSession, tables: str) -> DataFrame:
     """Breweries added, removed or changed between bronze snapshots."""
     return history.snapshot_changes(_records(spark, tables))
 
 
+LATE_LANDINGS_PER_DATE_SQL = """
+WITH r AS (
+  SELECT *, date_diff('day', processing_date::DATE, timezone('America/Sao_Paulo', ingestion_date)::DATE) AS lag
+  FROM brewery_records
+)
+SELECT processing_date, count(*)::BIGINT AS rows, min(ingestion_date) AS first_ingestion,
+       max(ingestion_date) AS last_ingestion, count_if(lag > 0)::BIGINT AS late_rows,
+       coalesce(max(lag) FILTER (WHERE lag > 0), 0)::INTEGER AS max_lag_days
+FROM r GROUP BY processing_date
+"""
+
+
 def late_arrival_report(spark: SparkSession, tables: str) -> DataFrame:
     """Records landed after their business date, per bronze date."""
     return history.late_arrival_report(_records(spark, tables), ZONE)
 
 
+GOLD_COUNTS_JAN_3_VS_JAN_4_SQL = """
+SELECT state, brewery_type,
+       coalesce(sum(brewery_count) FILTER (WHERE processing_date = '2024-01-03'), 0)::BIGINT AS count_a,
+       coalesce(sum(brewery_count) FILTER (WHERE processing_date = '2024-01-04'), 0)::BIGINT AS count_b,
+       (coalesce(sum(brewery_count) FILTER (WHERE processing_date = '2024-01-04'), 0)
+        - coalesce(sum(brewery_count) FILTER (WHERE processing_date = '2024-01-03'), 0))::BIGINT AS delta
+FROM gold_counts WHERE processing_date IN ('2024-01-03', '2024-01-04')
+GROUP BY state, brewery_type
+"""
+
+
 def count_changes_between_dates(spark: SparkSession, tables: str) -> DataFrame:
     """Gold counts of 2024-01-03 and 2024-01-04 side by side."""
     return history.count_changes_between_dates(_gold(spark, tables), "2024-01-03", "2024-01-04")
 
 
+LATEST_VERSION_PER_BREWERY_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY processing_date DESC NULLS LAST, ingestion_date DESC NULLS LAST, page DESC NULLS LAST, id DESC NULLS LAST, name DESC NULLS LAST, brewery_type DESC NULLS LAST, address_1 DESC NULLS LAST, address_2 DESC NULLS LAST, address_3 DESC NULLS LAST, city DESC NULLS LAST, state_province DESC NULLS LAST, postal_code DESC NULLS LAST, country DESC NULLS LAST, longitude DESC NULLS LAST, latitude DESC NULLS LAST, phone DESC NULLS LAST, website_url DESC NULLS LAST, state DESC NULLS LAST, street DESC NULLS LAST) AS rn,
+         min(processing_date) OVER (PARTITION BY id) AS first_seen,
+         max(processing_date) OVER (PARTITION BY id) AS last_seen
+  FROM brewery_records
+), seen AS (
+  SELECT id, count(DISTINCT processing_date)::BIGINT AS dates_seen FROM brewery_records GROUP BY id
+)
+SELECT r.id, r.name, r.brewery_type, r.state, r.city, r.country, r.first_seen, r.last_seen, s.dates_seen
+FROM ranked r JOIN seen s USING (id)
+WHERE r.rn = 1
+"""
+
+
 def current_breweries(spark: SparkSession, tables: str) -> DataFrame:
     """The latest version of every brewery across bronze snapshots."""
     return history.current_breweries(_records(spark, tables))
@@ -533,22 +1090,62 @@ def current_breweries(spark: SparkSession, tables: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
+SILVER_COLUMN_PRESENCE_SQL = """
+SELECT 'silver' AS layer, 'column_present' AS check_name, r.name AS subject, 'warn' AS severity,
+       (c.column_name IS NOT NULL)::BIGINT AS observed, c.column_name IS NOT NULL AS passed
+FROM (VALUES ('id'), ('name'), ('state'), ('brewery_type'), ('processing_date'), ('silver_load_date'), ('ingestion_date')) r(name)
+LEFT JOIN information_schema.columns c ON c.table_name = 'silver_breweries' AND c.column_name = r.name
+"""
+
+
 def check_columns(spark: SparkSession, tables: str) -> DataFrame:
     """Required silver columns, one report row each."""
     required = [*SILVER_COLUMNS, "ingestion_date"]
     return quality.check_columns(_silver(spark, tables), required, "silver", "warn")
 
 
+GOLD_KEY_REPEATS_SQL = """
+SELECT 'gold' AS layer, 'unique' AS check_name, 'state,brewery_type,processing_date' AS subject,
+       'error' AS severity, count(*)::BIGINT AS observed, count(*) = 0 AS passed
+FROM (SELECT 1 FROM gold_counts GROUP BY state, brewery_type, processing_date HAVING count(*) > 1)
+"""
+
+
 def check_unique(spark: SparkSession, tables: str) -> DataFrame:
     """Whether the gold key repeats."""
     return quality.check_unique(_gold(spark, tables))
 
 
+SILVER_LOAD_OF_JAN_19_RULES_SQL = """
+WITH load AS (
+  SELECT * FROM silver_breweries
+  WHERE silver_load_date = (SELECT max(silver_load_date) FROM silver_breweries WHERE processing_date = '2024-01-19')
+)
+SELECT 'silver' AS layer, 'date_matches' AS check_name, '2024-01-19' AS subject, 'error' AS severity,
+       count_if(processing_date IS NULL OR processing_date <> '2024-01-19')::BIGINT AS observed,
+       count_if(processing_date IS NULL OR processing_date <> '2024-01-19') = 0 AS passed
+FROM load
+UNION ALL
+SELECT 'silver', 'load_stamp_present', '2024-01-19', 'error',
+       count_if(silver_load_date IS NULL)::BIGINT, count_if(silver_load_date IS NULL) = 0
+FROM load
+"""
+
+
 def check_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Date and stamp rules over the silver load of 2024-01-19."""
     return quality.check_rows(_silver(spark, tables), "2024-01-19")
 
 
+GOLD_ROWS_OF_EXPECTED_DATES_SQL = """
+SELECT 'gold' AS layer, 'has_data' AS check_name, d.date AS subject, 'error' AS severity,
+       count(g.processing_date)::BIGINT AS observed, count(g.processing_date) > 0 AS passed
+FROM (VALUES ('2024-01-09'), ('2024-01-10'), ('2024-01-11'), ('2024-01-12')) d(date)
+LEFT JOIN gold_counts g ON g.processing_date = d.date
+GROUP BY d.date
+"""
+
+
 def check_has_data(spark: SparkSession, tables: str) -> DataFrame:
     """Whether gold has rows for each of four dates."""
     return quality.check_has_data(_gold(spark, tables), ["2024-01-09", "2024-01-10", "2024-01-11", "2024-01-12"])
@@ -560,6 +1157,20 @@ def verify_bronze(spark: SparkSession, tables: str, as_of: str = "2024-02-10") -
     return quality.verify_bronze(recs, as_of, REQUIRED_RECORD_FIELDS)
 
 
+SILVER_JAN_18_CHECKS_SQL = """
+SELECT 'silver' AS layer, 'column_present' AS check_name, r.name AS subject, 'warn' AS severity,
+       (c.column_name IS NOT NULL)::BIGINT AS observed, c.column_name IS NOT NULL AS passed
+FROM (VALUES ('id'), ('name'), ('state'), ('brewery_type'), ('processing_date'), ('silver_load_date')) r(name)
+LEFT JOIN information_schema.columns c ON c.table_name = 'silver_breweries' AND c.column_name = r.name
+UNION ALL
+SELECT 'silver', 'row_count', '2024-01-18', 'info', count(*)::BIGINT, true
+FROM silver_breweries WHERE processing_date = '2024-01-18'
+UNION ALL
+SELECT 'silver', 'duplicate_keys', 'id', 'warn', count(*)::BIGINT, count(*) = 0
+FROM (SELECT 1 FROM silver_breweries WHERE processing_date = '2024-01-18' GROUP BY id HAVING count(*) > 1)
+"""
+
+
 def verify_silver(spark: SparkSession, tables: str, as_of: str = "2024-01-18") -> DataFrame:
     """Checks of silver 2024-01-18."""
     silver = _silver(spark, tables)
@@ -567,6 +1178,24 @@ def verify_silver(spark: SparkSession, tables: str, as_of: str = "2024-01-18") -
     return quality.verify_silver(silver, as_of)
 
 
+GOLD_JAN_5_CHECKS_SQL = """
+SELECT 'gold' AS layer, 'column_present' AS check_name, r.name AS subject, 'error' AS severity,
+       (c.column_name IS NOT NULL)::BIGINT AS observed, c.column_name IS NOT NULL AS passed
+FROM (VALUES ('state'), ('brewery_type'), ('brewery_count'), ('processing_date'), ('gold_load_date')) r(name)
+LEFT JOIN information_schema.columns c ON c.table_name = 'gold_counts' AND c.column_name = r.name
+UNION ALL
+SELECT 'gold', 'has_data', '2024-01-05', 'error', count(*)::BIGINT, count(*) > 0
+FROM gold_counts WHERE processing_date = '2024-01-05'
+UNION ALL
+SELECT 'gold', 'row_count', '2024-01-05', 'info', count(*)::BIGINT, true
+FROM gold_counts WHERE processing_date = '2024-01-05'
+UNION ALL
+SELECT 'gold', 'unique', 'state,brewery_type,processing_date', 'error', count(*)::BIGINT, count(*) = 0
+FROM (SELECT 1 FROM gold_counts WHERE processing_date = '2024-01-05'
+      GROUP BY state, brewery_type, processing_date HAVING count(*) > 1)
+"""
+
+
 def verify_gold(spark: SparkSession, tables: str, as_of: str = "2024-01-05") -> DataFrame:
     """Checks of gold 2024-01-05."""
     gold = _gold(spark, tables)
