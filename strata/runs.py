@@ -565,16 +565,79 @@ def latest_snapshot(spark: SparkSession, tables: str) -> DataFrame:
     return page_files.latest_snapshot(_pages(spark, tables)).select("path", "folder", "page", "modified_at")
 
 
+RECORDS_OF_FEB_9_FOLDER_SQL = """
+WITH f AS (
+  SELECT path, folder, page, modified_at, body,
+         CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END AS readable
+  FROM page_files
+), e AS (
+  SELECT f.path, f.folder, f.page, f.modified_at, r.i AS element_index,
+         json_extract(f.body, '$[' || r.i || ']') AS el
+  FROM f, range(CASE WHEN f.readable THEN json_array_length(f.body)::BIGINT ELSE 0 END) r(i)
+), k AS (
+  SELECT *, coalesce(json_type(el) = 'OBJECT' AND coalesce(json_type(el, '$.id') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.name') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.brewery_type') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.address_1') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.address_2') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.address_3') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.city') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.state_province') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.postal_code') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.country') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.longitude') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'), true) AND coalesce(json_type(el, '$.latitude') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'), true) AND coalesce(json_type(el, '$.phone') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.website_url') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.state') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.street') IN ('VARCHAR', 'NULL'), true), false) AS good FROM e
+)
+SELECT el->>'$.id' AS id, el->>'$.name' AS name, el->>'$.brewery_type' AS brewery_type, el->>'$.address_1' AS address_1, el->>'$.address_2' AS address_2, el->>'$.address_3' AS address_3, el->>'$.city' AS city, el->>'$.state_province' AS state_province, el->>'$.postal_code' AS postal_code, el->>'$.country' AS country, TRY_CAST(el->>'$.longitude' AS DOUBLE) AS longitude, TRY_CAST(el->>'$.latitude' AS DOUBLE) AS latitude, el->>'$.phone' AS phone, el->>'$.website_url' AS website_url, el->>'$.state' AS state, el->>'$.street' AS street, folder AS processing_date, page
+FROM k WHERE good AND folder = '2024-02-09'
+"""
+
+
 def read_json_pages(spark: SparkSession, tables: str, folder: str = "2024-02-09") -> DataFrame:
     """Records of one bronze folder, every field kept."""
     return json_pages.read_json_pages(_pages(spark, tables), folder)
 
 
+BAD_FILES_AND_RECORDS_SQL = """
+WITH f AS (
+  SELECT path, folder, page, modified_at, body,
+         CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END AS readable
+  FROM page_files
+), e AS (
+  SELECT f.path, f.folder, f.page, f.modified_at, r.i AS element_index,
+         json_extract(f.body, '$[' || r.i || ']') AS el
+  FROM f, range(CASE WHEN f.readable THEN json_array_length(f.body)::BIGINT ELSE 0 END) r(i)
+), k AS (
+  SELECT *, coalesce(json_type(el) = 'OBJECT' AND coalesce(json_type(el, '$.id') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.name') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.brewery_type') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.address_1') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.address_2') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.address_3') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.city') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.state_province') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.postal_code') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.country') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.longitude') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'), true) AND coalesce(json_type(el, '$.latitude') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'), true) AND coalesce(json_type(el, '$.phone') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.website_url') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.state') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.street') IN ('VARCHAR', 'NULL'), true), false) AS good FROM e
+)
+SELECT path, NULL::INTEGER AS element_index, body AS raw FROM f WHERE NOT readable
+UNION ALL
+SELECT path, element_index::INTEGER, el::VARCHAR FROM k WHERE NOT good
+"""
+
+
 def read_json_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     """Unreadable files and mistyped records of all landed files."""
     return json_pages.read_json_quarantine(_pages(spark, tables)).quarantine
 
 
+FIELD_DRIFT_PER_SNAPSHOT_SQL = """
+WITH f AS (
+  SELECT path, folder, page, modified_at, body,
+         CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END AS readable
+  FROM page_files
+), e AS (
+  SELECT f.path, f.folder, f.page, f.modified_at, r.i AS element_index,
+         json_extract(f.body, '$[' || r.i || ']') AS el
+  FROM f, range(CASE WHEN f.readable THEN json_array_length(f.body)::BIGINT ELSE 0 END) r(i)
+), k AS (
+  SELECT *, coalesce(json_type(el) = 'OBJECT' AND coalesce(json_type(el, '$.id') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.name') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.brewery_type') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.address_1') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.address_2') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.address_3') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.city') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.state_province') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.postal_code') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.country') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.longitude') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'), true) AND coalesce(json_type(el, '$.latitude') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'), true) AND coalesce(json_type(el, '$.phone') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.website_url') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.state') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.street') IN ('VARCHAR', 'NULL'), true), false) AS good FROM e
+),
+keys AS (SELECT folder, unnest(json_keys(el)) AS key FROM k WHERE good),
+fs AS (SELECT folder, count(*)::BIGINT AS files, count_if(NOT readable)::BIGINT AS unreadable_files
+       FROM f WHERE coalesce(regexp_full_match(folder, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(folder, '%Y-%m-%d') IS NOT NULL, false) GROUP BY folder),
+rs AS (SELECT folder, count(*)::BIGINT AS records, count_if(NOT good)::BIGINT AS mistyped_records
+       FROM k GROUP BY folder),
+ks AS (SELECT folder, list(DISTINCT key) FILTER (WHERE key NOT IN ('id', 'name', 'brewery_type', 'address_1', 'address_2', 'address_3', 'city', 'state_province', 'postal_code', 'country', 'longitude', 'latitude', 'phone', 'website_url', 'state', 'street')) AS extra,
+              list(DISTINCT key) AS seen
+       FROM keys GROUP BY folder)
+SELECT fs.folder, fs.files, fs.unreadable_files, coalesce(rs.records, 0)::BIGINT AS records,
+       coalesce(rs.mistyped_records, 0)::BIGINT AS mistyped_records,
+       list_sort(coalesce(ks.extra, []::VARCHAR[])) AS extra_fields,
+       list_sort(list_filter(['id', 'name', 'brewery_type', 'address_1', 'address_2', 'address_3', 'city', 'state_province', 'postal_code', 'country', 'longitude', 'latitude', 'phone', 'website_url', 'state', 'street'], lambda x: NOT list_contains(coalesce(ks.seen, []::VARCHAR[]), x))) AS missing_fields
+FROM fs LEFT JOIN rs USING (folder) LEFT JOIN ks USING (folder)
+"""
+
+
 def schema_drift_report(spark: SparkSession, tables: str) -> DataFrame:
     """Unreadable files, mistyped records and field drift per snapshot."""
     return json_pages.schema_drift_report(_pages(spark, tables))
@@ -591,26 +654,122 @@ def _silver_load(spark, tables, label, **kw) -> DataFrame:
     return load.rows
 
 
+SILVER_OF_LATEST_SNAPSHOT_SQL = """
+WITH f AS (
+  SELECT path, folder, page, modified_at, body,
+         CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END AS readable
+  FROM page_files
+), e AS (
+  SELECT f.path, f.folder, f.page, f.modified_at, r.i AS element_index,
+         json_extract(f.body, '$[' || r.i || ']') AS el
+  FROM f, range(CASE WHEN f.readable THEN json_array_length(f.body)::BIGINT ELSE 0 END) r(i)
+), k AS (
+  SELECT *, coalesce(json_type(el) = 'OBJECT' AND coalesce(json_type(el, '$.id') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.name') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.brewery_type') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.address_1') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.address_2') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.address_3') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.city') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.state_province') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.postal_code') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.country') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.longitude') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'), true) AND coalesce(json_type(el, '$.latitude') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'), true) AND coalesce(json_type(el, '$.phone') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.website_url') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.state') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.street') IN ('VARCHAR', 'NULL'), true), false) AS good FROM e
+)
+SELECT el->>'$.id' AS id, el->>'$.name' AS name, nullif(el->>'$.state', '') AS state, el->>'$.brewery_type' AS brewery_type,
+       folder AS processing_date, TIMESTAMPTZ '2024-03-01 00:00:00+00' AS silver_load_date
+FROM k WHERE good AND folder = (SELECT max(folder) FROM page_files WHERE coalesce(regexp_full_match(folder, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(folder, '%Y-%m-%d') IS NOT NULL, false))
+"""
+
+
 def silver_load_latest(spark: SparkSession, tables: str) -> DataFrame:
     """Load the newest bronze snapshot into silver and register the table."""
     return _silver_load(spark, tables, "silver-latest", mode="latest", table_name="silver_breweries_latest")
 
 
+SILVER_OF_FEB_11_AND_12_SQL = """
+WITH f AS (
+  SELECT path, folder, page, modified_at, body,
+         CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END AS readable
+  FROM page_files
+), e AS (
+  SELECT f.path, f.folder, f.page, f.modified_at, r.i AS element_index,
+         json_extract(f.body, '$[' || r.i || ']') AS el
+  FROM f, range(CASE WHEN f.readable THEN json_array_length(f.body)::BIGINT ELSE 0 END) r(i)
+), k AS (
+  SELECT *, coalesce(json_type(el) = 'OBJECT' AND coalesce(json_type(el, '$.id') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.name') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.brewery_type') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.address_1') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.address_2') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.address_3') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.city') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.state_province') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.postal_code') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.country') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.longitude') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'), true) AND coalesce(json_type(el, '$.latitude') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'), true) AND coalesce(json_type(el, '$.phone') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.website_url') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.state') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.street') IN ('VARCHAR', 'NULL'), true), false) AS good FROM e
+)
+SELECT el->>'$.id' AS id, el->>'$.name' AS name, nullif(el->>'$.state', '') AS state, el->>'$.brewery_type' AS brewery_type,
+       folder AS processing_date, TIMESTAMPTZ '2024-03-01 00:00:00+00' AS silver_load_date
+FROM k WHERE good AND folder IN ('2024-02-11', '2024-02-12')
+"""
+
+
 def silver_load_trailing(spark: SparkSession, tables: str) -> DataFrame:
     """Load the two bronze days ending 2024-02-12 into silver."""
     return _silver_load(spark, tables, "silver-trailing", mode="trailing", as_of="2024-02-12", days=2)
 
 
+SILVER_OF_FEB_10_SQL = """
+WITH f AS (
+  SELECT path, folder, page, modified_at, body,
+         CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END AS readable
+  FROM page_files
+), e AS (
+  SELECT f.path, f.folder, f.page, f.modified_at, r.i AS element_index,
+         json_extract(f.body, '$[' || r.i || ']') AS el
+  FROM f, range(CASE WHEN f.readable THEN json_array_length(f.body)::BIGINT ELSE 0 END) r(i)
+), k AS (
+  SELECT *, coalesce(json_type(el) = 'OBJECT' AND coalesce(json_type(el, '$.id') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.name') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.brewery_type') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.address_1') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.address_2') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.address_3') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.city') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.state_province') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.postal_code') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.country') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.longitude') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'), true) AND coalesce(json_type(el, '$.latitude') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'), true) AND coalesce(json_type(el, '$.phone') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.website_url') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.state') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.street') IN ('VARCHAR', 'NULL'), true), false) AS good FROM e
+)
+SELECT el->>'$.id' AS id, el->>'$.name' AS name, nullif(el->>'$.state', '') AS state, el->>'$.brewery_type' AS brewery_type,
+       folder AS processing_date, TIMESTAMPTZ '2024-03-01 00:00:00+00' AS silver_load_date
+FROM k WHERE good AND folder = '2024-02-10'
+"""
+
+
 def silver_load_single_date(spark: SparkSession, tables: str) -> DataFrame:
     """Load bronze 2024-02-10 into silver."""
     return _silver_load(spark, tables, "silver-date", mode="date", as_of="2024-02-10")
 
 
+WIDE_SILVER_OF_ALL_SNAPSHOTS_SQL = """
+WITH f AS (
+  SELECT path, folder, page, modified_at, body,
+         CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END AS readable
+  FROM page_files
+), e AS (
+  SELECT f.path, f.folder, f.page, f.modified_at, r.i AS element_index,
+         json_extract(f.body, '$[' || r.i || ']') AS el
+  FROM f, range(CASE WHEN f.readable THEN json_array_length(f.body)::BIGINT ELSE 0 END) r(i)
+), k AS (
+  SELECT *, coalesce(json_type(el) = 'OBJECT' AND coalesce(json_type(el, '$.id') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.name') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.brewery_type') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.address_1') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.address_2') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.address_3') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.city') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.state_province') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.postal_code') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.country') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.longitude') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'), true) AND coalesce(json_type(el, '$.latitude') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'), true) AND coalesce(json_type(el, '$.phone') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.website_url') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.state') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.street') IN ('VARCHAR', 'NULL'), true), false) AS good FROM e
+)
+SELECT el->>'$.id' AS id, el->>'$.name' AS name, el->>'$.brewery_type' AS brewery_type, el->>'$.address_1' AS address_1, el->>'$.address_2' AS address_2, el->>'$.address_3' AS address_3, el->>'$.city' AS city, el->>'$.state_province' AS state_province, el->>'$.postal_code' AS postal_code, el->>'$.country' AS country, TRY_CAST(el->>'$.longitude' AS DOUBLE) AS longitude, TRY_CAST(el->>'$.latitude' AS DOUBLE) AS latitude, el->>'$.phone' AS phone, el->>'$.website_url' AS website_url, nullif(el->>'$.state', '') AS state, el->>'$.street' AS street,
+       modified_at AS ingestion_date, TIMESTAMPTZ '2024-03-01 00:00:00+00' AS silver_load_date, folder AS processing_date
+FROM k WHERE good AND coalesce(regexp_full_match(folder, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(folder, '%Y-%m-%d') IS NOT NULL, false)
+"""
+
+
 def silver_load_wide(spark: SparkSession, tables: str) -> DataFrame:
     """Load every bronze snapshot into the 19-column silver layout."""
     return _silver_load(spark, tables, "silver-wide", mode="all", wide=True)
 
 
+CLEAN_SILVER_OF_LATEST_SNAPSHOT_SQL = r"""
+WITH f AS (
+  SELECT path, folder, page, modified_at, body,
+         CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END AS readable
+  FROM page_files
+), e AS (
+  SELECT f.path, f.folder, f.page, f.modified_at, r.i AS element_index,
+         json_extract(f.body, '$[' || r.i || ']') AS el
+  FROM f, range(CASE WHEN f.readable THEN json_array_length(f.body)::BIGINT ELSE 0 END) r(i)
+), k AS (
+  SELECT *, coalesce(json_type(el) = 'OBJECT' AND coalesce(json_type(el, '$.id') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.name') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.brewery_type') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.address_1') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.address_2') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.address_3') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.city') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.state_province') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.postal_code') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.country') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.longitude') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'), true) AND coalesce(json_type(el, '$.latitude') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'), true) AND coalesce(json_type(el, '$.phone') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.website_url') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.state') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.street') IN ('VARCHAR', 'NULL'), true), false) AS good FROM e
+),
+c AS (
+  SELECT el->>'$.id' AS id, nullif(trim(regexp_replace(el->>'$.name', '[\x{0009}-\x{000D}\x{0020}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+', ' ', 'g')), '') AS name, nullif(trim(regexp_replace(el->>'$.state', '[\x{0009}-\x{000D}\x{0020}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+', ' ', 'g')), '') AS state,
+         nullif(trim(regexp_replace(el->>'$.brewery_type', '[\x{0009}-\x{000D}\x{0020}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+', ' ', 'g')), '') AS brewery_type, folder, modified_at, page, element_index
+  FROM k WHERE good AND folder = (SELECT max(folder) FROM page_files WHERE coalesce(regexp_full_match(folder, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(folder, '%Y-%m-%d') IS NOT NULL, false))
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY modified_at DESC, page DESC, element_index DESC) AS rn FROM c
+)
+SELECT id, name, state, brewery_type, folder AS processing_date, TIMESTAMPTZ '2024-03-01 00:00:00+00' AS silver_load_date
+FROM r WHERE rn = 1
+"""
+
+
 def silver_load_clean(spark: SparkSession, tables: str) -> DataFrame:
     """Load the newest snapshot with normalised text and one row per id."""
     return _silver_load(spark, tables, "silver-clean", mode="latest", clean=True)
@@ -785,6 +944,40 @@ def stamp_load(spark: SparkSession, tables: str) -> DataFrame:
     return out.select(*GOLD_SCHEMA.fieldNames())
 
 
+GOLD_OF_LATEST_LANDED_DATE_SQL = """
+WITH p AS (
+  SELECT processing_date, page, count(*)::BIGINT AS attempts,
+         coalesce(bool_or(status_code = 200), false) AS succeeded,
+         arg_max(body, {'t': requested_at, 'r': request_id}) FILTER (WHERE status_code = 200) AS body
+  FROM page_responses GROUP BY processing_date, page
+), pj AS (
+  SELECT *, json_array_length(body)::BIGINT AS n_records FROM p
+), en AS (
+  SELECT processing_date, min(page) FILTER (WHERE succeeded AND n_records = 0) AS end_page
+  FROM pj GROUP BY processing_date
+), r AS (
+  SELECT pj.*, en.end_page FROM pj JOIN en USING (processing_date)
+), complete AS (
+  SELECT processing_date FROM r GROUP BY processing_date
+  HAVING count_if(page < end_page AND NOT succeeded) = 0 AND max(end_page) IS NOT NULL
+), landed AS (
+  SELECT r.processing_date AS folder, r.page, r.body FROM r JOIN complete USING (processing_date)
+  WHERE page < end_page AND succeeded AND n_records > 0
+), lf AS (
+  SELECT folder, page, body FROM landed WHERE folder = (SELECT max(folder) FROM landed)
+), e AS (
+  SELECT lf.folder, r.i AS element_index, json_extract(lf.body, '$[' || r.i || ']') AS el
+  FROM lf, range(CASE WHEN json_valid(lf.body) THEN json_array_length(lf.body)::BIGINT ELSE 0 END) r(i)
+), k AS (
+  SELECT *, coalesce(json_type(el) = 'OBJECT' AND coalesce(json_type(el, '$.id') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.name') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.brewery_type') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.address_1') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.address_2') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.address_3') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.city') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.state_province') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.postal_code') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.country') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.longitude') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'), true) AND coalesce(json_type(el, '$.latitude') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'), true) AND coalesce(json_type(el, '$.phone') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.website_url') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.state') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.street') IN ('VARCHAR', 'NULL'), true), false) AS good FROM e
+)
+SELECT nullif(el->>'$.state', '') AS state, el->>'$.brewery_type' AS brewery_type,
+       count(*)::BIGINT AS brewery_count, folder AS processing_date, TIMESTAMPTZ '2024-03-01 00:00:00+00' AS gold_load_date
+FROM k WHERE good
+GROUP BY nullif(el->>'$.state', ''), el->>'$.brewery_type', folder
+"""
+
+
 def end_to_end_run(spark: SparkSession, tables: str) -> DataFrame:
     """Recorded responses through bronze, silver and gold to verified gold
     rows of the latest landed date."""
@@ -1151,6 +1344,40 @@ def check_has_data(spark: SparkSession, tables: str) -> DataFrame:
     return quality.check_has_data(_gold(spark, tables), ["2024-01-09", "2024-01-10", "2024-01-11", "2024-01-12"])
 
 
+BRONZE_FEB_10_CHECKS_SQL = """
+WITH f AS (
+  SELECT path, folder, page, modified_at, body,
+         CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END AS readable
+  FROM page_files
+), e AS (
+  SELECT f.path, f.folder, f.page, f.modified_at, r.i AS element_index,
+         json_extract(f.body, '$[' || r.i || ']') AS el
+  FROM f, range(CASE WHEN f.readable THEN json_array_length(f.body)::BIGINT ELSE 0 END) r(i)
+), k AS (
+  SELECT *, coalesce(json_type(el) = 'OBJECT' AND coalesce(json_type(el, '$.id') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.name') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.brewery_type') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.address_1') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.address_2') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.address_3') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.city') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.state_province') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.postal_code') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.country') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.longitude') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'), true) AND coalesce(json_type(el, '$.latitude') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'), true) AND coalesce(json_type(el, '$.phone') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.website_url') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.state') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.street') IN ('VARCHAR', 'NULL'), true), false) AS good FROM e
+),
+g AS (SELECT * FROM k WHERE good AND folder = '2024-02-10'),
+checks AS (
+SELECT 'bronze' AS layer, 'has_data' AS check_name, '2024-02-10' AS subject, 'error' AS severity,
+       count(*) AS observed, count(*) > 0 AS passed FROM g
+UNION ALL
+SELECT 'bronze', 'column_present', 'id', 'warn', count_if(list_contains(json_keys(el), 'id')) > 0, count_if(list_contains(json_keys(el), 'id')) > 0 FROM g
+UNION ALL
+SELECT 'bronze', 'column_present', 'name', 'warn', count_if(list_contains(json_keys(el), 'name')) > 0, count_if(list_contains(json_keys(el), 'name')) > 0 FROM g
+UNION ALL
+SELECT 'bronze', 'column_present', 'brewery_type', 'warn', count_if(list_contains(json_keys(el), 'brewery_type')) > 0, count_if(list_contains(json_keys(el), 'brewery_type')) > 0 FROM g
+UNION ALL
+SELECT 'bronze', 'column_present', 'state', 'warn', count_if(list_contains(json_keys(el), 'state')) > 0, count_if(list_contains(json_keys(el), 'state')) > 0 FROM g
+UNION ALL
+SELECT 'bronze', 'duplicate_keys', 'id', 'warn', count(*), count(*) = 0
+FROM (SELECT 1 FROM g GROUP BY el->>'$.id' HAVING count(*) > 1)
+UNION ALL
+SELECT 'bronze', 'row_count', '2024-02-10', 'info', count(*), true FROM g
+)
+SELECT layer, check_name, subject, severity, observed::BIGINT AS observed, passed FROM checks
+"""
+
+
 def verify_bronze(spark: SparkSession, tables: str, as_of: str = "2024-02-10") -> DataFrame:
     """Checks of bronze 2024-02-10."""
     recs = bronze_records_for_checks(_pages(spark, tables), as_of)

@@ -117,8 +117,15 @@ def quarantined(pages: DataFrame, elements: DataFrame | None = None, keep: list
     )
     if elements is None:
         elements = page_elements(pages)
-    bad_records = elements.where(F.col("bad")).select(
-        "path", "element_index", F.to_json(F.col(_EL)).alias("raw"), *keep
+    # Bad records are rare: only the files holding one are read again, to
+    # take each bad element's own text (compact, fields in source order).
+    bad = elements.where(F.col("bad")).select("path", "element_index", *keep)
+    texts = pages.select("path", F.col("body").alias("_body"))
+    bad_records = bad.join(texts, "path").select(
+        "path",
+        "element_index",
+        F.element_at(F.from_json("_body", "array<string>"), F.col("element_index") + 1).alias("raw"),
+        *[c for c in bad.columns if c not in ("path", "element_index")],
     )
     return bad_files.unionByName(bad_records)
 
