@@ -145,10 +145,12 @@ def exact_quantiles(
     """Exact quantiles per group, by linear interpolation at rank ``p(n-1)``.
 
     Null and NaN values are ignored; null group keys form groups.  The values
-    of a group never meet in one task: an approximate pass (rank error at most
-    ``n/accuracy``) brackets each quantile, then only the distinct values
-    inside the narrow brackets are ranked exactly, after the count of values
-    below each bracket.
+    of a large group never meet in one task: an approximate pass (rank error
+    at most ``n/accuracy``) brackets each quantile by ``3n/accuracy`` ranks on
+    each side, which covers both interpolation ranks, and only the distinct
+    values inside the brackets are ranked exactly, after the count of values
+    below each bracket.  A group of at most ``accuracy`` values is ranked
+    whole, which bounds the work of any one task by ``accuracy`` values.
 
     Returns the ``by`` columns, ``n`` and one column ``q{i}`` per probability.
     """
@@ -159,7 +161,7 @@ def exact_quantiles(
     clean = df.where(F.col(value).isNotNull() & ~F.isnan(value)).select(
         *by, F.col(value).cast("double").alias("_v")
     )
-    eps = 2.0 / accuracy
+    eps = 3.0 / accuracy
     bounds = []
     for p in probs:
         bounds += [max(p - eps, 0.0), min(p + eps, 1.0)]
@@ -170,14 +172,15 @@ def exact_quantiles(
     keyed = stats.select(*[F.col(b).alias(f"_k_{b}") for b in by], "n", "_b")
     # One row per group: Spark broadcasts it at run time when it is small.
     rows = _null_safe_join(clean, keyed, by)
+    large = F.col("n") > accuracy
     tags = []
     for i in range(len(probs)):
         lo, hi = F.col("_b")[2 * i], F.col("_b")[2 * i + 1]
         tags.append(
             F.struct(
                 F.lit(i).alias("i"),
-                (F.col("_v") < lo).alias("below"),
-                ((F.col("_v") >= lo) & (F.col("_v") <= hi)).alias("inside"),
+                (large & (F.col("_v") < lo)).alias("below"),
+                (~large | ((F.col("_v") >= lo) & (F.col("_v") <= hi))).alias("inside"),
             )
         )
     tagged = rows.select(*by, "n", "_v", F.explode(F.array(*tags)).alias("_t"))
