@@ -105,17 +105,29 @@ def cardinality_profile(df: DataFrame, columns: list[str] | None = None) -> Data
 
 
 def approx_cardinality_profile(
-    df: DataFrame, columns: list[str] | None = None, rsd: float = 0.02
+    df: DataFrame, columns: list[str] | None = None, lg_config_k: int = 12
 ) -> DataFrame:
-    """Estimated distinct non-null values per column in one pass (HyperLogLog++).
-
-    ``rsd`` is the relative standard deviation of each estimate; 0.02 keeps
-    estimates well within 10% of the exact count.
+    """Estimated distinct non-null values per column in one pass.
+
+    Each column feeds a mergeable HyperLogLog sketch (``hll_sketch_agg``), so
+    partial sketches are built before the shuffle and merged after it.  With
+    ``lg_config_k=12`` the relative standard error is about 1.6%, so an
+    estimate strays 10% from the exact count only beyond six standard errors.
+    Sketches are single objects per column, which keeps the generated code
+    small for wide tables.
     """
     names = list(columns or df.columns)
+
+    def sketch_input(name: str) -> Column:
+        key = _distinct_key(df, name)
+        kind = df.schema[name].dataType
+        if isinstance(kind, (T.StringType, T.IntegerType, T.LongType, T.BinaryType)):
+            return key
+        return key.cast("string")
+
     wide = df.agg(
         *[
-            F.approx_count_distinct(_distinct_key(df, n), rsd).cast("double").alias(f"_d{i}")
+            F.hll_sketch_estimate(F.hll_sketch_agg(sketch_input(n), lg_config_k)).cast("double").alias(f"_d{i}")
             for i, n in enumerate(names)
         ]
     )

@@ -355,6 +355,18 @@ def profile_gold(spark: SparkSession, tables: str, as_of: str = "2024-01-05") ->
     return profiling.profile_table(day).columns
 
 
+RECORD_DICTIONARY_SQL = """
+SELECT ordinal_position::INTEGER AS position, column_name,
+       CASE data_type
+         WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'double' WHEN 'INTEGER' THEN 'int'
+         WHEN 'BIGINT' THEN 'bigint' WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp'
+       END AS data_type,
+       is_nullable = 'YES' AS nullable, NULL::VARCHAR AS comment
+FROM information_schema.columns
+WHERE table_name = 'brewery_records'
+"""
+
+
 def describe_schema(spark: SparkSession, tables: str) -> DataFrame:
     """Data dictionary of the bronze records."""
     return catalog.describe_schema(_records(spark, tables))
@@ -1430,6 +1442,11 @@ def verify_gold(spark: SparkSession, tables: str, as_of: str = "2024-01-05") ->
     return quality.verify_gold(gold, as_of)
 
 
+ALL_LAYER_CHECKS_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({sql})" for sql in (BRONZE_FEB_10_CHECKS_SQL, SILVER_JAN_18_CHECKS_SQL, GOLD_JAN_5_CHECKS_SQL)
+)
+
+
 def verify_layers(spark: SparkSession, tables: str) -> DataFrame:
     """Bronze, silver and gold checks in one report."""
     return all_layers(

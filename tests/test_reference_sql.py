@@ -71,6 +71,8 @@ CASES = [
     (runs.silver_load_clean, runs.CLEAN_SILVER_OF_LATEST_SNAPSHOT_SQL),
     (runs.verify_bronze, runs.BRONZE_FEB_10_CHECKS_SQL),
     (runs.end_to_end_run, runs.GOLD_OF_LATEST_LANDED_DATE_SQL),
+    (runs.describe_schema, runs.RECORD_DICTIONARY_SQL),
+    (runs.verify_layers, runs.ALL_LAYER_CHECKS_SQL),
 ]
 ORDERED = {runs.preview}
 
