@@ -48,6 +48,14 @@ def is_date_label(label: Column | str) -> Column:
     return F.coalesce(shaped & real, F.lit(False))
 
 
+def business_today(zone: str = DEFAULT_ZONE) -> str:
+    """Today's date in ``zone`` as ``yyyy-MM-dd``.  Resolve it once per run and
+    pass it on, so every step of the run uses the same logical date."""
+    from zoneinfo import ZoneInfo
+
+    return dt.datetime.now(ZoneInfo(zone)).date().isoformat()
+
+
 def date_window(as_of: str, days: int) -> list[str]:
     """The ``days`` calendar dates ending at ``as_of``, oldest first."""
     if days < 1:

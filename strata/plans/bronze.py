@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.session import shared_root
 from strata.sinks.pages import land_pages
 from strata.sources.api import extract_status, landable_pages, resolve_pages
 from strata.sources.page_files import read_page_files
@@ -45,7 +46,10 @@ def bronze_load(responses: DataFrame, root: str, allow_partial: bool = False) ->
     the rest, when an incomplete date was held back.
     """
     spark = responses.sparkSession
-    resolved = resolve_pages(responses)
+    shared_root(spark)  # the checkpoint folder must be set
+    # Read three times (status, landing, attempts): materialised once in the
+    # checkpoint folder, which also cuts the lineage back to the log.
+    resolved = resolve_pages(responses).checkpoint()
     status = extract_status(resolved)
     per_date = status.select("processing_date", "complete").collect()  # one row per date
     complete = sorted(r[0] for r in per_date if r[1])
