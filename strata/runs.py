@@ -868,6 +868,25 @@ def deduplicate(spark: SparkSession, tables: str) -> DataFrame:
     return history.deduplicate(_records(spark, tables))
 
 
+STREAMED_SILVER_ROWS_SQL = """
+WITH f AS (
+  SELECT path, folder, page, modified_at, body,
+         CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END AS readable
+  FROM page_files
+), e AS (
+  SELECT f.folder, json_extract(f.body, '$[' || r.i || ']') AS el
+  FROM f, range(CASE WHEN f.readable THEN json_array_length(f.body)::BIGINT ELSE 0 END) r(i)
+), k AS (
+  SELECT *, coalesce(json_type(el) = 'OBJECT' AND coalesce(json_type(el, '$.id') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.name') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.brewery_type') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.address_1') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.address_2') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.address_3') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.city') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.state_province') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.postal_code') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.country') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.longitude') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'), true) AND coalesce(json_type(el, '$.latitude') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'), true) AND coalesce(json_type(el, '$.phone') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.website_url') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.state') IN ('VARCHAR', 'NULL'), true) AND coalesce(json_type(el, '$.street') IN ('VARCHAR', 'NULL'), true), false) AS good FROM e
+)
+SELECT el->>'$.id' AS id, el->>'$.name' AS name, el->>'$.state' AS state,
+       el->>'$.brewery_type' AS brewery_type, folder AS processing_date
+FROM k
+WHERE good AND coalesce(regexp_full_match(folder, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                        AND try_strptime(folder, '%Y-%m-%d') IS NOT NULL, false)
+"""
+
+
 def incremental_silver_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Stream landed page files into silver in two arrivals, with a restart
     between them, and read the silver rows back."""

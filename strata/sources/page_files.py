@@ -14,8 +14,8 @@ from strata.functions.dates import is_date_label
 
 # <root>/<folder>/page=<n>/<part file>, as written by strata.sinks.pages, or
 # <root>/<folder>/breweries_page_<n>.json, one file per page.
-_FOLDER = r"/([^/]+)/(?:page=[0-9]+/[^/]+|[^/]+)$"
-_PAGE_DIR = r"/page=([0-9]+)/[^/]+$"
+_FOLDER = r"/([^/]+)/(?:page=[^/]*/[^/]+|[^/]+)$"
+_PAGE_DIR = r"/page=([^/]*)/[^/]+$"
 _PAGE_FILE = r"_page_([0-9]+)\.json$"
 
 
@@ -37,13 +37,23 @@ def read_page_files(spark: SparkSession, root: str) -> DataFrame:
             F.col("_metadata.file_modification_time").alias("modified_at"),
         )
     )
+    return as_page_files(raw)
+
+
+def as_page_files(raw: DataFrame) -> DataFrame:
+    """Page-file rows from ``value, path, modified_at`` of whole files.
+
+    A page folder that is not a number (a page landed without one) gives a
+    null page.
+    """
+    ours = F.col("path").rlike(_PAGE_DIR)
     page_dir = F.regexp_extract("path", _PAGE_DIR, 1)
     page_file = F.regexp_extract("path", _PAGE_FILE, 1)
-    ours = page_dir != ""
+    page = F.when(ours, page_dir).otherwise(page_file)
     return raw.select(
         "path",
         F.regexp_extract("path", _FOLDER, 1).alias("folder"),
-        F.when(ours, page_dir).otherwise(F.nullif(page_file, F.lit(""))).cast("int").alias("page"),
+        F.when(page.rlike("^[0-9]+$"), page.try_cast("int")).alias("page"),
         "modified_at",
         F.when(ours, F.regexp_replace("value", r"\n\z", "")).otherwise(F.col("value")).alias("body"),
     )

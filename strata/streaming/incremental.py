@@ -19,7 +19,7 @@ from strata.functions.dates import is_date_label
 from strata.operators.records import SILVER_FIELDS
 from strata.schemas import SILVER_SCHEMA
 from strata.sources.json_pages import good_records, page_elements, quarantined
-from strata.sources.page_files import _FOLDER, _PAGE_DIR, _PAGE_FILE
+from strata.sources.page_files import as_page_files
 
 
 @dataclass
@@ -42,18 +42,7 @@ def page_file_stream(spark: SparkSession, bronze: str, max_files_per_trigger: in
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
     )
-    page_dir = F.regexp_extract("path", _PAGE_DIR, 1)
-    ours = page_dir != ""
-    return raw.select(
-        "path",
-        F.regexp_extract("path", _FOLDER, 1).alias("folder"),
-        F.when(ours, page_dir)
-        .otherwise(F.nullif(F.regexp_extract("path", _PAGE_FILE, 1), F.lit("")))
-        .cast("int")
-        .alias("page"),
-        "modified_at",
-        F.when(ours, F.regexp_replace("value", r"\n\z", "")).otherwise(F.col("value")).alias("body"),
-    )
+    return as_page_files(raw)
 
 
 def run_incremental_silver(

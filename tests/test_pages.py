@@ -80,6 +80,14 @@ def test_landing_round_trip_is_byte_exact_and_replaces_folders(spark, scratch):
     assert got == [("2024-01-01", 1, '[{"id": "a"}]\n'), ("2024-01-02", 1, "[]")]
 
 
+def test_page_landed_without_number_keeps_its_records(spark, scratch):
+    df = spark.createDataFrame([("2024-01-01", None, '[{"id": "a"}]'), ("2024-01-01", 2, "[]")],
+                               "processing_date string, page int, body string")
+    land_pages(df, scratch, ["2024-01-01"])
+    got = sorted(((r["folder"], r["page"], r["body"]) for r in page_files.read_page_files(spark, scratch).collect()), key=str)
+    assert got == [("2024-01-01", 2, "[]"), ("2024-01-01", None, '[{"id": "a"}]')]
+
+
 def log_rows(spark, rows):
     t = dt.datetime(2024, 1, 1, 12)
     data = [

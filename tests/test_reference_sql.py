@@ -82,3 +82,11 @@ ORDERED = {runs.preview}
 def test_query_equals_reference_sql(spark, scale, query, sql):
     tables = data_dir(scale)
     assert_same(query(spark, tables), tables, sql, ordered=query in ORDERED)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stream_equals_reference_rows_apart_from_batch_stamp(spark, scale):
+    tables = data_dir(scale)
+    rows = runs.incremental_silver_stream(spark, tables)
+    assert rows.where("silver_load_date IS NULL").count() == 0
+    assert_same(rows.drop("silver_load_date"), tables, runs.STREAMED_SILVER_ROWS_SQL)
