@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 GROUP_KEYS = ["processing_date", "state", "brewery_type"]
@@ -52,3 +52,25 @@ def duplicate_key_count(
     if by:
         return per_key.groupBy(*by).agg(*agg)
     return per_key.agg(*agg)
+
+
+def type_mix(
+    counts: DataFrame,
+    count_col: str = "brewery_count",
+    date_col: str = "processing_date",
+    region: str = "state",
+    kind: str = "brewery_type",
+) -> DataFrame:
+    """Share of each kind within its region and date, from per-group counts.
+
+    Repeated rows of a group are summed first.  The window covers one region
+    and date, so it holds at most one row per kind.
+    """
+    summed = counts.groupBy(date_col, region, kind).agg(F.sum(count_col).cast("long").alias(count_col))
+    w = Window.partitionBy(date_col, region)
+    total = F.sum(count_col).over(w)
+    return summed.select(
+        date_col, region, kind, count_col,
+        total.cast("long").alias("region_total"),
+        (F.col(count_col) / total).alias("share"),
+    )

@@ -158,3 +158,42 @@ def count_changes_between_dates(
         F.coalesce(F.sum(F.when(F.col(date_col) == date_b, F.col(count_col))), F.lit(0)).cast("long").alias("count_b"),
     )
     return out.withColumn("delta", F.col("count_b") - F.col("count_a"))
+
+
+def count_trend(
+    counts: DataFrame,
+    keys: list[str] = ("state", "brewery_type"),
+    count_col: str = "brewery_count",
+    date_col: str = "processing_date",
+) -> DataFrame:
+    """Each group's count on each date next to its count on the previous date
+    of the table (0 when the group was absent then), and the change.
+
+    Repeated rows of a group and date are summed.  Only the small table of
+    distinct dates is ordered as a whole; the comparison is a join on the
+    group and the previous date.
+    """
+    keys = list(keys)
+    summed = counts.groupBy(date_col, *keys).agg(F.sum(count_col).cast("long").alias(count_col))
+    links = _previous_dates(counts, date_col)
+    current = summed.join(links, date_col)
+    before = summed.select(
+        F.col(date_col).alias("previous_date"),
+        *[F.col(k).alias(f"_k_{k}") for k in keys],
+        F.col(count_col).alias("previous_count"),
+    )
+    cond = current["previous_date"] == before["previous_date"]
+    for k in keys:
+        cond = cond & current[k].eqNullSafe(before[f"_k_{k}"])
+    joined = current.join(before, cond, "left")
+    prev = F.when(current["previous_date"].isNull(), F.lit(None)).otherwise(
+        F.coalesce(F.col("previous_count"), F.lit(0))
+    )
+    return joined.select(
+        current[date_col].alias(date_col),
+        *[current[k].alias(k) for k in keys],
+        F.col(count_col),
+        current["previous_date"].alias("previous_date"),
+        prev.cast("long").alias("previous_count"),
+        (F.col(count_col) - prev).cast("long").alias("change"),
+    )

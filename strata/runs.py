@@ -1471,3 +1471,64 @@ def verify_layers(spark: SparkSession, tables: str) -> DataFrame:
     return all_layers(
         _pages(spark, tables), "2024-02-10", _silver(spark, tables), "2024-01-18", _gold(spark, tables), "2024-01-05"
     )
+
+
+# --------------------------------------------------------------------------
+# Further reports
+# --------------------------------------------------------------------------
+
+
+TYPE_SHARE_PER_STATE_SQL = """
+WITH g AS (
+  SELECT processing_date, state, brewery_type, sum(brewery_count)::BIGINT AS brewery_count
+  FROM gold_counts GROUP BY processing_date, state, brewery_type
+)
+SELECT processing_date, state, brewery_type, brewery_count,
+       sum(brewery_count) OVER (PARTITION BY processing_date, state)::BIGINT AS region_total,
+       brewery_count / sum(brewery_count) OVER (PARTITION BY processing_date, state) AS share
+FROM g
+"""
+
+
+def brewery_type_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of each brewery type within its state and date, from gold."""
+    return aggregates.type_mix(_gold(spark, tables))
+
+
+GOLD_COUNT_TREND_SQL = """
+WITH g AS (
+  SELECT processing_date, state, brewery_type, sum(brewery_count)::BIGINT AS brewery_count
+  FROM gold_counts GROUP BY processing_date, state, brewery_type
+), d AS (
+  SELECT processing_date, lag(processing_date) OVER (ORDER BY processing_date) AS previous_date
+  FROM (SELECT DISTINCT processing_date FROM gold_counts)
+)
+SELECT g.processing_date, g.state, g.brewery_type, g.brewery_count, d.previous_date,
+       CASE WHEN d.previous_date IS NULL THEN NULL ELSE coalesce(p.brewery_count, 0) END::BIGINT AS previous_count,
+       (g.brewery_count - CASE WHEN d.previous_date IS NULL THEN NULL ELSE coalesce(p.brewery_count, 0) END)::BIGINT AS change
+FROM g JOIN d USING (processing_date)
+LEFT JOIN g p ON p.processing_date = d.previous_date
+             AND p.state IS NOT DISTINCT FROM g.state
+             AND p.brewery_type IS NOT DISTINCT FROM g.brewery_type
+"""
+
+
+def state_type_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Gold counts per state and type against the previous gold date."""
+    return history.count_trend(_gold(spark, tables))
+
+
+STALE_PAGE_FILES_SQL = """
+WITH s AS (
+  SELECT folder, max(modified_at) AS landing_started FROM page_files WHERE page = 1 GROUP BY folder
+)
+SELECT p.folder, p.path, p.page, p.modified_at, s.landing_started
+FROM page_files p JOIN s USING (folder)
+WHERE p.modified_at < s.landing_started
+"""
+
+
+def stale_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Landed page files left behind by an earlier landing of their folder."""
+    return page_files.stale_pages(_pages(spark, tables))
+

@@ -102,3 +102,19 @@ def present_folders(pages: DataFrame, folders: list[str]) -> list[str]:
     """Which of ``folders`` hold at least one file."""
     rows = folder_pages(pages, folders).select("folder").distinct().collect()
     return sorted(r[0] for r in rows)
+
+
+def stale_pages(pages: DataFrame) -> DataFrame:
+    """Files older than the latest landing of their folder.
+
+    A landing writes page 1 first, so a file whose modification time precedes
+    that of the folder's newest page-1 file was left by an earlier landing.
+    Columns: ``folder, path, page, modified_at, landing_started``.
+    """
+    starts = pages.where(F.col("page") == 1).groupBy("folder").agg(
+        F.max("modified_at").alias("landing_started")
+    )
+    # One row per folder: Spark broadcasts it at run time when it is small.
+    return pages.join(starts, "folder").where(F.col("modified_at") < F.col("landing_started")).select(
+        "folder", "path", "page", "modified_at", "landing_started"
+    )

@@ -73,6 +73,9 @@ CASES = [
     (runs.end_to_end_run, runs.GOLD_OF_LATEST_LANDED_DATE_SQL),
     (runs.describe_schema, runs.RECORD_DICTIONARY_SQL),
     (runs.verify_layers, runs.ALL_LAYER_CHECKS_SQL),
+    (runs.brewery_type_mix, runs.TYPE_SHARE_PER_STATE_SQL),
+    (runs.state_type_trend, runs.GOLD_COUNT_TREND_SQL),
+    (runs.stale_pages, runs.STALE_PAGE_FILES_SQL),
 ]
 ORDERED = {runs.preview}
 
