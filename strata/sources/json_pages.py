@@ -31,12 +31,12 @@ def _path(field: str) -> str:
     return "$['" + field.replace("'", "\\'") + "']"
 
 
-def _kind(field: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(F.col(_EL), _path(field), "variant"))
+def _kind(field: str, el: Column) -> Column:
+    return F.schema_of_variant(F.try_variant_get(el, _path(field), "variant"))
 
 
-def _field_ok(field: str) -> Column:
-    kind = _kind(field)
+def _field_ok(field: str, el: Column) -> Column:
+    kind = _kind(field, el)
     if field in NUMERIC_FIELDS:
         ok = kind.rlike(_NUMBER_KIND) | (kind == "VOID")
     else:
@@ -44,6 +44,20 @@ def _field_ok(field: str) -> Column:
     return kind.isNull() | ok
 
 
+def _object_keys(el: Column) -> Column:
+    return F.map_keys(F.try_variant_get(el, "$", "map<string,variant>"))
+
+
+def is_bad_record(el: Column) -> Column:
+    """True for an element that is not an object or holds a declared field of
+    the wrong JSON kind."""
+    fields_ok = [_field_ok(f, el) for f in RECORD_FIELDS]
+    all_ok = fields_ok[0]
+    for c in fields_ok[1:]:
+        all_ok = all_ok & c
+    return _object_keys(el).isNull() | ~all_ok
+
+
 def _items(body: Column) -> Column:
     return F.try_variant_get(F.try_parse_json(body), "$", "array<variant>")
 
@@ -65,13 +79,8 @@ def page_elements(pages: DataFrame, outer: bool = False) -> DataFrame:
         F.col("_items").isNotNull().alias("readable"),
         explode("_items").alias("element_index", _EL),
     )
-    keys = F.map_keys(F.try_variant_get(F.col(_EL), "$", "map<string,variant>"))
-    fields_ok = [_field_ok(f) for f in RECORD_FIELDS]
-    all_ok = fields_ok[0]
-    for c in fields_ok[1:]:
-        all_ok = all_ok & c
-    rows = rows.withColumn(_KEYS, keys)
-    bad = F.col("element_index").isNotNull() & (F.col(_KEYS).isNull() | ~all_ok)
+    rows = rows.withColumn(_KEYS, _object_keys(F.col(_EL)))
+    bad = F.col("element_index").isNotNull() & is_bad_record(F.col(_EL))
     return rows.withColumn("bad", bad)
 
 
@@ -106,28 +115,34 @@ def extra_field_names(elements: DataFrame) -> list[str]:
     return sorted(r[0] for r in rows)
 
 
-def quarantined(pages: DataFrame, elements: DataFrame | None = None, keep: list = ()) -> DataFrame:
+def quarantined(pages: DataFrame, keep: list = ()) -> DataFrame:
     """Bad files and bad records: ``(path, element_index, raw)`` then ``keep``.
 
     ``raw`` is the whole body for a bad file (``element_index`` null) and the
-    element's JSON text for a bad record.
+    element's own JSON text (compact, fields in source order) for a bad
+    record.  Each file is handled on its own, with no join: the bad elements
+    are found on the parsed array, and only a file holding one is parsed a
+    second time to quote their text.
     """
-    bad_files = pages.where(_items(F.col("body")).isNull()).select(
-        "path", F.lit(None).cast("int").alias("element_index"), F.col("body").alias("raw"), *keep
+    keep_cols = [F.col(k) if isinstance(k, str) else k for k in keep]
+    parsed = pages.select("path", "body", *keep_cols, _items(F.col("body")).alias("_items"))
+    kept = [c for c in parsed.columns if c not in ("path", "body", "_items")]
+    bad_index = F.filter(
+        F.transform("_items", lambda el, i: F.when(is_bad_record(el), i)), lambda i: i.isNotNull()
     )
-    if elements is None:
-        elements = page_elements(pages)
-    # Bad records are rare: only the files holding one are read again, to
-    # take each bad element's own text (compact, fields in source order).
-    bad = elements.where(F.col("bad")).select("path", "element_index", *keep)
-    texts = pages.select("path", F.col("body").alias("_body"))
-    bad_records = bad.join(texts, "path").select(
-        "path",
-        "element_index",
-        F.element_at(F.from_json("_body", "array<string>"), F.col("element_index") + 1).alias("raw"),
-        *[c for c in bad.columns if c not in ("path", "element_index")],
+    flagged = parsed.select(
+        "path", "body", *kept, F.col("_items").isNull().alias("_unreadable"), bad_index.alias("_bad")
+    ).where(F.col("_unreadable") | (F.size("_bad") > 0))
+    texts = flagged.withColumn(
+        "_texts", F.when(~F.col("_unreadable"), F.from_json("body", "array<string>"))
     )
-    return bad_files.unionByName(bad_records)
+    def item(i: Column, raw: Column) -> Column:
+        return F.struct(i.cast("int").alias("element_index"), raw.alias("raw"))
+
+    entries = F.when(
+        F.col("_unreadable"), F.array(item(F.lit(None), F.col("body")))
+    ).otherwise(F.transform("_bad", lambda i: item(i, F.element_at(F.col("_texts"), i + 1))))
+    return texts.select("path", *kept, F.inline(entries)).select("path", "element_index", "raw", *kept)
 
 
 @dataclass
@@ -140,10 +155,9 @@ class PageRead:
 
 def read_json_quarantine(pages: DataFrame, keep: list[str] = ("path", "folder", "page")) -> PageRead:
     """Read page files with the declared record schema, setting bad input aside."""
-    elements = page_elements(pages)
     return PageRead(
-        records=good_records(elements, keep=list(keep)),
-        quarantine=quarantined(pages, elements),
+        records=good_records(page_elements(pages), keep=list(keep)),
+        quarantine=quarantined(pages),
     )
 
 

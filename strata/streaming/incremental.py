@@ -58,7 +58,7 @@ def run_incremental_silver(
     rows = good_records(elements, keep=[F.col("folder").alias("processing_date")]).select(
         *SILVER_FIELDS, "processing_date", F.current_timestamp().alias("silver_load_date")
     )
-    bad = quarantined(pages, elements, keep=[F.col("folder").alias("processing_date")])
+    bad = quarantined(pages, keep=[F.col("folder").alias("processing_date")])
     queries = []
     for name, df, out in (("silver", rows, paths.silver), ("quarantine", bad, paths.quarantine)):
         writer = (
