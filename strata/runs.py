@@ -48,6 +48,13 @@ LOAD_TS = "2024-03-01 00:00:00 UTC"
 ZONE = "America/Sao_Paulo"
 
 
+def _show(title: str, df: DataFrame, rows: int = 5) -> None:
+    """Log the schema and the first rows (under a total order) of a slice."""
+    sample = profiling.preview(df, rows).collect()
+    log.info("%s schema:\n%s", title, df.schema.treeString())
+    log.info("%s sample:\n%s", title, "\n".join(str(tuple(r)) for r in sample))
+
+
 def _read(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
@@ -333,7 +340,11 @@ def profile_silver(spark: SparkSession, tables: str, as_of: str = "2024-01-18")
     """Per-column profile of one silver date (top values and a sample are
     part of the full profile)."""
     day = sources.read_table_dates(_silver(spark, tables).select(*SILVER_COLUMNS), [as_of])
-    return profiling.profile_table(day, ["state", "brewery_type"]).columns
+    profile = profiling.profile_table(day, ["state", "brewery_type"])
+    for r in profile.top_values.orderBy("column_name", "rank").collect():
+        log.info("top %s #%d: %r (%d rows)", r.column_name, r["rank"], r.value, r["count"])
+    _show(f"silver {as_of}", day)
+    return profile.columns
 
 
 GOLD_JAN_5_COLUMN_PROFILE_SQL = """
@@ -352,6 +363,7 @@ SELECT 'gold_load_date' AS column_name, 'timestamp' AS data_type, count(*)::BIGI
 def profile_gold(spark: SparkSession, tables: str, as_of: str = "2024-01-05") -> DataFrame:
     """Per-column profile of one gold date."""
     day = sources.read_table_dates(_gold(spark, tables), [as_of])
+    _show(f"gold {as_of}", day)
     return profiling.profile_table(day).columns
 
 
@@ -1432,7 +1444,7 @@ FROM (SELECT 1 FROM silver_breweries WHERE processing_date = '2024-01-18' GROUP
 def verify_silver(spark: SparkSession, tables: str, as_of: str = "2024-01-18") -> DataFrame:
     """Checks of silver 2024-01-18."""
     silver = _silver(spark, tables)
-    log.info("silver schema:\n%s", silver.schema.treeString())
+    _show(f"silver {as_of}", sources.read_table_dates(silver, [as_of]))
     return quality.verify_silver(silver, as_of)
 
 
@@ -1457,7 +1469,7 @@ FROM (SELECT 1 FROM gold_counts WHERE processing_date = '2024-01-05'
 def verify_gold(spark: SparkSession, tables: str, as_of: str = "2024-01-05") -> DataFrame:
     """Checks of gold 2024-01-05."""
     gold = _gold(spark, tables)
-    log.info("gold schema:\n%s", gold.schema.treeString())
+    _show(f"gold {as_of}", sources.read_table_dates(gold, [as_of]))
     return quality.verify_gold(gold, as_of)
 
 
