@@ -8,7 +8,7 @@ on one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -131,12 +131,36 @@ def replace_dates(
     Every date in ``dates`` ends up holding exactly the rows of ``df`` for that
     date: states (or other inner partitions) absent from the batch disappear,
     and a date with no rows in the batch is emptied.  Other dates are kept, and
-    running it again changes nothing.
-
-    Each date folder is overwritten as a whole, partitioned by the remaining
-    partition columns.  Never point ``df`` at the same table it replaces.
+    running it again changes nothing.  Never point ``df`` at the same table it
+    replaces.
+
+    A table partitioned by the date alone is written in one job with dynamic
+    partition overwrite; the dates the batch held are observed during that
+    write, and only requested dates without rows are emptied afterwards.  A
+    table with inner partitions has each date folder overwritten as a whole,
+    partitioned by the remaining columns, so no stale inner partition stays.
     """
+    wanted = sorted(set(dates))
     inner = [c for c in partition_cols if c != date_col]
-    for d in sorted(set(dates)):
-        part = df.where(F.col(date_col) == F.lit(d)).drop(date_col)
-        append_partitioned(part, f"{path}/{date_col}={d}", inner, mode="overwrite")
+    if inner:
+        for d in wanted:
+            part = df.where(F.col(date_col) == F.lit(d)).drop(date_col)
+            append_partitioned(part, f"{path}/{date_col}={d}", inner, mode="overwrite")
+        return
+    seen = Observation(f"dates written to {path}")
+    # Observed above the rebalance: adaptive execution may replace an empty
+    # shuffle by an empty relation, which would drop metrics observed below it.
+    batch = _rebalanced(df.where(F.col(date_col).isin(wanted)), [date_col]).observe(
+        seen, F.collect_set(date_col).alias("dates")
+    )
+    (
+        batch.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(date_col)
+        .parquet(path)
+    )
+    written = set(seen.get.get("dates") or [])
+    for d in wanted:
+        if d not in written:
+            empty = df.where(F.lit(False)).drop(date_col)
+            empty.write.mode("overwrite").parquet(f"{path}/{date_col}={d}")

@@ -78,3 +78,16 @@ def test_register_comment_and_drop_keeps_files(spark, scratch):
     catalog.register_table(spark, "t_registered", scratch, SILVER_SCHEMA, SILVER_PARTITIONS, replace=True)
     spark.sql("DROP TABLE t_registered")
     assert read_table(spark, scratch, SILVER_SCHEMA).count() == 2
+
+
+def test_replace_dates_of_a_table_partitioned_by_date_only(spark, scratch):
+    old = spark.createDataFrame([("a", "d1"), ("b", "d2"), ("c", "d3")], "x string, processing_date string")
+    sinks.append_partitioned(old, scratch, ["processing_date"])
+    batch = spark.createDataFrame([("z", "d1"), ("q", "d9")], "x string, processing_date string")
+    for _ in range(2):
+        sinks.replace_dates(batch, scratch, ["d1", "d2"], partition_cols=["processing_date"])
+    schema = "x string, processing_date string"
+    assert sorted(map(tuple, spark.read.schema(schema).parquet(scratch).collect())) == [("c", "d3"), ("z", "d1")]
+    empty = batch.where("false")
+    sinks.replace_dates(empty, scratch, ["d1"], partition_cols=["processing_date"])
+    assert sorted(map(tuple, spark.read.schema(schema).parquet(scratch).collect())) == [("c", "d3")]
