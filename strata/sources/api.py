@@ -19,6 +19,7 @@ per page of each date's extract.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import time
 import urllib.error
 import urllib.request
@@ -175,7 +176,13 @@ def _fetch(url: str, timeout: float) -> tuple[int | None, str | None, str | None
 
 
 def _is_empty_page(body: str | None) -> bool:
-    return body is not None and body.strip().replace(" ", "").replace("\n", "") == "[]"
+    """True when the body is an empty JSON array, which ends the extract."""
+    if body is None:
+        return False
+    try:
+        return json.loads(body) == []
+    except ValueError:
+        return False
 
 
 class _PagedApiReader(DataSourceReader):
