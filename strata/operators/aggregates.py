@@ -72,5 +72,5 @@ def type_mix(
     return summed.select(
         date_col, region, kind, count_col,
         total.cast("long").alias("region_total"),
-        (F.col(count_col) / total).alias("share"),
+        F.try_divide(F.col(count_col), total).alias("share"),
     )
