@@ -19,8 +19,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from strata.schemas import NUMERIC_FIELDS, RECORD_FIELDS
+from strata.schemas import NUMERIC_FIELDS, RECORD_FIELDS, RECORD_SCHEMA
 
 _NUMBER_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 _EL = "_element"
@@ -62,6 +63,70 @@ def _items(body: Column) -> Column:
     return F.try_variant_get(F.try_parse_json(body), "$", "array<variant>")
 
 
+_NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE", "DECIMAL")
+_RECORDS = T.ArrayType(RECORD_SCHEMA)
+
+
+def clean_file(schema: Column, items: Column) -> Column:
+    """True for a page whose elements are all objects whose declared fields
+    all hold null or a value of the right JSON kind.
+
+    Decided from ``schema``, the ``schema_of_variant`` of the whole array,
+    which merges the elements' field types (a field of mixed kinds shows as
+    VARIANT): it must be flat, and every declared field's merged type allowed.
+    """
+    ok = schema.rlike(r"^ARRAY<(VOID|OBJECT<[^<>`]*>)>$")
+    for f in RECORD_FIELDS:
+        kind = F.regexp_extract(schema, r"(?:<|, )" + f + r": ([A-Z]+)", 1)
+        allowed = ("", "VOID") + (_NUMBER_TYPES if f in NUMERIC_FIELDS else ("STRING",))
+        ok = ok & kind.isin(*allowed)
+    return items.isNotNull() & ok & ~F.exists(items, lambda el: F.is_variant_null(el))
+
+
+def _parsed(pages: DataFrame, keep_cols: list[Column]) -> DataFrame:
+    """Each page parsed once: ``_v`` (VARIANT), ``_items`` (its elements, null
+    when the body is not a JSON array) and ``_schema`` (their merged schema),
+    each computed in its own projection so later steps share them."""
+    parsed = pages.select(*keep_cols, "body", F.try_parse_json("body").alias("_v"))
+    return parsed.select(
+        *[c for c in parsed.columns if c != "_v"],
+        F.try_variant_get("_v", "$", "array<variant>").alias("_items"),
+        F.schema_of_variant("_v").alias("_schema"),
+    )
+
+
+def read_records(pages: DataFrame, keep: list = ()) -> DataFrame:
+    """Good records of page files with the declared fields, then ``keep``,
+    then ``element_index``.
+
+    A clean page (see :func:`clean_file`) is read straight into the declared
+    struct by ``from_json``; any other page has each element checked on its
+    VARIANT value, and bad elements are left out.  Both give the same values
+    for a good record.
+    """
+    keep_cols = [F.col(k) if isinstance(k, str) else k for k in keep]
+    staged = _parsed(pages, keep_cols)
+    kept = [c for c in staged.columns if c not in ("body", "_items", "_schema")]
+    fast = F.from_json("body", _RECORDS)
+    slow = F.transform(
+        "_items", lambda el: F.when(~is_bad_record(el), F.struct(*_record_fields(el)))
+    )
+    records = F.when(clean_file(F.col("_schema"), F.col("_items")), fast).otherwise(slow)
+    # The outer form keeps the optimizer from adding (and pushing down) a
+    # non-empty-array filter that would evaluate the whole expression twice.
+    rows = staged.select(*kept, F.posexplode_outer(records).alias("element_index", "_r"))
+    return rows.where(F.col("_r").isNotNull()).select(
+        *[F.col(f"_r.{f}").alias(f) for f in RECORD_FIELDS], *kept, "element_index"
+    )
+
+
+def _record_fields(el: Column) -> list[Column]:
+    return [
+        F.try_variant_get(el, _path(f), "double" if f in NUMERIC_FIELDS else "string").alias(f)
+        for f in RECORD_FIELDS
+    ]
+
+
 def page_elements(pages: DataFrame, outer: bool = False) -> DataFrame:
     """One row per element of every readable page.
 
@@ -73,12 +138,13 @@ def page_elements(pages: DataFrame, outer: bool = False) -> DataFrame:
     """
     keep = [c for c in pages.columns if c != "body"]
     parsed = pages.select(*keep, _items(F.col("body")).alias("_items"))
-    explode = F.posexplode_outer if outer else F.posexplode
     rows = parsed.select(
         *keep,
         F.col("_items").isNotNull().alias("readable"),
-        explode("_items").alias("element_index", _EL),
+        F.posexplode_outer("_items").alias("element_index", _EL),
     )
+    if not outer:
+        rows = rows.where(F.col("element_index").isNotNull())
     rows = rows.withColumn(_KEYS, _object_keys(F.col(_EL)))
     bad = F.col("element_index").isNotNull() & is_bad_record(F.col(_EL))
     return rows.withColumn("bad", bad)
@@ -125,24 +191,31 @@ def quarantined(pages: DataFrame, keep: list = ()) -> DataFrame:
     second time to quote their text.
     """
     keep_cols = [F.col(k) if isinstance(k, str) else k for k in keep]
-    parsed = pages.select("path", "body", *keep_cols, _items(F.col("body")).alias("_items"))
-    kept = [c for c in parsed.columns if c not in ("path", "body", "_items")]
-    bad_index = F.filter(
-        F.transform("_items", lambda el, i: F.when(is_bad_record(el), i)), lambda i: i.isNotNull()
+    staged = _parsed(pages, [F.col("path"), *keep_cols])
+    kept = [c for c in staged.columns if c not in ("path", "body", "_items", "_schema")]
+    bad_index = F.when(
+        clean_file(F.col("_schema"), F.col("_items")), F.array().cast("array<int>")
+    ).otherwise(
+        F.filter(
+            F.transform("_items", lambda el, i: F.when(is_bad_record(el), i)), lambda i: i.isNotNull()
+        )
     )
-    flagged = parsed.select(
-        "path", "body", *kept, F.col("_items").isNull().alias("_unreadable"), bad_index.alias("_bad")
-    ).where(F.col("_unreadable") | (F.size("_bad") > 0))
-    texts = flagged.withColumn(
-        "_texts", F.when(~F.col("_unreadable"), F.from_json("body", "array<string>"))
+    unreadable = F.col("_items").isNull()
+    found = staged.select("path", "body", *kept, unreadable.alias("_unreadable"), bad_index.alias("_bad"))
+    texts = found.withColumn(
+        "_texts", F.when(~F.col("_unreadable") & (F.size("_bad") > 0), F.from_json("body", "array<string>"))
     )
+
     def item(i: Column, raw: Column) -> Column:
-        return F.struct(i.cast("int").alias("element_index"), raw.alias("raw"))
+        return F.struct(i.cast("int").alias("element_index"), raw.alias("raw"), F.lit(True).alias("_hit"))
 
     entries = F.when(
         F.col("_unreadable"), F.array(item(F.lit(None), F.col("body")))
     ).otherwise(F.transform("_bad", lambda i: item(i, F.element_at(F.col("_texts"), i + 1))))
-    return texts.select("path", *kept, F.inline(entries)).select("path", "element_index", "raw", *kept)
+    # Filtering after the outer explode, on its own output, keeps the
+    # optimizer from pushing a filter down that would repeat the parse.
+    rows = texts.select("path", *kept, F.inline_outer(entries)).where(F.col("_hit"))
+    return rows.select("path", "element_index", "raw", *kept)
 
 
 @dataclass
@@ -156,7 +229,7 @@ class PageRead:
 def read_json_quarantine(pages: DataFrame, keep: list[str] = ("path", "folder", "page")) -> PageRead:
     """Read page files with the declared record schema, setting bad input aside."""
     return PageRead(
-        records=good_records(page_elements(pages), keep=list(keep)),
+        records=read_records(pages, keep=list(keep)).drop("element_index"),
         quarantine=quarantined(pages),
     )
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from strata.functions.dates import is_date_label
 from strata.operators.records import SILVER_FIELDS
 from strata.schemas import SILVER_SCHEMA
-from strata.sources.json_pages import good_records, page_elements, quarantined
+from strata.sources.json_pages import quarantined, read_records
 from strata.sources.page_files import as_page_files
 
 
@@ -54,8 +54,7 @@ def run_incremental_silver(
     """Start (or resume) the silver and quarantine streams and, with
     ``available_now``, wait until every file that has arrived is loaded."""
     pages = page_file_stream(spark, paths.bronze, max_files_per_trigger).where(is_date_label("folder"))
-    elements = page_elements(pages)
-    rows = good_records(elements, keep=[F.col("folder").alias("processing_date")]).select(
+    rows = read_records(pages, keep=[F.col("folder").alias("processing_date")]).select(
         *SILVER_FIELDS, "processing_date", F.current_timestamp().alias("silver_load_date")
     )
     bad = quarantined(pages, keep=[F.col("folder").alias("processing_date")])
