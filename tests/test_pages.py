@@ -131,3 +131,20 @@ def test_live_reader_pages_until_empty_with_retries(spark, scratch):
     assert got == [(1, 1, 200), (2, 1, None), (2, 2, None), (2, 3, None), (3, 1, 200), (4, 1, 200)]
     summary = api.ingest_summary(log).collect()[0]
     assert (summary["pages"], summary["records"], summary["failed_pages"]) == (2, 3, 1)
+
+
+def test_fast_and_per_element_readers_agree(spark):
+    # Made-up pages: clean ones with awkward numbers and escapes, and ones
+    # that need per-element checks (mixed kinds, a null element, nested extras).
+    clean = json.dumps([record(1, longitude=0, latitude=1e-7), record(2, longitude=-122.41941550000001, latitude=None),
+                        record(3, name="Café \"Zwölf\"\\n", updated_at="x")], ensure_ascii=True)
+    mixed = json.dumps([record(4), record(5, longitude="12.5"), record(6, phone=5551234)])
+    with_null = json.dumps([record(7), None, record(8, extra={"name": 1})])
+    empty = "[]"
+    pages = pages_df(spark, [("d", 1, clean), ("d", 2, mixed), ("d", 3, with_null), ("d", 4, empty)])
+    fast = json_pages.read_records(pages, keep=["path"]).drop("element_index")
+    slow = json_pages.good_records(json_pages.page_elements(pages), keep=["path"])
+    assert sorted(map(tuple, fast.collect()), key=str) == sorted(map(tuple, slow.collect()), key=str)
+    assert sorted(r["id"] for r in fast.collect()) == ["id-1", "id-2", "id-3", "id-4", "id-7", "id-8"]
+    bad = sorted((r["path"][-6:], r["element_index"]) for r in json_pages.quarantined(pages).collect())
+    assert bad == [("2.json", 1), ("2.json", 2), ("3.json", 1)]
