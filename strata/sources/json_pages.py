@@ -1,9 +1,12 @@
 """Parsing JSON page bodies into records, with a quarantine for bad input.
 
-A page body is a JSON array of record objects.  Each body is parsed once into
+A page body is a JSON array of record objects.  Each body is parsed into
 Spark's VARIANT type (``try_parse_json``), which keeps every field and its JSON
 kind, so the declared schema can be applied, drift can be measured and bad
 items can be set aside, all inside the JVM and with no schema inference pass.
+One merged schema per page tells whether all its elements are good; such a
+clean page is read straight into the declared struct with ``from_json``, and
+only the other pages are checked element by element.
 
 * A **bad file** is a body that is not a valid JSON array.
 * A **bad record** is an element that is not an object, or whose declared
