@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import logging
 import time
 import urllib.error
 import urllib.request
@@ -30,6 +31,8 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from strata.session import fresh_path
 
+log = logging.getLogger(__name__)
+
 RESPONSE_LOG_SCHEMA = (
     "request_id bigint, processing_date string, page int, per_page int, attempt int, "
     "requested_at timestamp, status_code int, error string, body string"
@@ -267,8 +270,9 @@ def fetch_response_log(
 
     Pages are fetched in waves of ``wave_pages``; each wave is written to the
     log table once (so a lost executor never repeats its requests) and the
-    next wave starts only when this one found no empty page.  The partition
-    count bounds the request rate.
+    next wave starts only when this one found no empty page.  A wave in which
+    no page could be fetched ends the extract (the log shows the failures).
+    The partition count bounds the request rate.
     """
     spark.dataSource.register(PagedApiDataSource)
     output = output or fresh_path(spark, "response-log")
@@ -289,10 +293,15 @@ def fetch_response_log(
         )
         wave.write.mode("append").parquet(output)
         logged = spark.read.parquet(output).where(F.col("page") >= first)
-        ended = logged.where(
-            (F.col("status_code") == 200) & (F.json_array_length("body") == 0)
-        ).limit(1).count()
-        if ended:
+        ok = F.col("status_code") == 200
+        outcome = logged.agg(
+            F.count_if(ok & (F.json_array_length("body") == 0)).alias("ended"),
+            F.count_if(ok).alias("succeeded"),
+        ).first()
+        if outcome["ended"]:
+            break
+        if not outcome["succeeded"]:
+            log.error("no page of pages %d-%d could be fetched; the extract stops", first, first + wave_pages - 1)
             break
         first += wave_pages
     return spark.read.schema(RESPONSE_LOG_SCHEMA).parquet(output)

@@ -148,3 +148,12 @@ def test_fast_and_per_element_readers_agree(spark):
     assert sorted(r["id"] for r in fast.collect()) == ["id-1", "id-2", "id-3", "id-4", "id-7", "id-8"]
     bad = sorted((r["path"][-6:], r["element_index"]) for r in json_pages.quarantined(pages).collect())
     assert bad == [("2.json", 1), ("2.json", 2), ("3.json", 1)]
+
+
+def test_live_reader_stops_when_no_page_can_be_fetched(spark, scratch):
+    url = "file://" + os.path.join(scratch, "absent") + "/p{page}.json"
+    log = api.fetch_response_log(spark, url, "2024-01-01", delay=0.0, max_attempts=2, wave_pages=3,
+                                 pages_per_partition=3, output=os.path.join(scratch, "log"))
+    got = sorted((r["page"], r["attempt"], r["status_code"]) for r in log.collect())
+    assert got == [(p, a, None) for p in (1, 2, 3) for a in (1, 2)]
+    assert api.extract_status(api.resolve_pages(log)).collect()[0]["complete"] is False
