@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -98,23 +98,27 @@ def _parsed(pages: DataFrame, keep_cols: list[Column]) -> DataFrame:
     )
 
 
-def read_records(pages: DataFrame, keep: list = ()) -> DataFrame:
+def read_records(pages: DataFrame, keep: list = (), observation: Observation | None = None) -> DataFrame:
     """Good records of page files with the declared fields, then ``keep``,
     then ``element_index``.
 
     A clean page (see :func:`clean_file`) is read straight into the declared
     struct by ``from_json``; any other page has each element checked on its
     VARIANT value, and bad elements are left out.  Both give the same values
-    for a good record.
+    for a good record.  With ``observation``, the query that consumes the
+    records also counts the pages that are not clean (``flagged``): when it is
+    zero there is nothing to quarantine.
     """
     keep_cols = [F.col(k) if isinstance(k, str) else k for k in keep]
-    staged = _parsed(pages, keep_cols)
-    kept = [c for c in staged.columns if c not in ("body", "_items", "_schema")]
+    staged = _parsed(pages, keep_cols).withColumn("_clean", clean_file(F.col("_schema"), F.col("_items")))
+    if observation is not None:
+        staged = staged.observe(observation, F.count_if(~F.col("_clean")).alias("flagged"))
+    kept = [c for c in staged.columns if c not in ("body", "_items", "_schema", "_clean")]
     fast = F.from_json("body", _RECORDS)
     slow = F.transform(
         "_items", lambda el: F.when(~is_bad_record(el), F.struct(*_record_fields(el)))
     )
-    records = F.when(clean_file(F.col("_schema"), F.col("_items")), fast).otherwise(slow)
+    records = F.when(F.col("_clean"), fast).otherwise(slow)
     # The outer form keeps the optimizer from adding (and pushing down) a
     # non-empty-array filter that would evaluate the whole expression twice.
     rows = staged.select(*kept, F.posexplode_outer(records).alias("element_index", "_r"))

@@ -117,3 +117,13 @@ def test_stream_loads_each_file_once_across_restarts(spark, scratch):
     assert len({s for _, s in stamps}) == 2
     bad = spark.read.parquet(paths.quarantine).collect()
     assert len(bad) == 1 and bad[0]["element_index"] is None
+
+
+def test_clean_reload_empties_the_quarantine_of_its_date(spark, scratch):
+    bad = pages(spark, [("2024-01-01", 1, body(["a"])), ("2024-01-01", 2, "[{\"id\": ")])
+    first = load_silver(bad, f"{scratch}/s", f"{scratch}/q", "date", as_of="2024-01-01", load_ts=LOAD_TS)
+    assert first.quarantine.count() == 1
+    fixed = pages(spark, [("2024-01-01", 1, body(["a"])), ("2024-01-01", 2, body(["b"]))])
+    second = load_silver(fixed, f"{scratch}/s", f"{scratch}/q", "date", as_of="2024-01-01", load_ts=LOAD_TS)
+    assert second.quarantine.count() == 0
+    assert sorted(r["id"] for r in second.rows.collect()) == ["a", "b"]
