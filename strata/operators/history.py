@@ -197,3 +197,24 @@ def count_trend(
         prev.cast("long").alias("previous_count"),
         (F.col(count_col) - prev).cast("long").alias("change"),
     )
+
+
+def coverage_gaps(
+    counts: DataFrame,
+    region: str = "state",
+    count_col: str = "brewery_count",
+    date_col: str = "processing_date",
+) -> DataFrame:
+    """Regions with rows on the previous date of the table and none on a date.
+
+    Columns: ``processing_date, previous_date``, the region (null is a region)
+    and ``previous_count``, the region's total on the previous date.
+    """
+    totals = counts.groupBy(date_col, region).agg(F.sum(count_col).cast("long").alias("previous_count"))
+    links = _previous_dates(counts, date_col).where(F.col("previous_date").isNotNull())
+    before = totals.join(
+        links.select(F.col(date_col).alias("_next"), F.col("previous_date").alias(date_col)), date_col
+    ).select(F.col("_next").alias(date_col), F.col(date_col).alias("previous_date"), region, "previous_count")
+    now = totals.select(F.col(date_col).alias("_d"), F.col(region).alias("_r"))
+    cond = (before[date_col] == now["_d"]) & before[region].eqNullSafe(now["_r"])
+    return before.join(now, cond, "left_anti")

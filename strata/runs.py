@@ -1544,3 +1544,24 @@ def stale_pages(spark: SparkSession, tables: str) -> DataFrame:
     """Landed page files left behind by an earlier landing of their folder."""
     return page_files.stale_pages(_pages(spark, tables))
 
+
+STATES_MISSING_SINCE_PREVIOUS_DATE_SQL = """
+WITH t AS (
+  SELECT processing_date, state, sum(brewery_count)::BIGINT AS previous_count
+  FROM gold_counts GROUP BY processing_date, state
+), d AS (
+  SELECT processing_date, lag(processing_date) OVER (ORDER BY processing_date) AS previous_date
+  FROM (SELECT DISTINCT processing_date FROM gold_counts)
+)
+SELECT d.processing_date, d.previous_date, p.state, p.previous_count
+FROM d JOIN t p ON p.processing_date = d.previous_date
+WHERE NOT EXISTS (
+  SELECT 1 FROM t c WHERE c.processing_date = d.processing_date AND c.state IS NOT DISTINCT FROM p.state
+)
+"""
+
+
+def state_coverage_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """States with gold rows on the previous date and none on a date."""
+    return history.coverage_gaps(_gold(spark, tables))
+

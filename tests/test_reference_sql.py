@@ -76,6 +76,7 @@ CASES = [
     (runs.brewery_type_mix, runs.TYPE_SHARE_PER_STATE_SQL),
     (runs.state_type_trend, runs.GOLD_COUNT_TREND_SQL),
     (runs.stale_pages, runs.STALE_PAGE_FILES_SQL),
+    (runs.state_coverage_gaps, runs.STATES_MISSING_SINCE_PREVIOUS_DATE_SQL),
 ]
 ORDERED = {runs.preview}
 
