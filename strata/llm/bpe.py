@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from strata.llm.chunks import chunks_of, runs, sums_by_run, text_slices
+from strata.llm.chunks import chunks_of, runs, string_parts, sums_by_run, text_slices
 
 NEVER = np.int32(2**31 - 1)
 # How the byte-level pre-tokenizer splits when its file gives no pattern.
@@ -247,7 +247,7 @@ class BytePairEncoder:
 
     def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of split words, and the offsets of each word's ids."""
-        data, starts, ends = _bytes_of(words)
+        data, starts, ends = string_parts(words)
         if self.suffix:
             data = data.astype(np.uint16)
             data[ends[ends > starts] - 1] += 256
@@ -291,7 +291,7 @@ class BytePairEncoder:
         characters, and the number of words of each chunk."""
         if self.lower:
             chunks = pc.utf8_lower(chunks)
-        data, starts, ends = _bytes_of(chunks)
+        data, starts, ends = string_parts(chunks)
         if not len(data):
             return pa.array([], pa.string()), np.zeros(len(chunks), np.int64)
         kind = self.kind[data]
@@ -371,14 +371,6 @@ def pa_numpy(values: pa.Array) -> np.ndarray:
     return values.to_numpy(zero_copy_only=False)
 
 
-def _bytes_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bytes of all words in one array, and where each word starts and ends."""
-    _, offsets, data = words.buffers()
-    ends = np.frombuffer(offsets, np.int32)[words.offset : words.offset + len(words) + 1].astype(np.int64)
-    data = np.frombuffer(data or b"", np.uint8)[ends[0] : ends[-1]]
-    return data, ends[:-1] - ends[0], ends[1:] - ends[0]
-
-
 def _joined(parts: pa.Array, offsets: np.ndarray, mark: str) -> pa.Array:
     lists = pa.LargeListArray.from_arrays(pa.array(offsets, pa.int64()), parts)
     return pc.binary_join(lists, pa.scalar(mark, parts.type))

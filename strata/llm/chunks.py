@@ -104,3 +104,37 @@ def runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The indices ``starts[i] .. starts[i] + sizes[i]`` of all runs, one after another."""
     ends = np.cumsum(sizes)
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Scramble 64-bit numbers so that all output bits depend on all input bits."""
+    values = values.astype(np.uint64, copy=True)
+    for factor in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53):
+        values ^= values >> np.uint64(33)
+        values *= np.uint64(factor)
+    return values ^ (values >> np.uint64(33))
+
+
+_CODES = mixed(np.arange(1, 257))
+_STEP = 0x9E3779B97F4A7C15
+
+
+def string_parts(strings: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all strings in one array, and where each starts and ends."""
+    _, offsets, data = strings.buffers()
+    ends = np.frombuffer(offsets, np.int32)[strings.offset : strings.offset + len(strings) + 1].astype(np.int64)
+    data = np.frombuffer(data or b"", np.uint8)[ends[0] : ends[-1]]
+    return data, ends[:-1] - ends[0], ends[1:] - ends[0]
+
+
+def _powers(count: int) -> np.ndarray:
+    return np.cumprod(np.concatenate([[1], np.full(max(count - 1, 0), _STEP, np.uint64)]).astype(np.uint64))
+
+
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string's bytes."""
+    data, starts, ends = string_parts(strings)
+    sizes = ends - starts
+    place = np.arange(len(data)) - np.repeat(starts, sizes)
+    weighed = _CODES[data] * _powers(int(sizes.max(initial=1)))[place]
+    return mixed(sums_by_run(weighed, np.append(starts, len(data))) + sizes.astype(np.uint64))

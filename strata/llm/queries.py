@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, packing, token_counts
+from strata.llm import bpe, minhash, packing, token_counts
 from strata.session import fresh_path
 
 CONTEXT_TOKENS = 1024
@@ -45,3 +45,8 @@ def encoding_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Digests of each document's token ids and of the text decoded from them."""
     encoded = bpe.encode_and_decode(_table(spark, tables, "documents"), _tokenizer("byte_bpe_50k.json"))
     return bpe.digests(encoded)
+
+
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """The group of near copies of each document, by shingles of two words."""
+    return minhash.near_duplicates(_table(spark, tables, "documents"), words=2, percent=80)
