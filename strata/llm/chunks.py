@@ -128,7 +128,9 @@ def string_parts(strings: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def _powers(count: int) -> np.ndarray:
-    return np.cumprod(np.concatenate([[1], np.full(max(count - 1, 0), _STEP, np.uint64)]).astype(np.uint64))
+    steps = np.full(max(count, 1), _STEP, np.uint64)
+    steps[0] = 1
+    return np.cumprod(steps, dtype=np.uint64)
 
 
 def string_hashes(strings: pa.Array) -> np.ndarray:
