@@ -141,7 +141,8 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     ``doc_id`` reachable over links) and ``kept`` (whether that is the document
     itself) for each row.  Documents without words link with nothing.  Rows
     that share a ``doc_id`` count as one document; a row with a null
-    ``doc_id`` joins the group of its exact copies.
+    ``doc_id`` can't be named in a group and is kept, with a null
+    ``component_id``.
     """
     sketches = stored(sketch(documents, words), "sketches")
     # Exact copies become one node, named by their smallest doc_id.
@@ -183,5 +184,5 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
         "digest", F.coalesce("component", classes["node"]).alias("component_id")
     )
     out = sketches.select("doc_id", "n_shingles", "digest").join(named, "digest", "left")
-    component = F.coalesce("component_id", "doc_id")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return out.select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))

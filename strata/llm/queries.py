@@ -9,13 +9,32 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, minhash, packing, token_counts
+from strata.llm import (
+    bpe,
+    cover_tree,
+    language_id,
+    minhash,
+    neighbours,
+    packing,
+    quality,
+    token_counts,
+    toxicity,
+    url_filter,
+)
 from strata.session import fresh_path
 
 CONTEXT_TOKENS = 1024
+TOXIC = 0.7
+ADDRESS_RULES = [
+    url_filter.Rule("allow", "org", "/"),
+    url_filter.Rule("block", "example.org", "/es/"),
+    url_filter.Rule("block", "example.org", "/en/1"),
+    url_filter.Rule("allow", "com", "/fr/"),
+    url_filter.Rule("block", "com", "/de/"),
+]
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -50,3 +69,55 @@ def encoding_round_trip(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """The group of near copies of each document, by shingles of two words."""
     return minhash.near_duplicates(_table(spark, tables, "documents"), words=2, percent=80)
+
+
+def fold(parts: int) -> Column:
+    """The part of the documents a row belongs to, for holding some out of training."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def _labelled(spark: SparkSession, tables: str) -> DataFrame:
+    return _table(spark, tables, "documents").select("doc_id", "text").join(_table(spark, tables, "labels"), "doc_id")
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """The quality of each document; a third of the documents is held out of training."""
+    weights = quality.learn(_labelled(spark, tables), fold(3) != 1)
+    scored = quality.score_quality(_table(spark, tables, "documents").select("doc_id", "text"), weights)
+    score = F.col("quality_score")
+    return scored.select(
+        "doc_id", (fold(3) == 1).alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """The toxicity of each document; a third of the documents is held out of training."""
+    model = toxicity.learn(_labelled(spark, tables), fold(3) != 1)
+    scored = toxicity.score_toxicity(_table(spark, tables, "documents").select("doc_id", "text"), model)
+    score = F.col("toxicity")
+    return scored.select(
+        "doc_id", (fold(3) == 1).alias("held_out"), score.alias("score"), (score >= TOXIC).cast("int").alias("predicted")
+    )
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of each document; a quarter of the documents is held out of training."""
+    documents = _table(spark, tables, "documents")
+    network = language_id.learn(documents, fold(4) != 2)
+    found = language_id.identify_languages(documents.select("doc_id", "text"), network)
+    return found.select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked."""
+    return url_filter.judge(_table(spark, tables, "pages"), ADDRESS_RULES)
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return neighbours.nearest_neighbours(_table(spark, tables, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The group of near copies of each vector, by a cosine of 0.9 or more."""
+    return cover_tree.near_duplicate_vectors(_table(spark, tables, "embeddings"), 0.9)
