@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from strata.llm import language_id, minhash, packing, toxicity
 from strata.llm.components import stored
 
-#: A text whose best language has less than this share fits no learned language.
-LEAST_LANGUAGE_SCORE = 0.35
+#: A text whose best language has less than this share fits no learned language,
+#: unless it is too short to tell.
+LEAST_LANGUAGE_SCORE, TELLING_BYTES = 0.35, language_id.WINDOW
 TOXIC = 0.7
 
 
@@ -25,8 +26,8 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Drop documents that are in none of the languages the labelled ones have:
     those without letters and those that no language fits."""
     found = language_id.identify_languages(docs, language_id.learn(docs, F.lit(True)))
-    fits = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
-    return found.where(fits).select(docs.columns)
+    fits = (F.col("score") >= LEAST_LANGUAGE_SCORE) | (F.octet_length("text") < TELLING_BYTES)
+    return found.where((F.col("lang_pred") != language_id.UNKNOWN) & fits).select(docs.columns)
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
