@@ -5,7 +5,7 @@ in each of many bins, and an empty bin borrows from a full one chosen by
 hashing.  Bands of the signature name buckets.  Within a bucket the documents
 are compared with a few centres only, so the number of pairs grows with the
 bucket and not with its square; documents that this leaves apart from others
-of their bucket are then compared with those.  Every link is confirmed on the
+they met are then searched among those in blocks.  Every link is confirmed on the
 full shingle sets.
 """
 
@@ -20,11 +20,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.chunks import filled, mixed, string_hashes, sums_by_run, text_slices, words_of
+from strata.llm.chunks import filled, mixed, runs, string_hashes, text_slices, words_of
 from strata.llm.components import connected_components, stored
 
 BANDS, BAND_ROWS = 40, 7
 CENTRES = 3
+BLOCK_ROWS = 512
 _FACTOR = 0xD6E8FEB86659FD93
 
 
@@ -42,7 +43,7 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     hashes = string_hashes(vocabulary)[codes[full]]
     ends = np.concatenate([[0], np.cumsum(full)])[offsets]
     sets = []
-    powers = [np.uint64(pow(_FACTOR, k, 2**64)) for k in range(words)]
+    powers = np.array([pow(_FACTOR, k, 2**64) for k in range(words)], np.uint64)
     rolled = np.zeros(max(len(hashes) - words + 1, 0), np.uint64)
     for k, power in enumerate(powers):
         rolled += hashes[k : k + len(rolled)] * power
@@ -51,7 +52,7 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
         if high - low >= words:
             sets.append(np.unique(rolled[low : high - words + 1]))
         else:
-            short = sum((h * p for h, p in zip(hashes[low:high], powers)), np.zeros(1, np.uint64))
+            short = (hashes[low:high] * powers[: high - low]).sum(keepdims=True)
             sets.append(mixed(short + np.uint64(high - low))[: high > low])
     sizes = np.array([len(s) for s in sets], np.int64)
     return np.concatenate([np.zeros(0, np.uint64), *sets]), np.concatenate([[0], np.cumsum(sizes)])
@@ -134,6 +135,48 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     return pairs.join(first, "a").join(second, "b").mapInArrow(compare, "a bigint, b bigint")
 
 
+def searched(family: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links of each document outside its family's main group with documents of
+    other groups, one for each such group and block.
+
+    ``family`` has ``family``, ``doc_id``, ``group``, ``main``, the family's
+    size ``n`` and that of its main group ``held``.  Large families are cut
+    into blocks, and texts are sent once a block and not once a pair.
+    """
+    parts = family.withColumn("rows", F.ceil(F.col("n") / BLOCK_ROWS)).withColumn(
+        "asks", F.ceil((F.col("n") - F.col("held")) / BLOCK_ROWS)
+    )
+
+    def dealt(rows: DataFrame, own: str, other: str, asks: bool) -> DataFrame:
+        cut = rows.withColumn(f"{own}_part", F.pmod(F.xxhash64("doc_id"), F.col(own)))
+        cut = cut.withColumn(f"{other}_part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other) - 1)))
+        return cut.select("family", "rows_part", "asks_part", "doc_id", "group", F.lit(asks).alias("asks"))
+
+    both = dealt(parts, "rows", "asks", False).union(dealt(parts.where("group != main"), "asks", "rows", True))
+
+    def search(table: pa.Table) -> pa.Table:
+        asks = table.column("asks").to_numpy()
+        ids, group = table.column("doc_id").to_numpy(), table.column("group").to_numpy()
+        hashes, ends = shingle_sets(table.column("text"), words)
+        sizes, held = np.diff(ends), np.flatnonzero(~asks)
+        listed = hashes[runs(ends[held], sizes[held])]
+        order = np.argsort(listed, kind="stable")
+        listed, owner = listed[order], np.repeat(np.arange(len(held)), sizes[held])[order]
+        found = [np.zeros((0, 2), np.int64)]
+        for row in np.flatnonzero(asks):
+            own = hashes[ends[row] : ends[row + 1]]
+            low, high = np.searchsorted(listed, own), np.searchsorted(listed, own, side="right")
+            common = np.bincount(owner[runs(low, high - low)], minlength=len(held))
+            near = 100 * common >= percent * (len(own) + sizes[held] - common)
+            near = held[near & (group[held] != group[row])]
+            near = near[np.unique(group[near], return_index=True)[1]]
+            found.append(np.stack([np.full(len(near), ids[row]), ids[near]], axis=1))
+        pairs = np.concatenate(found)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return both.join(texts, "doc_id").groupBy("family", "rows_part", "asks_part").applyInArrow(search, "a bigint, b bigint")
+
+
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets overlap by ``percent`` of their union.
 
@@ -163,21 +206,18 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     texts = stored(documents.select(F.col("doc_id").cast("bigint"), "text").join(needed, "doc_id", "left_semi"), "texts")
     links = stored(confirmed(spokes, texts, words, percent), "links")
 
-    # Members whose group differs from the bucket's main group may still have a
-    # link there that no centre showed.
+    # Documents that met at one centre may still have links there that no centre
+    # showed.  Those outside the main group of such a family are searched in all of it.
     groups = stored(connected_components(links), "groups")
-    members = crowded.where("members > 2").select("bucket", "doc_id")
-    members = members.join(groups, members["doc_id"] == groups["node"], "left").select(
-        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("group")
+    family = crowded.where("members > 2").select(F.col("centre").alias("family"), "doc_id").distinct()
+    family = family.join(groups, family["doc_id"] == groups["node"], "left").select(
+        "family", "doc_id", F.coalesce("component", "doc_id").alias("group")
+    )
+    sizes = family.groupBy("family", "group").count()
+    main = sizes.groupBy("family").agg(
+        F.max_by("group", "count").alias("main"), F.sum("count").alias("n"), F.max("count").alias("held")
     )
-    sizes = members.groupBy("bucket", "group").count()
-    main = sizes.groupBy("bucket").agg(F.max_by("group", "count").alias("main"), F.count("*").alias("groups"))
-    mixed_buckets = stored(members.join(main.where("groups > 1"), "bucket"), "mixed")
-    apart = mixed_buckets.where("group != main").select("bucket", F.col("doc_id").alias("other"), F.col("group").alias("own"))
-    rest = mixed_buckets.join(apart, "bucket").where("group != own").select(*pair("doc_id", "other")).distinct()
-    rest = rest.join(spokes, ["a", "b"], "left_anti")
-    more = confirmed(rest, texts, words, percent)
-    everything = links.union(stored(more, "more-links"))
+    everything = links.union(stored(searched(family.join(main.where("n > held"), "family"), texts, words, percent), "more-links"))
 
     found = connected_components(everything)
     named = classes.join(found, classes["node"] == found["node"], "left").select(
