@@ -121,9 +121,11 @@ def approx_cardinality_profile(
     def sketch_input(name: str) -> Column:
         key = _distinct_key(df, name)
         kind = df.schema[name].dataType
-        if isinstance(kind, (T.StringType, T.IntegerType, T.LongType, T.BinaryType)):
+        if isinstance(kind, (T.IntegerType, T.LongType)):
             return key
-        return key.cast("string")
+        # The sketch skips empty text, which is a value like any other.
+        text = F.hex(key) if isinstance(kind, T.BinaryType) else key.cast("string")
+        return F.concat(F.lit("="), text)
 
     wide = df.agg(
         *[

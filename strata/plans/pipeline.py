@@ -72,9 +72,9 @@ def run_pipeline(
         log.error("%s", exc)
     if not landing.landed_dates:
         raise RuntimeError("no date was landed")
+    as_of = max(landing.landed_dates)
     pages = read_page_files(spark, f"{root}/bronze")
-    silver = load_silver(pages, f"{root}/silver", f"{root}/quarantine", mode="latest", load_ts=load_ts)
-    as_of = silver.dates[0]
+    silver = load_silver(pages, f"{root}/silver", f"{root}/quarantine", mode="date", as_of=as_of, load_ts=load_ts)
     gold = load_gold(silver.rows, f"{root}/gold", mode="date", as_of=as_of, load_ts=load_ts)
     report = verify_layers(pages, as_of, silver.rows, as_of, gold.rows, as_of)
     raise_on_errors(report, result=gold.rows)

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from strata.session import fresh_path
+
 
 class SchemaConflictError(ValueError):
     """An incoming DataFrame does not fit the schema of the target table."""
@@ -143,6 +145,11 @@ def replace_dates(
     wanted = sorted(set(dates))
     inner = [c for c in partition_cols if c != date_col]
     if inner:
+        if len(wanted) > 1:
+            # Computed once for all dates; each date then reads its own folder.
+            staged = fresh_path(df.sparkSession, "dates")
+            df.where(F.col(date_col).isin(wanted)).write.partitionBy(date_col).parquet(staged)
+            df = df.sparkSession.read.schema(df.schema).parquet(staged).select(df.columns)
         for d in wanted:
             part = df.where(F.col(date_col) == F.lit(d)).drop(date_col)
             append_partitioned(part, f"{path}/{date_col}={d}", inner, mode="overwrite")

@@ -25,6 +25,7 @@ import time
 import urllib.error
 import urllib.request
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -263,21 +264,31 @@ def fetch_response_log(
     max_attempts: int = 3,
     wave_pages: int = 64,
     pages_per_partition: int = 8,
-    max_pages: int = 100_000,
     output: str | None = None,
 ) -> DataFrame:
     """Fetch a full extract into a response-log table and return it.
 
     Pages are fetched in waves of ``wave_pages``; each wave is written to the
     log table once (so a lost executor never repeats its requests) and the
-    next wave starts only when this one found no empty page.  A wave in which
+    next wave starts only when this one found no empty page.  Earlier runs and
+    other dates in the same log don't count.  A wave in which
     no page could be fetched ends the extract (the log shows the failures).
     The partition count bounds the request rate.
     """
     spark.dataSource.register(PagedApiDataSource)
     output = output or fresh_path(spark, "response-log")
+    own = F.col("processing_date") == processing_date
+    before = spark.read.schema(RESPONSE_LOG_SCHEMA)
+    try:
+        earlier = before.parquet(output).where(own).agg(F.max("requested_at")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        earlier = None
+    if earlier is not None:
+        own = own & (F.col("requested_at") > F.lit(earlier))
     first = 1
-    while first <= max_pages:
+    while True:
         wave = (
             spark.read.format("paged_api")
             .option("url", url)
@@ -292,7 +303,7 @@ def fetch_response_log(
             .load()
         )
         wave.write.mode("append").parquet(output)
-        logged = spark.read.parquet(output).where(F.col("page") >= first)
+        logged = spark.read.parquet(output).where(own & (F.col("page") >= first))
         ok = F.col("status_code") == 200
         outcome = logged.agg(
             F.count_if(ok & (F.json_array_length("body") == 0)).alias("ended"),

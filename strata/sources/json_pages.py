@@ -62,8 +62,24 @@ def is_bad_record(el: Column) -> Column:
     return _object_keys(el).isNull() | ~all_ok
 
 
+def _whole(body: Column) -> Column:
+    """The body inside an array that ends with a mark.
+
+    The parser stops after the first value of a text, so a body followed by
+    more text would pass; here it leaves the mark out of its place.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"end"]')))
+
+
+def _value(whole: Column) -> Column:
+    """The body's value from :func:`_whole`; null unless it is the whole body."""
+    at_end = F.try_variant_get(whole, "$[1]", "string") == "end"
+    alone = F.try_variant_get(whole, "$[2]", "variant").isNull()
+    return F.when(at_end & alone, F.try_variant_get(whole, "$[0]", "variant"))
+
+
 def _items(body: Column) -> Column:
-    return F.try_variant_get(F.try_parse_json(body), "$", "array<variant>")
+    return F.try_variant_get(_value(_whole(body)), "$", "array<variant>")
 
 
 _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE", "DECIMAL")
@@ -90,7 +106,8 @@ def _parsed(pages: DataFrame, keep_cols: list[Column]) -> DataFrame:
     """Each page parsed once: ``_v`` (VARIANT), ``_items`` (its elements, null
     when the body is not a JSON array) and ``_schema`` (their merged schema),
     each computed in its own projection so later steps share them."""
-    parsed = pages.select(*keep_cols, "body", F.try_parse_json("body").alias("_v"))
+    whole = pages.select(*keep_cols, "body", _whole(F.col("body")).alias("_w"))
+    parsed = whole.select(*[c for c in whole.columns if c != "_w"], _value(F.col("_w")).alias("_v"))
     return parsed.select(
         *[c for c in parsed.columns if c != "_v"],
         F.try_variant_get("_v", "$", "array<variant>").alias("_items"),

@@ -35,6 +35,8 @@ class StreamPaths:
 def page_file_stream(spark: SparkSession, bronze: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed files under ``bronze`` as a stream of page-file rows."""
     reader = spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
+    # Copied and restored files keep old modification times; they are new arrivals all the same.
+    reader = reader.option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.load(bronze).select(
