@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.llm.chunks import filled, string_parts, text_slices
+from strata.llm.samples import labelled_texts
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -129,18 +130,14 @@ def adam(parameters: list, gradients: list, moments: list, step: int, rate: floa
 def learn(documents: DataFrame, use: Column) -> ByteNetwork | None:
     """Train on the rows that ``use`` selects and whose ``lang`` is not null.
 
-    At most SAMPLE_DOCUMENTS rows are taken, in the order of a hash of their
-    text, with up to SAMPLE_CHARACTERS characters from a hashed position.  Without any
-    such row there is no network.
+    At most SAMPLE_DOCUMENTS rows are taken, with up to SAMPLE_CHARACTERS
+    characters from a hashed position.  Without any text there is no network.
     """
-    order = F.xxhash64("text")
-    start = F.pmod(order, F.greatest(F.length("text") - SAMPLE_CHARACTERS, F.lit(1))).cast("int") + 1
-    labelled = documents.where(use & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sample = labelled.select("lang", F.substring("text", start, SAMPLE_CHARACTERS).alias("part"), order.alias("turn"))
-    rows = sample.orderBy("turn", "lang").limit(SAMPLE_DOCUMENTS).collect()
-    if not rows:
-        return None
-    return train([r.part for r in rows], [r.lang for r in rows])
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - SAMPLE_CHARACTERS, F.lit(1))).cast("int") + 1
+    part = F.substring("text", start, SAMPLE_CHARACTERS)
+    marked = documents.select("doc_id", F.col("lang").alias("label"))
+    rows = labelled_texts(documents, marked, use, SAMPLE_DOCUMENTS, F.when(part.rlike(r"\p{L}"), part))
+    return train([r.text for r in rows], [r.label for r in rows]) if rows else None
 
 
 def identify_languages(documents: DataFrame, network: ByteNetwork | None) -> DataFrame:

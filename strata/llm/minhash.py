@@ -92,7 +92,7 @@ def sketch(documents: DataFrame, words: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, a digest of the shingle set and its buckets."""
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, limit=12 << 20):
             hashes, offsets = shingle_sets(part.column("text"), words)
             sizes = np.diff(offsets)
             keys = band_keys(signatures(hashes, offsets, BANDS * BAND_ROWS), BANDS)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.llm.chunks import filled, mixed, string_hashes, text_slices, words_of
+from strata.llm.samples import labelled_texts
 
 TABLE_BITS = 18
 SAMPLE_DOCUMENTS, SAMPLE_BYTES = 6000, 32_768
@@ -90,18 +91,19 @@ def scores(weights: np.ndarray, texts: pa.Array) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(out, -30, 30)))
 
 
-def learn(labelled: DataFrame, use: Column) -> np.ndarray:
-    """Train on the rows that ``use`` selects of a table with ``text`` and ``quality``.
+def learn(documents: DataFrame, labels: DataFrame, use: Column) -> np.ndarray:
+    """Train on the rows of ``labels`` (``doc_id``, ``quality``) that ``use`` selects.
 
-    At most SAMPLE_DOCUMENTS texts of up to SAMPLE_BYTES bytes are taken, in
-    the order of a hash of the text.  Without any, all weights are 0, which
-    gives every text a score of 0.5.
+    At most SAMPLE_DOCUMENTS documents are taken, leaving out texts over
+    SAMPLE_BYTES bytes.  Without any, all weights are 0, which gives every text
+    a score of 0.5.
     """
-    rows = labelled.where(use & F.col("quality").isin(0, 1) & (F.octet_length("text") <= SAMPLE_BYTES))
-    found = rows.select("text", "quality").orderBy(F.xxhash64("text")).limit(SAMPLE_DOCUMENTS).collect()
+    short = F.when(F.octet_length("text") <= SAMPLE_BYTES, F.col("text"))
+    marked = labels.select("doc_id", F.col("quality").alias("label"))
+    found = labelled_texts(documents, marked, use & F.col("label").isin(0, 1), SAMPLE_DOCUMENTS, short)
     if not found:
         return np.zeros((1 << TABLE_BITS) + 1, np.float32)
-    return train([r.text for r in found], [r.quality for r in found])
+    return train([r.text for r in found], [r.label for r in found])
 
 
 def score_quality(documents: DataFrame, weights: np.ndarray) -> DataFrame:

@@ -76,14 +76,11 @@ def fold(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % parts
 
 
-def _labelled(spark: SparkSession, tables: str) -> DataFrame:
-    return _table(spark, tables, "documents").select("doc_id", "text").join(_table(spark, tables, "labels"), "doc_id")
-
-
 def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     """The quality of each document; a third of the documents is held out of training."""
-    weights = quality.learn(_labelled(spark, tables), fold(3) != 1)
-    scored = quality.score_quality(_table(spark, tables, "documents").select("doc_id", "text"), weights)
+    documents = _table(spark, tables, "documents").select("doc_id", "text")
+    weights = quality.learn(documents, _table(spark, tables, "labels"), fold(3) != 1)
+    scored = quality.score_quality(documents, weights)
     score = F.col("quality_score")
     return scored.select(
         "doc_id", (fold(3) == 1).alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted")
@@ -92,8 +89,9 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     """The toxicity of each document; a third of the documents is held out of training."""
-    model = toxicity.learn(_labelled(spark, tables), fold(3) != 1)
-    scored = toxicity.score_toxicity(_table(spark, tables, "documents").select("doc_id", "text"), model)
+    documents = _table(spark, tables, "documents").select("doc_id", "text")
+    model = toxicity.learn(documents, _table(spark, tables, "labels"), fold(3) != 1)
+    scored = toxicity.score_toxicity(documents, model)
     score = F.col("toxicity")
     return scored.select(
         "doc_id", (fold(3) == 1).alias("held_out"), score.alias("score"), (score >= TOXIC).cast("int").alias("predicted")

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from strata.llm.chunks import filled, mixed, string_hashes, string_parts, text_slices, words_of
 from strata.llm.language_id import adam
+from strata.llm.samples import labelled_texts
 
 WINDOW, STRIDE = 48, 24
 HIDDEN, INPUTS = 6, 4
@@ -239,20 +240,19 @@ def train(texts: list[str], toxic: list[int], steps: int = 250, batch: int = 48,
     return ToxicityModel(WordOdds.learn(held, label), network)
 
 
-def learn(labelled: DataFrame, use: Column) -> ToxicityModel | None:
-    """Train on the rows that ``use`` selects of a table with ``text`` and ``toxic``.
+def learn(documents: DataFrame, labels: DataFrame, use: Column) -> ToxicityModel | None:
+    """Train on the rows of ``labels`` (``doc_id``, ``toxic``) that ``use`` selects.
 
-    For each label at most SAMPLE_DOCUMENTS texts of up to SAMPLE_BYTES bytes
-    are taken, in the order of a hash of the text.  Without texts of both kinds
-    there is no model.
+    For each label at most SAMPLE_DOCUMENTS documents are taken, leaving out
+    texts over SAMPLE_BYTES bytes.  Without texts of both kinds there is no model.
     """
-    rows = labelled.where(use & F.col("toxic").isin(0, 1) & (F.octet_length("text") <= SAMPLE_BYTES))
-    order = F.xxhash64("text")
-    sample = [rows.where(F.col("toxic") == k).select("text", "toxic").orderBy(order).limit(SAMPLE_DOCUMENTS).collect() for k in (0, 1)]
-    found = [*sample[0], *sample[1]]
+    short = F.when(F.octet_length("text") <= SAMPLE_BYTES, F.col("text"))
+    marked = labels.select("doc_id", F.col("toxic").alias("label"))
+    sample = [labelled_texts(documents, marked, use & (F.col("label") == k), SAMPLE_DOCUMENTS, short) for k in (0, 1)]
     if not all(sample):
         return None
-    return train([r.text for r in found], [r.toxic for r in found])
+    found = [*sample[0], *sample[1]]
+    return train([r.text for r in found], [r.label for r in found])
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel | None) -> DataFrame:
