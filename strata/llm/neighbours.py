@@ -20,9 +20,12 @@ from pyspark.sql import functions as F
 from strata.llm.components import stored
 from strata.llm.vectors import matrix, sampled, usable
 
-BRANCHES, LEAF_ROWS, MOST_LEAVES = 8, 1000, 512
+BRANCHES, MOST_LEAVES = 8, 512
+# Leaves grow with the root of the rows, so that neither the leaves a query visits
+# nor the rows of a leaf grow as fast as the table.
+LEAVES_PER_ROOT = 1 / 16
 SAMPLE_PER_LEAF = 32
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 8192
 CALIBRATION_QUERIES = 200
 TARGET_RECALL = 0.95
 
@@ -159,7 +162,7 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 20, target:
     """
     rows = usable(table)
     total = rows.count()
-    leaves = int(np.clip(total // LEAF_ROWS, 1, MOST_LEAVES))
+    leaves = int(np.clip(np.sqrt(total) * LEAVES_PER_ROOT, 1, MOST_LEAVES))
     spark = table.sparkSession
     if not total:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
