@@ -24,7 +24,7 @@ def text_slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a slice holds at most ``limit`` bytes of text, or a
-    single longer row."""
+    single longer row.  Memory that a batch's slices no longer use is given back."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -36,6 +36,7 @@ def text_slices(
             to = max(at + 1, int(np.searchsorted(ends, before + limit, side="right")))
             yield batch.slice(at, to - at)
             at = to
+        pa.default_memory_pool().release_unused()
 
 
 def filled(texts: pa.Array) -> pa.Array:

@@ -115,7 +115,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     """The pairs ``(a, b)`` whose shingle sets overlap by ``percent`` or more."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, "text_a", limit=8 << 20):
             ids = [batch.column(n).to_numpy(zero_copy_only=False) for n in "ab"]
             held, place = np.unique(np.concatenate(ids), return_index=True)
             both = pa.concat_arrays([filled(batch.column("text_a")), filled(batch.column("text_b"))])

@@ -23,6 +23,7 @@ from strata.llm.chunks import runs, sums_by_run, text_slices
 WINDOW = 2048
 TIERS = (256, 512, 1024, 2048)
 STEP_TOKENS = 8 * WINDOW
+SLICE_BYTES = 8 << 20
 END_OF_DOCUMENT = 1
 PIECE_COLUMNS = (
     "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
@@ -125,7 +126,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, tiers: tuple[int,
         packer = TierPacker(TaskContext.get().partitionId(), tiers)
         names = pa.array([], doc_type)
         totals, stream = np.zeros(0, np.int64), np.zeros(0, np.uint32)
-        for part in text_slices(batches):
+        for part in text_slices(batches, limit=SLICE_BYTES):
             # What the last slice left open stays at the front of the stream.
             names, totals, stream = carried(packer, names, totals, stream)
             ids, lengths = document_ids(known, part.column("text"))
