@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from strata.llm.chunks import filled, mixed, string_hashes, string_parts, text_slices, words_of
 from strata.llm.language_id import adam
-from strata.llm.samples import labelled_texts
+from strata.llm.samples import give_back_memory, labelled_texts
 
 WINDOW, STRIDE = 48, 24
 HIDDEN, INPUTS = 6, 4
@@ -252,7 +252,10 @@ def learn(documents: DataFrame, labels: DataFrame, use: Column) -> ToxicityModel
     if not all(sample):
         return None
     found = [*sample[0], *sample[1]]
-    return train([r.text for r in found], [r.label for r in found])
+    model = train([r.text for r in found], [r.label for r in found])
+    del sample, found
+    give_back_memory()
+    return model
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel | None) -> DataFrame:
