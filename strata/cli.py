@@ -1,15 +1,19 @@
-"""Command line: run a layer job or a report.
+"""Command line: run a layer job, check the layers or run a report.
 
-    python -m strata bronze  --responses LOG --bronze DIR [--allow-partial]
+    python -m strata bronze  --bronze DIR [--responses LOG] [--url URL] [--as-of D]
+                             [--per-page N] [--delay S] [--allow-partial]
     python -m strata silver  --bronze DIR --silver DIR --quarantine DIR
                              [--mode latest|trailing|date|all] [--as-of D] [--days N]
                              [--wide] [--clean] [--table NAME]
     python -m strata gold    --silver DIR --gold DIR [--mode all|trailing|date]
                              [--as-of D] [--days N] [--pooled] [--table NAME]
+    python -m strata verify  --bronze DIR --silver DIR --gold DIR [--as-of D]
     python -m strata report  NAME --tables DIR [--output DIR] [--rows N]
 
 ``--as-of`` defaults to today's date in ``--zone`` (America/Sao_Paulo) and
-``--load-ts`` to the time of the write.  With spark-submit, pass this module
+``--load-ts`` to the time of the write.  With ``--url``, bronze
+fetches the date's extract from the API into the response log first.  ``verify``
+exits with 1 when an error-severity check fails.  With spark-submit, pass this module
 as the application and the arguments after it.
 """
 
@@ -20,13 +24,16 @@ import logging
 import sys
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from strata import runs
 from strata.functions.dates import DEFAULT_ZONE, business_today
 from strata.plans.bronze import IncompleteExtract, bronze_load
 from strata.plans.gold import load_gold
+from strata.plans.pipeline import verify_layers
 from strata.plans.silver import load_silver
-from strata.schemas import SILVER_SCHEMA
+from strata.schemas import GOLD_SCHEMA, SILVER_SCHEMA
+from strata.sources.api import fetch_response_log
 from strata.sources.page_files import read_page_files
 from strata.sources.tables import read_table
 
@@ -42,7 +49,11 @@ def _parser() -> argparse.ArgumentParser:
     sub = p.add_subparsers(dest="command", required=True)
 
     b = sub.add_parser("bronze", help="land the extracts of a response log as page files")
-    b.add_argument("--responses", required=True, help="Parquet response log")
+    b.add_argument("--responses", help="Parquet response log; with --url the fetched pages are added to it")
+    b.add_argument("--url", help="fetch the extract of --as-of from this API and land it")
+    b.add_argument("--as-of")
+    b.add_argument("--per-page", type=int, default=50)
+    b.add_argument("--delay", type=float, default=1.0, help="seconds between two requests of a task")
     b.add_argument("--bronze", required=True, help="bronze folder")
     b.add_argument("--allow-partial", action="store_true")
 
@@ -66,25 +77,43 @@ def _parser() -> argparse.ArgumentParser:
     g.add_argument("--pooled", action="store_true")
     g.add_argument("--table")
 
+    v = sub.add_parser("verify", help="check one date of the bronze, silver and gold tables")
+    v.add_argument("--bronze", required=True)
+    v.add_argument("--silver", required=True)
+    v.add_argument("--gold", required=True)
+    v.add_argument("--as-of")
+
     r = sub.add_parser("report", help="run a report or job over a folder of layer tables")
     r.add_argument("name", choices=REPORTS)
     r.add_argument("--tables", required=True)
     r.add_argument("--output", help="write the result here as Parquet instead of showing it")
     r.add_argument("--rows", type=int, default=20)
 
-    for sp in (b, s, g, r):
+    for sp in (b, s, g, v, r):
         sp.add_argument("--zone", default=DEFAULT_ZONE)
         sp.add_argument("--load-ts", help="load instant, e.g. '2024-03-01 00:00:00' (UTC)")
     return p
 
 
 def main(argv: list[str] | None = None) -> int:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "bronze" and not (args.responses or args.url):
+        parser.error("bronze needs --responses, --url or both")
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     spark = SparkSession.builder.appName(f"strata-{args.command}").getOrCreate()
     if args.command == "bronze":
+        if args.url:
+            date = args.as_of or business_today(args.zone)
+            responses = fetch_response_log(
+                spark, args.url, date, args.per_page, args.delay, output=args.responses
+            ).where(F.col("processing_date") == date)
+        else:
+            responses = spark.read.parquet(args.responses)
+            if args.as_of:
+                responses = responses.where(F.col("processing_date") == args.as_of)
         try:
-            landing = bronze_load(spark.read.parquet(args.responses), args.bronze, args.allow_partial)
+            landing = bronze_load(responses, args.bronze, args.allow_partial)
         except IncompleteExtract as exc:
             logging.error("%s", exc)
             return 2
@@ -103,6 +132,17 @@ def main(argv: list[str] | None = None) -> int:
         as_of = args.as_of or (business_today(args.zone) if args.mode != "all" else None)
         load_gold(silver, args.gold, args.mode, as_of, args.days, args.load_ts, args.pooled, args.table)
         return 0
+    if args.command == "verify":
+        date = args.as_of or business_today(args.zone)
+        silver = read_table(spark, args.silver, SILVER_SCHEMA)
+        gold = read_table(spark, args.gold, GOLD_SCHEMA)
+        report = verify_layers(read_page_files(spark, args.bronze), date, silver, date, gold, date)
+        failed = 0
+        for row in report.collect():  # one row per check
+            wrong = row.severity == "error" and not row.passed
+            failed += wrong
+            logging.log(logging.ERROR if wrong else logging.INFO, "%s", row)
+        return 1 if failed else 0
     result = getattr(runs, args.name)(spark, args.tables)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)

@@ -167,35 +167,28 @@ def count_trend(
     date_col: str = "processing_date",
 ) -> DataFrame:
     """Each group's count on each date next to its count on the previous date
-    of the table (0 when the group was absent then), and the change.
+    of the table, and the change.
 
-    Repeated rows of a group and date are summed.  Only the small table of
-    distinct dates is ordered as a whole; the comparison is a join on the
-    group and the previous date.
+    A group on either of the two dates has a row; its count is 0 where it is
+    absent.  Repeated rows of a group and date are summed.  Each count is
+    carried to the next date too, so one aggregation compares the two.
     """
-    keys = list(keys)
-    summed = counts.groupBy(date_col, *keys).agg(F.sum(count_col).cast("long").alias(count_col))
     links = _previous_dates(counts, date_col)
-    current = summed.join(links, date_col)
-    before = summed.select(
-        F.col(date_col).alias("previous_date"),
-        *[F.col(k).alias(f"_k_{k}") for k in keys],
-        F.col(count_col).alias("previous_count"),
-    )
-    cond = current["previous_date"] == before["previous_date"]
-    for k in keys:
-        cond = cond & current[k].eqNullSafe(before[f"_k_{k}"])
-    joined = current.join(before, cond, "left")
-    prev = F.when(current["previous_date"].isNull(), F.lit(None)).otherwise(
-        F.coalesce(F.col("previous_count"), F.lit(0))
+    onward = links.select(F.col("previous_date").alias(date_col), F.col(date_col).alias("_next"))
+    none = F.lit(0).cast("long")
+    now = counts.select(date_col, *keys, F.col(count_col).alias("_now"), none.alias("_before"))
+    before = counts.join(onward, date_col).select("_next", *keys, none, count_col)
+    both = now.union(before).groupBy(date_col, *keys).agg(
+        F.coalesce(F.sum("_now"), none).alias(count_col), F.coalesce(F.sum("_before"), none).alias("_before")
     )
-    return joined.select(
-        current[date_col].alias(date_col),
-        *[current[k].alias(k) for k in keys],
-        F.col(count_col),
-        current["previous_date"].alias("previous_date"),
-        prev.cast("long").alias("previous_count"),
-        (F.col(count_col) - prev).cast("long").alias("change"),
+    previous = F.when(F.col("previous_date").isNotNull(), F.col("_before"))
+    return both.join(links, date_col).select(
+        date_col,
+        *keys,
+        count_col,
+        "previous_date",
+        previous.alias("previous_count"),
+        (F.col(count_col) - previous).alias("change"),
     )
 
 

@@ -1509,19 +1509,24 @@ def brewery_type_mix(spark: SparkSession, tables: str) -> DataFrame:
 
 GOLD_COUNT_TREND_SQL = """
 WITH g AS (
-  SELECT processing_date, state, brewery_type, sum(brewery_count)::BIGINT AS brewery_count
+  SELECT processing_date, state, brewery_type, coalesce(sum(brewery_count), 0)::BIGINT AS n
   FROM gold_counts GROUP BY processing_date, state, brewery_type
 ), d AS (
   SELECT processing_date, lag(processing_date) OVER (ORDER BY processing_date) AS previous_date
-  FROM (SELECT DISTINCT processing_date FROM gold_counts)
+  FROM (SELECT DISTINCT processing_date FROM gold_counts WHERE processing_date IS NOT NULL)
+), groups AS (
+  SELECT processing_date, state, brewery_type FROM g
+  UNION
+  SELECT d.processing_date, g.state, g.brewery_type FROM g JOIN d ON g.processing_date = d.previous_date
 )
-SELECT g.processing_date, g.state, g.brewery_type, g.brewery_count, d.previous_date,
-       CASE WHEN d.previous_date IS NULL THEN NULL ELSE coalesce(p.brewery_count, 0) END::BIGINT AS previous_count,
-       (g.brewery_count - CASE WHEN d.previous_date IS NULL THEN NULL ELSE coalesce(p.brewery_count, 0) END)::BIGINT AS change
-FROM g JOIN d USING (processing_date)
+SELECT k.processing_date, k.state, k.brewery_type, coalesce(g.n, 0) AS brewery_count, d.previous_date,
+       CASE WHEN d.previous_date IS NOT NULL THEN coalesce(p.n, 0) END AS previous_count,
+       CASE WHEN d.previous_date IS NOT NULL THEN coalesce(g.n, 0) - coalesce(p.n, 0) END AS change
+FROM groups k JOIN d ON d.processing_date = k.processing_date
+LEFT JOIN g ON g.processing_date = k.processing_date
+           AND g.state IS NOT DISTINCT FROM k.state AND g.brewery_type IS NOT DISTINCT FROM k.brewery_type
 LEFT JOIN g p ON p.processing_date = d.previous_date
-             AND p.state IS NOT DISTINCT FROM g.state
-             AND p.brewery_type IS NOT DISTINCT FROM g.brewery_type
+             AND p.state IS NOT DISTINCT FROM k.state AND p.brewery_type IS NOT DISTINCT FROM k.brewery_type
 """
 
 

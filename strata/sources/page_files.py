@@ -24,15 +24,15 @@ def read_page_files(spark: SparkSession, root: str) -> DataFrame:
 
     Each file is read whole.  The writer of :mod:`strata.sinks.pages` ends
     every file with one line break, which is removed again so that ``body`` is
-    the landed text byte for byte.
+    the landed text byte for byte.  A query that needs no ``body``, such as
+    the choice of the latest snapshot, lists the files without reading them.
     """
     raw = (
-        spark.read.format("text")
-        .option("wholetext", True)
+        spark.read.format("binaryFile")
         .option("recursiveFileLookup", True)
         .load(root)
         .select(
-            F.col("value"),
+            F.col("content").cast("string").alias("value"),
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_modification_time").alias("modified_at"),
         )
