@@ -512,7 +512,7 @@ def land_json_pages(spark: SparkSession, tables: str) -> DataFrame:
     land_pages(api.landable_pages(resolved), root, dates)
     back = page_files.read_page_files(spark, root)
     return back.select(
-        F.format_string("%s/breweries_page_%d.json", "folder", "page").alias("path"),
+        F.regexp_extract("path", r"[^/]+/[^/]+$", 0).alias("path"),
         F.col("folder").alias("processing_date"),
         "page",
         "body",

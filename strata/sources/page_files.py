@@ -12,20 +12,16 @@ from pyspark.sql import functions as F
 
 from strata.functions.dates import is_date_label
 
-# <root>/<folder>/page=<n>/<part file>, as written by strata.sinks.pages, or
-# <root>/<folder>/breweries_page_<n>.json, one file per page.
-_FOLDER = r"/([^/]+)/(?:page=[^/]*/[^/]+|[^/]+)$"
-_PAGE_DIR = r"/page=([^/]*)/[^/]+$"
-_PAGE_FILE = r"_page_([0-9]+)\.json$"
+# <root>/<folder>/breweries_page_<n>.json, as written by strata.sinks.pages.
+_FOLDER = r"/([^/]+)/[^/]+$"
+_PAGE = r"_page_([0-9]+)\.json$"
 
 
 def read_page_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file below ``root`` as a page-file row, in one scan.
 
-    Each file is read whole.  The writer of :mod:`strata.sinks.pages` ends
-    every file with one line break, which is removed again so that ``body`` is
-    the landed text byte for byte.  A query that needs no ``body``, such as
-    the choice of the latest snapshot, lists the files without reading them.
+    Each file is read whole.  A query that needs no ``body``, such as the
+    choice of the latest snapshot, lists the files without reading them.
     """
     raw = (
         spark.read.format("binaryFile")
@@ -41,21 +37,14 @@ def read_page_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def as_page_files(raw: DataFrame) -> DataFrame:
-    """Page-file rows from ``value, path, modified_at`` of whole files.
-
-    A page folder that is not a number (a page landed without one) gives a
-    null page.
-    """
-    ours = F.col("path").rlike(_PAGE_DIR)
-    page_dir = F.regexp_extract("path", _PAGE_DIR, 1)
-    page_file = F.regexp_extract("path", _PAGE_FILE, 1)
-    page = F.when(ours, page_dir).otherwise(page_file)
+    """Page-file rows from ``value, path, modified_at`` of whole files.  A file
+    whose name holds no page number gives a null page."""
     return raw.select(
         "path",
         F.regexp_extract("path", _FOLDER, 1).alias("folder"),
-        F.when(page.rlike("^[0-9]+$"), page.try_cast("int")).alias("page"),
+        F.regexp_extract("path", _PAGE, 1).try_cast("int").alias("page"),
         "modified_at",
-        F.when(ours, F.regexp_replace("value", r"\n\z", "")).otherwise(F.col("value")).alias("body"),
+        F.col("value").alias("body"),
     )
 
 

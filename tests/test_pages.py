@@ -78,6 +78,9 @@ def test_landing_round_trip_is_byte_exact_and_replaces_folders(spark, scratch):
     back = page_files.read_page_files(spark, scratch)
     got = sorted((r["folder"], r["page"], r["body"]) for r in back.collect())
     assert got == [("2024-01-01", 1, '[{"id": "a"}]\n'), ("2024-01-02", 1, "[]")]
+    assert [f for f in os.listdir(f"{scratch}/2024-01-01") if not f.startswith(".")] == ["breweries_page_1.json"]
+    with open(f"{scratch}/2024-01-01/breweries_page_1.json", "rb") as file:
+        assert file.read() == b'[{"id": "a"}]\n'
 
 
 def test_page_landed_without_number_keeps_its_records(spark, scratch):

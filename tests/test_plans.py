@@ -42,7 +42,7 @@ def test_landed_pages_are_read_in_one_scan(spark, scratch):
     df = spark.createDataFrame([("2024-01-01", p, "[]") for p in range(1, 6)], "processing_date string, page int, body string")
     land_pages(df, scratch, ["2024-01-01"])
     text = plan(read_page_files(spark, scratch))
-    assert text.count("FileScan text") == 1
+    assert text.count("FileScan binaryFile") == 1
 
 
 REPORTS = [
