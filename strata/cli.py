@@ -30,7 +30,7 @@ from strata import runs
 from strata.functions.dates import DEFAULT_ZONE, business_today
 from strata.plans.bronze import IncompleteExtract, bronze_load
 from strata.plans.gold import load_gold
-from strata.plans.pipeline import verify_layers
+from strata.plans.pipeline import verify_date
 from strata.plans.silver import load_silver
 from strata.schemas import GOLD_SCHEMA, SILVER_SCHEMA
 from strata.sources.api import fetch_response_log
@@ -89,6 +89,9 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--output", help="write the result here as Parquet instead of showing it")
     r.add_argument("--rows", type=int, default=20)
 
+    for sp in (s, g):
+        sp.add_argument("--write-mode", default="replace", choices=["replace", "append"],
+                        help="replace the loaded dates' earlier rows, or keep them")
     for sp in (b, s, g, v, r):
         sp.add_argument("--zone", default=DEFAULT_ZONE)
         sp.add_argument("--load-ts", help="load instant, e.g. '2024-03-01 00:00:00' (UTC)")
@@ -123,20 +126,21 @@ def main(argv: list[str] | None = None) -> int:
         as_of = args.as_of or (business_today(args.zone) if args.mode in ("trailing", "date") else None)
         load = load_silver(
             read_page_files(spark, args.bronze), args.silver, args.quarantine, args.mode, as_of, args.days,
-            args.load_ts, wide=args.wide, clean=args.clean, table_name=args.table,
+            args.load_ts, wide=args.wide, clean=args.clean, table_name=args.table, write_mode=args.write_mode,
         )
         logging.info("loaded dates: %s", load.dates or "all")
         return 0
     if args.command == "gold":
         silver = read_table(spark, args.silver, SILVER_SCHEMA)
         as_of = args.as_of or (business_today(args.zone) if args.mode != "all" else None)
-        load_gold(silver, args.gold, args.mode, as_of, args.days, args.load_ts, args.pooled, args.table)
+        load_gold(silver, args.gold, args.mode, as_of, args.days, args.load_ts, args.pooled, args.table,
+                  write_mode=args.write_mode)
         return 0
     if args.command == "verify":
         date = args.as_of or business_today(args.zone)
         silver = read_table(spark, args.silver, SILVER_SCHEMA)
         gold = read_table(spark, args.gold, GOLD_SCHEMA)
-        report = verify_layers(read_page_files(spark, args.bronze), date, silver, date, gold, date)
+        report = verify_date(read_page_files(spark, args.bronze), silver, gold, date)
         failed = 0
         for row in report.collect():  # one row per check
             wrong = row.severity == "error" and not row.passed

@@ -124,6 +124,34 @@ def current_breweries(
     return agg.select(key, *[F.col(f"_row.{f}").alias(f) for f in fields], "first_seen", "last_seen", "dates_seen")
 
 
+def version_history(
+    df: DataFrame,
+    key: str = "id",
+    fields: list[str] = ("name", "brewery_type", "state", "city"),
+    date_col: str = "processing_date",
+) -> DataFrame:
+    """Successive versions of each id, with the snapshots between which they held.
+
+    The version of an id on a date is the ``fields`` of its last landed row
+    (null equals null).  It holds over successive snapshots; a snapshot without
+    the id ends it, a day without any snapshot does not.  Columns: ``key``,
+    ``fields``, ``valid_from``, ``valid_to`` and ``is_current`` (it holds in the
+    latest snapshot).
+    """
+    # One row per snapshot date, so one partition can order them.
+    dates = _previous_dates(df, date_col).withColumn("_latest", F.max(date_col).over(Window.partitionBy(F.lit(1))))
+    rows = deduplicate(df, [date_col, key]).select(key, *fields, date_col).join(dates, date_col)
+    by_date = Window.partitionBy(key).orderBy(date_col)
+    version = F.struct(*fields)
+    goes_on = F.lag(date_col).over(by_date).eqNullSafe(F.col("previous_date")) & F.lag(version).over(by_date).eqNullSafe(version)
+    marked = rows.withColumn("_starts", F.when(goes_on, 0).otherwise(1))
+    stretches = marked.withColumn("_stretch", F.sum("_starts").over(by_date))
+    held = stretches.groupBy(key, "_stretch", *fields).agg(
+        F.min(date_col).alias("valid_from"), F.max(date_col).alias("valid_to"), F.max("_latest").alias("_latest")
+    )
+    return held.select(key, *fields, "valid_from", "valid_to", (F.col("valid_to") == F.col("_latest")).alias("is_current"))
+
+
 def late_arrival_report(
     df: DataFrame,
     zone: str = DEFAULT_ZONE,

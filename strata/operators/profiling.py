@@ -8,6 +8,7 @@ brings table rows to the driver.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -98,10 +99,18 @@ def _distinct_key(df: DataFrame, name: str) -> Column:
 
 
 def cardinality_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Exact distinct non-null values per column: ``column_name, distinct_values``."""
-    names = list(columns or df.columns)
-    wide = df.agg(*[F.count_distinct(_distinct_key(df, n)).alias(f"_d{i}") for i, n in enumerate(names)])
-    return _long_form(wide, [], names, "_d", "distinct_values").select("column_name", "distinct_values")
+    """Exact distinct non-null values per column: ``column_name, distinct_values``.
+
+    Each column is counted on its own, from a scan of that column alone: many
+    distinct counts in one aggregate would copy every row once for each.
+    """
+    counts = [
+        df.agg(F.count_distinct(_distinct_key(df, n)).alias("distinct_values")).select(
+            F.lit(n).alias("column_name"), "distinct_values"
+        )
+        for n in columns or df.columns
+    ]
+    return reduce(DataFrame.union, counts)
 
 
 def approx_cardinality_profile(

@@ -175,6 +175,29 @@ def verify_gold(gold: DataFrame, as_of: str, required: list[str] = GOLD_COLUMNS,
     return columns.unionByName(counts)
 
 
+def verify_agreement(bronze: DataFrame, silver: DataFrame, gold: DataFrame, as_of: str) -> DataFrame:
+    """Whether the layers of one date agree: silver holds every good record and
+    gold counts every silver row.
+
+    ``bronze`` is one row with the date's ``quarantined`` items and good
+    ``records``.
+    """
+    of_date = F.col("processing_date") == as_of
+    silver_rows = silver.where(of_date).agg(F.count("*").alias("silver"))
+    counted = gold.where(of_date).agg(F.sum("brewery_count").alias("gold"))
+    one_row = bronze.unionByName(silver_rows, True).unionByName(counted, True)
+    one_row = one_row.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in one_row.columns])
+    missing, uncounted = F.abs(F.col("silver") - F.col("records")), F.abs(F.col("gold") - F.col("silver"))
+    return _rows(
+        one_row,
+        [
+            _row("bronze", "quarantined", as_of, "warn", F.col("quarantined"), F.col("quarantined") == 0),
+            _row("silver", "matches_bronze", as_of, "error", missing, missing == 0),
+            _row("gold", "matches_silver", as_of, "error", uncounted, uncounted == 0),
+        ],
+    )
+
+
 def failed_errors(report: DataFrame) -> DataFrame:
     """Error-severity rows that did not pass."""
     return report.where((F.col("severity") == "error") & ~F.col("passed"))

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.quality import raise_on_errors, verify_bronze, verify_gold, verify_silver
+from strata.operators.quality import raise_on_errors, verify_agreement, verify_bronze, verify_gold, verify_silver
 from strata.plans.bronze import IncompleteExtract, bronze_load
 from strata.plans.gold import load_gold
 from strata.plans.silver import load_silver
@@ -49,6 +49,18 @@ def verify_layers(
     return b.unionByName(s).unionByName(g)
 
 
+def verify_date(pages: DataFrame, silver: DataFrame, gold: DataFrame, as_of: str) -> DataFrame:
+    """All layer checks of one date, and whether its layers agree."""
+    found = page_elements(pages.where(F.col("folder") == as_of), outer=True)
+    item = F.col("element_index").isNotNull()
+    bronze = found.agg(
+        F.count_if(~F.col("readable") | (item & F.col("bad"))).alias("quarantined"),
+        F.count_if(item & ~F.col("bad")).alias("records"),
+    )
+    layers = verify_layers(pages, as_of, silver, as_of, gold, as_of)
+    return layers.unionByName(verify_agreement(bronze, silver, gold, as_of))
+
+
 def run_pipeline(
     responses: DataFrame,
     root: str,

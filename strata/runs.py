@@ -23,11 +23,17 @@ from strata.functions.dates import (
     stamp_load as stamp,
     utc_date_string,
 )
-from strata.operators import aggregates, history, profiling, quality, records, unions
+from strata.operators import aggregates, history, profiling, quality, records, repeats, unions
 from strata.plans import catalog
 from strata.plans.bronze import IncompleteExtract, bronze_load as land_extracts
 from strata.plans.gold import load_gold
-from strata.plans.pipeline import bronze_records_for_checks, run_pipeline, verify_layers as all_layers
+from strata.plans.pipeline import (
+    bronze_records_for_checks,
+    run_pipeline,
+    verify_date as check_date,
+    verify_layers as all_layers,
+)
+from strata.plans.repair import repair_silver
 from strata.plans.silver import load_silver
 from strata.schemas import (
     GOLD_SCHEMA,
@@ -1570,3 +1576,109 @@ def state_coverage_gaps(spark: SparkSession, tables: str) -> DataFrame:
     """States with gold rows on the previous date and none on a date."""
     return history.coverage_gaps(_gold(spark, tables))
 
+
+BREWERY_VERSION_STRETCHES_SQL = f"""
+WITH d AS (
+  SELECT processing_date, row_number() OVER (ORDER BY processing_date) AS n
+  FROM (SELECT DISTINCT processing_date FROM brewery_records)
+), v AS (
+  SELECT id, name, brewery_type, state, city, processing_date, n,
+         n - row_number() OVER (PARTITION BY id, name, brewery_type, state, city ORDER BY n) AS stretch
+  FROM ({LAST_LANDED_ROW_PER_DATE_AND_ID_SQL}) JOIN d USING (processing_date)
+)
+SELECT id, name, brewery_type, state, city, min(processing_date) AS valid_from, max(processing_date) AS valid_to,
+       max(n) = (SELECT count(*) FROM d) AS is_current
+FROM v GROUP BY id, name, brewery_type, state, city, stretch
+"""
+
+
+def brewery_history(spark: SparkSession, tables: str) -> DataFrame:
+    """The successive versions of each brewery and the snapshots they held for."""
+    return history.version_history(_records(spark, tables))
+
+
+REPEATED_ID_CAUSES_SQL = """
+WITH r AS (
+  SELECT b.processing_date, b.id, b.page, b AS whole, (
+    SELECT arg_max(w.run_id, {'t': w.started_at, 'r': w.run_id}) FROM page_writes w
+    WHERE w.folder = b.processing_date AND w.page = b.page AND w.started_at <= b.ingestion_date
+  ) AS run
+  FROM brewery_records b
+), g AS (
+  SELECT processing_date, id, count(*) AS records, count(*) - count(DISTINCT whole) AS exact_copies,
+         count(DISTINCT coalesce(run, '')) - 1 AS landed_again
+  FROM r GROUP BY processing_date, id HAVING count(*) > 1
+), p AS (
+  SELECT DISTINCT processing_date, id, coalesce(run, '') AS run, page FROM r
+), q AS (
+  SELECT a.processing_date, a.id, count(*) AS paging_repeats
+  FROM p a JOIN p b ON a.processing_date = b.processing_date AND a.id = b.id AND a.run = b.run AND b.page = a.page - 1
+  GROUP BY a.processing_date, a.id
+)
+SELECT processing_date, id, records, exact_copies, landed_again, coalesce(paging_repeats, 0) AS paging_repeats,
+       records - 1 - exact_copies - landed_again - coalesce(paging_repeats, 0) AS other_repeats
+FROM g LEFT JOIN q USING (processing_date, id)
+"""
+
+
+def duplicate_sources(spark: SparkSession, tables: str) -> DataFrame:
+    """Ids repeated within a bronze date, with the repeats split by cause."""
+    return repeats.duplicate_sources(_records(spark, tables), _read(spark, tables, "page_writes"))
+
+
+ONE_SILVER_LOAD_PER_DATE_SQL = """
+WITH l AS (
+  SELECT processing_date, silver_load_date, list_sort(list(DISTINCT id)) AS ids
+  FROM silver_breweries GROUP BY processing_date, silver_load_date
+), m AS (
+  SELECT processing_date, silver_load_date,
+         coalesce(max(processing_date) OVER (PARTITION BY silver_load_date, ids) > processing_date, false) AS mislabelled
+  FROM l
+), k AS (
+  SELECT processing_date, silver_load_date
+  FROM m QUALIFY row_number() OVER (PARTITION BY processing_date ORDER BY mislabelled, silver_load_date DESC) = 1
+)
+SELECT id, name, nullif(state, '') AS state, brewery_type, processing_date, silver_load_date
+FROM silver_breweries JOIN k USING (processing_date, silver_load_date)
+"""
+
+
+def repair_silver_loads(spark: SparkSession, tables: str) -> DataFrame:
+    """The silver table with repeated and mislabelled loads left out."""
+    root = fresh_path(spark, "repair")
+    return repair_silver(_silver(spark, tables), f"{root}/silver", f"{root}/gold", LOAD_TS).rows
+
+
+GOLD_AFTER_TWO_APPENDED_LOADS_SQL = f"""
+SELECT state, brewery_type, count(*) * loads AS brewery_count, processing_date, gold_load_date
+FROM ({SILVER_OF_LATEST_SNAPSHOT_SQL}),
+     (VALUES (1, TIMESTAMPTZ '2024-03-01 00:00:00+00'), (2, TIMESTAMPTZ '2024-03-02 00:00:00+00')) t(loads, gold_load_date)
+GROUP BY state, brewery_type, processing_date, loads, gold_load_date
+"""
+
+
+def append_layer_loads(spark: SparkSession, tables: str) -> DataFrame:
+    """Gold after the latest snapshot was appended to silver and gold twice,
+    each load counting all silver rows of its date."""
+    root = fresh_path(spark, "append-loads")
+    for load_ts in (LOAD_TS, "2024-03-02 00:00:00 UTC"):
+        silver = load_silver(
+            _pages(spark, tables), f"{root}/silver", f"{root}/quarantine", load_ts=load_ts, write_mode="append"
+        )
+        gold = load_gold(
+            silver.rows, f"{root}/gold", "date", as_of=silver.dates[0], load_ts=load_ts, write_mode="append"
+        )
+    return gold.rows
+
+
+def verify_date(spark: SparkSession, tables: str, as_of: str = "2024-02-11") -> DataFrame:
+    """Load one bronze date into silver and gold, then check the three layers
+    and that they agree.  Failed error checks are logged."""
+    root = fresh_path(spark, "verify-date")
+    pages = _pages(spark, tables)
+    silver = load_silver(pages, f"{root}/silver", f"{root}/quarantine", "date", as_of, load_ts=LOAD_TS).rows
+    gold = load_gold(silver, f"{root}/gold", "date", as_of, load_ts=LOAD_TS).rows
+    report = check_date(pages, silver, gold, as_of)
+    for row in quality.failed_errors(report).collect():
+        log.error("failed: %s", row)
+    return report

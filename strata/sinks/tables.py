@@ -97,6 +97,19 @@ def append_merge_schema(
     return T.StructType(list(merged.fields) + parts)
 
 
+def write_dates(
+    df: DataFrame, path: str, dates: list[str], partition_cols: list[str], write_mode: str = "replace"
+) -> None:
+    """Write the rows of ``dates``: in place of those dates' earlier rows
+    (``replace``) or next to them (``append``)."""
+    if write_mode == "append":
+        append_partitioned(df.where(F.col("processing_date").isin(dates)), path, partition_cols)
+    elif write_mode == "replace":
+        replace_dates(df, path, dates, partition_cols=partition_cols)
+    else:
+        raise ValueError(f"unknown write mode {write_mode!r}; expected 'replace' or 'append'")
+
+
 def overwrite_table(
     df: DataFrame,
     path: str,

@@ -57,15 +57,18 @@ def resolve_pages(responses: DataFrame) -> DataFrame:
     """
     latest = F.struct("requested_at", "request_id")
     ok = F.col("status_code") == 200
+    n_records = F.max_by("n_records", F.when(ok, latest)).alias("n_records")
+    responses = responses.withColumn("n_records", F.json_array_length("body").cast("long"))
     pages = responses.groupBy("processing_date", "page").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.coalesce(F.max(ok), F.lit(False)).alias("succeeded"),
         F.max_by(F.col("body"), F.when(ok, latest)).alias("body"),
         F.max_by(F.col("error"), latest).alias("_last_error"),
+        n_records,
     )
-    pages = pages.withColumn("n_records", F.json_array_length("body").cast("long"))
-    ends = pages.groupBy("processing_date").agg(
-        F.min(F.when(F.col("succeeded") & (F.col("n_records") == 0), F.col("page"))).alias("end_page")
+    # The end pages need only the record counts, so no body is shuffled for them.
+    ends = responses.groupBy("processing_date", "page").agg(n_records).groupBy("processing_date").agg(
+        F.min(F.when(F.col("n_records") == 0, F.col("page"))).alias("end_page")
     )
     # One row per date: Spark broadcasts it at run time when it is small.
     out = pages.join(ends, "processing_date", "left")

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = [
-    "brewery_records", "page_files", "page_responses", "silver_breweries", "gold_counts",
+    "brewery_records", "page_files", "page_responses", "page_writes", "silver_breweries", "gold_counts",
 ]
 
 

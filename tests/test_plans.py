@@ -45,6 +45,13 @@ def test_landed_pages_are_read_in_one_scan(spark, scratch):
     assert text.count("FileScan binaryFile") == 1
 
 
+def test_page_bodies_are_shuffled_once(spark):
+    text = plan(runs.paged_api_source(spark, data_dir("sf0.001")))
+    # Aggregates before a shuffle that hold a body: those of the pages, not those of the end pages.
+    partial = [line for line in text.splitlines() if "partial_max_by(" in line and "partial_max_by(body" in line]
+    assert len(partial) == 1 and text.count("partial_max_by(n_records") == 2
+
+
 REPORTS = [
     fn for name, fn in inspect.getmembers(runs, inspect.isfunction)
     if fn.__module__ == runs.__name__ and not name.startswith("_")

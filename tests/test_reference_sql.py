@@ -77,6 +77,10 @@ CASES = [
     (runs.state_type_trend, runs.GOLD_COUNT_TREND_SQL),
     (runs.stale_pages, runs.STALE_PAGE_FILES_SQL),
     (runs.state_coverage_gaps, runs.STATES_MISSING_SINCE_PREVIOUS_DATE_SQL),
+    (runs.brewery_history, runs.BREWERY_VERSION_STRETCHES_SQL),
+    (runs.duplicate_sources, runs.REPEATED_ID_CAUSES_SQL),
+    (runs.repair_silver_loads, runs.ONE_SILVER_LOAD_PER_DATE_SQL),
+    (runs.append_layer_loads, runs.GOLD_AFTER_TWO_APPENDED_LOADS_SQL),
 ]
 ORDERED = {runs.preview}
 
