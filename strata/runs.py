@@ -3,7 +3,7 @@
 Each function takes a ``SparkSession`` and ``tables``, a folder holding the
 layer tables as Parquet (``brewery_records.parquet``, ``page_files.parquet``,
 ``page_responses.parquet``, ``silver_breweries.parquet``,
-``gold_counts.parquet``), runs one job or report with its standard parameters
+``gold_counts.parquet``, ``page_writes.parquet``), runs one job or report with its standard parameters
 and returns the result as a DataFrame.  Jobs that write tables write below a
 fresh folder of the shared root (``spark.checkpoint.dir``) and return what they
 wrote, read back.
@@ -1542,18 +1542,21 @@ def state_type_trend(spark: SparkSession, tables: str) -> DataFrame:
 
 
 STALE_PAGE_FILES_SQL = """
-WITH s AS (
-  SELECT folder, max(modified_at) AS landing_started FROM page_files WHERE page = 1 GROUP BY folder
+WITH n AS (
+  SELECT folder, arg_max(run_id, {'t': started_at, 'r': run_id}) AS run_id, max(started_at) AS landing_started
+  FROM page_writes GROUP BY folder
+)
+SELECT p.folder, p.path, p.page, p.modified_at, n.landing_started
+FROM page_files p JOIN n USING (folder)
+WHERE NOT EXISTS (
+  SELECT 1 FROM page_writes w WHERE w.folder = p.folder AND w.path = p.path AND w.run_id = n.run_id
 )
-SELECT p.folder, p.path, p.page, p.modified_at, s.landing_started
-FROM page_files p JOIN s USING (folder)
-WHERE p.modified_at < s.landing_started
 """
 
 
 def stale_pages(spark: SparkSession, tables: str) -> DataFrame:
     """Landed page files left behind by an earlier landing of their folder."""
-    return page_files.stale_pages(_pages(spark, tables))
+    return page_files.stale_pages(_pages(spark, tables), _read(spark, tables, "page_writes"))
 
 
 STATES_MISSING_SINCE_PREVIOUS_DATE_SQL = """

@@ -93,17 +93,18 @@ def present_folders(pages: DataFrame, folders: list[str]) -> list[str]:
     return sorted(r[0] for r in rows)
 
 
-def stale_pages(pages: DataFrame) -> DataFrame:
-    """Files older than the latest landing of their folder.
+def stale_pages(pages: DataFrame, writes: DataFrame) -> DataFrame:
+    """Files that the newest landing run of their folder did not write, so an
+    earlier run or something else left them there.
 
-    A landing writes page 1 first, so a file whose modification time precedes
-    that of the folder's newest page-1 file was left by an earlier landing.
-    Columns: ``folder, path, page, modified_at, landing_started``.
+    ``writes`` logs the files of each run: ``folder, path, run_id, started_at``,
+    with paths as in ``pages``.  Columns: ``folder, path, page, modified_at,
+    landing_started``.
     """
-    starts = pages.where(F.col("page") == 1).groupBy("folder").agg(
-        F.max("modified_at").alias("landing_started")
+    newest = writes.groupBy("folder").agg(
+        F.max_by("run_id", F.struct("started_at", "run_id")).alias("run_id"), F.max("started_at").alias("landing_started")
     )
-    # One row per folder: Spark broadcasts it at run time when it is small.
-    return pages.join(starts, "folder").where(F.col("modified_at") < F.col("landing_started")).select(
+    written = writes.join(newest, ["folder", "run_id"], "left_semi").select("folder", "path")
+    return pages.join(newest, "folder").join(written, ["folder", "path"], "left_anti").select(
         "folder", "path", "page", "modified_at", "landing_started"
     )
