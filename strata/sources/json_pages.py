@@ -78,6 +78,15 @@ def _value(whole: Column) -> Column:
     return F.when(at_end & alone, F.try_variant_get(whole, "$[0]", "variant"))
 
 
+def _accept_repeated_names(pages: DataFrame) -> None:
+    """Have the session's VARIANT parser keep the last of an object's fields of
+    one name, as ``from_json`` does; by default it refuses the whole text.
+
+    The setting counts when a query runs, so it stays on for the session.
+    """
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def _items(body: Column) -> Column:
     return F.try_variant_get(_value(_whole(body)), "$", "array<variant>")
 
@@ -106,6 +115,7 @@ def _parsed(pages: DataFrame, keep_cols: list[Column]) -> DataFrame:
     """Each page parsed once: ``_v`` (VARIANT), ``_items`` (its elements, null
     when the body is not a JSON array) and ``_schema`` (their merged schema),
     each computed in its own projection so later steps share them."""
+    _accept_repeated_names(pages)
     whole = pages.select(*keep_cols, "body", _whole(F.col("body")).alias("_w"))
     parsed = whole.select(*[c for c in whole.columns if c != "_w"], _value(F.col("_w")).alias("_v"))
     return parsed.select(
@@ -160,6 +170,7 @@ def page_elements(pages: DataFrame, outer: bool = False) -> DataFrame:
     record).  With ``outer=True`` unreadable and empty pages keep one row with
     a null ``element_index``, and ``readable`` tells them apart.
     """
+    _accept_repeated_names(pages)
     keep = [c for c in pages.columns if c != "body"]
     parsed = pages.select(*keep, _items(F.col("body")).alias("_items"))
     rows = parsed.select(

@@ -62,6 +62,14 @@ def test_empty_folder_is_an_error(spark):
         json_pages.read_json_pages(pages, "2024-01-02")
 
 
+def test_a_repeated_field_name_keeps_the_page_and_the_last_value(spark):
+    bodies = ['[{"id": "a", "id": "b"}, {"id": "c"}]', '[{"id": "d", "id": "e"}, {"id": 5}]']  # made up for the test
+    pages = pages_df(spark, [("2024-01-01", n, body) for n, body in enumerate(bodies, 1)])
+    assert sorted(r["id"] for r in json_pages.read_records(pages).collect()) == ["b", "c", "e"]
+    assert [r["element_index"] for r in json_pages.quarantined(pages).collect()] == [1]
+    assert json_pages.page_elements(pages).where("bad").count() == 1
+
+
 def test_latest_label_ignores_impossible_and_other_names(spark):
     pages = pages_df(spark, [("2024-01-02", 1, "[]"), ("2025-13-45", 1, "[]"), ("tmp", 1, "[]")])
     assert page_files.latest_label(pages) == "2024-01-02"
