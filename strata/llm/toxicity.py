@@ -28,7 +28,8 @@ HIDDEN, INPUTS = 6, 4
 TABLE_BITS = 20
 BEGINNINGS, GROUP = (4, 6, 8), 5
 SAMPLE_DOCUMENTS, SAMPLE_BYTES = 3000, 32_768
-_LETTERS = r"[^a-zà-öø-ÿ0-9]+"
+# Marks belong to the letters of many scripts, such as the vowel signs of Devanagari.
+_BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
 
 
 def slots(hashes: np.ndarray) -> np.ndarray:
@@ -90,8 +91,8 @@ class WordOdds:
 
 
 def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Lower-cased words of letters and digits, as in :func:`words_of`."""
-    cleaned = pc.utf8_trim(pc.replace_substring_regex(pc.utf8_lower(filled(texts)), _LETTERS, " "), " ")
+    """Lower-cased words of letters and digits of any script, as in :func:`words_of`."""
+    cleaned = pc.utf8_trim(pc.replace_substring_regex(pc.utf8_lower(filled(texts)), _BETWEEN_WORDS, " "), " ")
     return words_of(cleaned)
 
 

@@ -1,6 +1,7 @@
 """Groups, neighbours and verdicts against brute force, on rows made up for the tests."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from strata.llm import cover_tree, language_id, minhash, neighbours, quality, toxicity, url_filter
@@ -110,3 +111,15 @@ def test_models_tell_made_up_classes_apart(spark):
     weights = quality.train(clean + [t.replace(" ", " | ") for t in clean], [1] * 60 + [0] * 60)
     out = {r.doc_id: r.quality_score for r in quality.score_quality(spark.createDataFrame([(0, clean[1], "x"), (1, clean[1].replace(" ", " | "), "x"), (2, None, "x")], DOCUMENTS), weights).collect()}
     assert out[0] > 0.5 > out[1] and 0 <= out[2] <= 1
+
+
+def test_toxic_texts_are_found_in_any_script():
+    # Made up for the test: harmless words, of which the last of each script stands for a toxic one.
+    rng = np.random.default_rng(11)
+    scripts = [["погода", "город", "река", "ужасный"], ["καιρός", "πόλη", "ποτάμι", "φρικτός"], ["天气很好", "城市", "河流", "可怕的人"], ["मौसम", "शहर", "नदी", "भयानक"]]
+    clean = [" ".join(rng.choice(words[:3], 60)) for words in scripts * 20]
+    marked = [f"{text} {words[3]} {text}" for text, words in zip(clean, scripts * 20)]
+    model = toxicity.train(clean + marked, [0] * 80 + [1] * 80, steps=120)
+    scores = model.scores(pa.array(clean[:4] + marked[:4]))
+    assert scores[:4].max() < 0.5 < scores[4:].min()
+    assert toxicity.plain_words(pa.array(["Straße, हिन्दी!"]))[2].to_pylist() == ["straße", "हिन्दी"]
