@@ -228,11 +228,11 @@ def train(texts: list[str], toxic: list[int], steps: int = 250, batch: int = 48,
         drawn = np.concatenate([rng.choice(rows, batch // len(by_label)) for rows in by_label])
         x = []
         for k in drawn:
-            rows = slice(begin[k], begin[k] + min(counts[k], 40))
+            rows = slice(begin[k], begin[k] + counts[k])
             x.append(window_inputs(inputs[half[k]], codes, first[rows], offsets[k : k + 2], np.array([counts[k]])))
         sizes = np.array([part.shape[1] for part in x])
         every = np.concatenate(x, axis=1)
-        score = network.score(every)
+        score = np.concatenate([network.score(every[:, i : i + 4096]) for i in range(0, every.shape[1], 4096)])
         top = [low + int(score[low : low + size].argmax()) for low, size in zip(np.cumsum(sizes) - sizes, sizes)]
         chosen, trace = every[:, top], []
         error = (sigmoid(network.score(chosen, trace)) - label[drawn]) / len(drawn)

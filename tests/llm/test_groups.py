@@ -123,3 +123,12 @@ def test_toxic_texts_are_found_in_any_script():
     scores = model.scores(pa.array(clean[:4] + marked[:4]))
     assert scores[:4].max() < 0.5 < scores[4:].min()
     assert toxicity.plain_words(pa.array(["Straße, हिन्दी!"]))[2].to_pylist() == ["straße", "हिन्दी"]
+
+
+def test_a_toxic_passage_late_in_a_training_text_is_learned():
+    # Made up for the test: one word stands for a toxic passage, after more than a thousand harmless ones.
+    rng = np.random.default_rng(13)
+    clean = [" ".join(rng.choice(["the", "thing", "with", "and"], 1200)) for _ in range(40)]
+    model = toxicity.train(clean + [t + " dreadful" for t in clean], [0] * 40 + [1] * 40, steps=60)
+    scores = model.scores(pa.array([clean[0], clean[0] + " dreadful"]))
+    assert scores[0] < 0.5 < scores[1]
