@@ -24,8 +24,13 @@ TOXIC = 0.7
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are in none of the languages the labelled ones have:
-    those without letters and those that no language fits."""
-    found = language_id.identify_languages(docs, language_id.learn(docs, F.lit(True)))
+    those without letters and those that no language fits.
+
+    Without labelled documents every text with a letter stays."""
+    network = language_id.learn(docs, F.lit(True))
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify_languages(docs, network)
     fits = (F.col("score") >= LEAST_LANGUAGE_SCORE) | (F.octet_length("text") < TELLING_BYTES)
     return found.where((F.col("lang_pred") != language_id.UNKNOWN) & fits).select(docs.columns)
 

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from strata.llm import cover_tree, language_id, minhash, neighbours, quality, toxicity, url_filter
 
 VECTORS = "vec_id bigint, embedding array<float>, label int"
@@ -132,3 +133,9 @@ def test_a_toxic_passage_late_in_a_training_text_is_learned():
     model = toxicity.train(clean + [t + " dreadful" for t in clean], [0] * 40 + [1] * 40, steps=60)
     scores = model.scores(pa.array([clean[0], clean[0] + " dreadful"]))
     assert scores[0] < 0.5 < scores[1]
+
+
+def test_texts_without_language_labels_stay(spark):
+    rows = [(1, "the thing", None), (2, "погода", None), (3, "12 !", None), (4, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 2]
