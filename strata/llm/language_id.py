@@ -24,7 +24,7 @@ from strata.llm.samples import labelled_texts
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 8
-SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 4000, 2000
+SAMPLE_DOCUMENTS, LANGUAGE_DOCUMENTS, SAMPLE_CHARACTERS = 4000, 1000, 2000
 UNKNOWN = "und"
 
 
@@ -130,13 +130,14 @@ def adam(parameters: list, gradients: list, moments: list, step: int, rate: floa
 def learn(documents: DataFrame, use: Column) -> ByteNetwork | None:
     """Train on the rows that ``use`` selects and whose ``lang`` is not null.
 
-    At most SAMPLE_DOCUMENTS rows are taken, with up to SAMPLE_CHARACTERS
-    characters from a hashed position.  Without any text there is no network.
+    At most SAMPLE_DOCUMENTS rows are taken, shared evenly by the languages, and
+    at most LANGUAGE_DOCUMENTS of each, with up to SAMPLE_CHARACTERS characters
+    from a hashed position.  Without any text there is no network.
     """
     start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - SAMPLE_CHARACTERS, F.lit(1))).cast("int") + 1
     part = F.substring("text", start, SAMPLE_CHARACTERS)
     marked = documents.select("doc_id", F.col("lang").alias("label"))
-    rows = labelled_texts(documents, marked, use, SAMPLE_DOCUMENTS, F.when(part.rlike(r"\p{L}"), part))
+    rows = labelled_texts(documents, marked, use, SAMPLE_DOCUMENTS, F.when(part.rlike(r"\p{L}"), part), LANGUAGE_DOCUMENTS)
     return train([r.text for r in rows], [r.label for r in rows]) if rows else None
 
 

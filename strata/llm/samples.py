@@ -5,7 +5,7 @@ from __future__ import annotations
 import ctypes
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 
@@ -21,15 +21,27 @@ def give_back_memory() -> None:
         trim(0)
 
 
-def labelled_texts(documents: DataFrame, labels: DataFrame, use: Column, size: int, text: Column) -> list[Row]:
+def labelled_texts(
+    documents: DataFrame, labels: DataFrame, use: Column, size: int, text: Column, each: int | None = None
+) -> list[Row]:
     """At most ``size`` rows with ``doc_id``, ``text`` and ``label``.
 
     ``labels`` has ``doc_id`` and ``label``; ``use`` selects its rows.  The ids
     are chosen by a hash of the id from the labels alone, so only the chosen
     documents' texts move.  Rows whose ``text`` expression is null are left out.
+
+    With ``each``, the labels share ``size`` evenly: they take turns, up to
+    ``each`` rows a label, so that a rare label isn't crowded out.
     """
     rows = labels.where(use & F.col("doc_id").isNotNull() & F.col("label").isNotNull()).select("doc_id", "label")
-    chosen = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size).collect()
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    if each:
+        turn = F.row_number().over(Window.partitionBy("label").orderBy(*order))
+        rows = rows.withColumn("turn", turn).where(F.col("turn") <= each)
+        order = [F.col("turn"), *order]
+    chosen = rows.orderBy(*order).limit(size).collect()
     ids = F.broadcast(documents.sparkSession.createDataFrame(chosen, rows.schema))  # at most ``size`` rows
     found = documents.select("doc_id", text.alias("text")).join(ids, "doc_id").where("text is not null")
+    if each:  # repeated ids can give more than ``size`` rows
+        found = found.orderBy("turn")
     return sorted(found.limit(size).collect(), key=lambda r: (r.doc_id, r.text))

@@ -135,6 +135,13 @@ def test_a_toxic_passage_late_in_a_training_text_is_learned():
     assert scores[0] < 0.5 < scores[1]
 
 
+def test_a_rare_language_is_learned(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "SAMPLE_DOCUMENTS", 20)
+    rows = [(i, "the thing with", "aa") for i in range(300)] + [(300, "nicht über und", "bb")]
+    network = language_id.learn(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), F.lit(True))
+    assert network.languages == ["aa", "bb"]
+
+
 def test_texts_without_language_labels_stay(spark):
     rows = [(1, "the thing", None), (2, "погода", None), (3, "12 !", None), (4, None, None)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
