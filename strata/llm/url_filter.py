@@ -54,6 +54,10 @@ def ruled(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     return pages.withColumn("rule", name).withColumn("rule_verdict", verdict)
 
 
+def suffix_of(host: str) -> Column:
+    return F.substring_index(host, ".", -1)
+
+
 def lexical(pages: DataFrame) -> DataFrame:
     """Add the lexical features of each address that need no training."""
     url = F.coalesce("url", F.lit(""))
@@ -71,7 +75,7 @@ def lexical(pages: DataFrame) -> DataFrame:
             "dots": F.regexp_count("host", F.lit("[.]")).cast("double"),
             "entropy": F.coalesce(entropy, F.lit(0.0)),
             "parameters": F.when(query != "", F.regexp_count(query, F.lit("&")) + 1).otherwise(0).cast("double"),
-            "suffix": F.substring_index("host", ".", -1),
+            "suffix": suffix_of("host"),
         }
     )
 
@@ -89,15 +93,16 @@ def _odds(blocked: Column, seen: Column, share: float) -> Column:
 
 
 def _with_suffix_odds(pages: DataFrame, model: AddressModel) -> DataFrame:
-    """Attach the suffix statistics, which come from the bounded sample and so
-    have at most SAMPLE_ADDRESSES rows."""
+    """Attach the suffix statistics.  A rule decides only addresses with the suffix
+    of its own host, so there are at most as many rows as rules."""
     joined = pages.join(F.broadcast(model.suffixes), "suffix", "left")
     return joined.withColumn("suffix_odds", F.coalesce("suffix_odds", _odds(F.lit(0.0), F.lit(0.0), model.share)))
 
 
 def learn(judged: DataFrame, trees: int = 15, depth: int = 4) -> AddressModel:
-    """Train on addresses with a ``rule_verdict``: at most SAMPLE_ADDRESSES of
-    them, in the order of a hash of the address.
+    """Train on addresses with a ``rule_verdict``: the trees on at most
+    SAMPLE_ADDRESSES of them, in the order of a hash of the address, and the
+    suffix statistics on all.
 
     Where the rules decided all of them alike, there is nothing to learn, and
     the model repeats that verdict.
@@ -109,7 +114,8 @@ def learn(judged: DataFrame, trees: int = 15, depth: int = 4) -> AddressModel:
     sample = lexical(spark.createDataFrame(chosen, rows.schema)).withColumn("label", label).coalesce(1)
     blocked = sum(r.rule_verdict == "block" for r in chosen)
     share = min(max(blocked / max(len(chosen), 1), 0.01), 0.99)
-    odds = sample.groupBy("suffix").agg(_odds(F.sum("label"), F.count("*"), share).alias("suffix_odds"))
+    by_suffix = rows.groupBy(suffix_of("host").alias("suffix"))
+    odds = by_suffix.agg(_odds(F.sum(label), F.count("*"), share).alias("suffix_odds"))
     model = AddressModel(None, spark.createDataFrame(odds.collect(), odds.schema), share)
     if blocked in (0, len(chosen)):
         return model

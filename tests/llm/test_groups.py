@@ -146,3 +146,13 @@ def test_texts_without_language_labels_stay(spark):
     rows = [(1, "the thing", None), (2, "погода", None), (3, "12 !", None), (4, None, None)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
     assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 2]
+
+
+def test_rare_address_suffixes_have_their_own_odds(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "SAMPLE_ADDRESSES", 20)
+    urls = [f"https://a.org/{i}" for i in range(300)] + ["https://b.net/1"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    rules = [url_filter.Rule("allow", "org", "/"), url_filter.Rule("block", "net", "/")]
+    model = url_filter.learn(url_filter.ruled(url_filter.located(pages), rules))
+    odds = {r.suffix: r.suffix_odds for r in model.suffixes.collect()}
+    assert odds.keys() == {"org", "net"} and odds["org"] < odds["net"]
