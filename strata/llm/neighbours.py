@@ -150,19 +150,22 @@ def _search(queries: DataFrame, rows: DataFrame, keys: list[str], k: int) -> Dat
     return found.withColumn("rank", ranked).where(F.col("rank") <= k)
 
 
-def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 20, target: float = TARGET_RECALL) -> DataFrame:
+def nearest_neighbours(
+    table: DataFrame, is_query: Column, k: int = 20, target: float = TARGET_RECALL, leaves: int | None = None
+) -> DataFrame:
     """For each query row its ``k`` nearest other rows by inner product.
 
     Returns ``query_id``, ``rank`` (from 1, ties to the smaller ``vec_id``),
     ``vec_id`` and ``score``.  ``is_query`` selects the queries; every usable
     vector is indexed.  The number of leaves visited is the smallest that finds
     the share ``target`` of the exact neighbours of up to CALIBRATION_QUERIES
-    queries.  Unusable vectors take no part; repeated ids are separate rows,
+    queries; ``leaves`` sets the tree's size, which else grows with the root of
+    the rows.  Unusable vectors take no part; repeated ids are separate rows,
     except that a row never finds its own id.
     """
     rows = usable(table)
     total = rows.count()
-    leaves = int(np.clip(np.sqrt(total) * LEAVES_PER_ROOT, 1, MOST_LEAVES))
+    leaves = leaves or int(np.clip(np.sqrt(total) * LEAVES_PER_ROOT, 1, MOST_LEAVES))
     spark = table.sparkSession
     if not total:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -65,9 +66,13 @@ def test_near_duplicate_vectors_match_brute_force(spark):
     assert cover_tree.near_duplicate_vectors(table.limit(0)).count() == 0
 
 
-def test_neighbours_reach_the_wanted_recall(spark):
+@pytest.mark.parametrize("leaves", [None, 20])
+def test_neighbours_reach_the_wanted_recall(spark, monkeypatch, leaves):
     points, table = vectors(spark)
-    out = neighbours.nearest_neighbours(table, F.col("vec_id") % 20 == 0, k=10).collect()
+    trees, fit = [], neighbours.CentreTree.fit
+    monkeypatch.setattr(neighbours.CentreTree, "fit", lambda *a: trees.append(fit(*a)) or trees[-1])
+    out = neighbours.nearest_neighbours(table, F.col("vec_id") % 20 == 0, k=10, leaves=leaves).collect()
+    assert leaves is None or any(trees[0].children[k] for k in trees[0].children[0])  # two levels
     found = {}
     for r in sorted(out, key=lambda r: r["rank"]):
         found.setdefault(r.query_id, []).append(r.vec_id)
@@ -77,6 +82,7 @@ def test_neighbours_reach_the_wanted_recall(spark):
         score[i] = -np.inf
         hits += len(set(np.lexsort([np.arange(400), -score])[:10].tolist()) & set(found[i]))
     assert set(found) == set(range(0, 400, 20)) and hits >= 0.9 * 200
+    assert leaves is None or hits < 200  # a visit to every leaf would find all
     assert neighbours.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
