@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from strata.llm import (
     bpe,
     cover_tree,
+    filter_audit,
     language_id,
     minhash,
     neighbours,
     packing,
     quality,
+    resampling,
+    secret_scan,
     token_counts,
     toxicity,
     url_filter,
@@ -119,3 +122,33 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """The group of near copies of each vector, by a cosine of 0.9 or more."""
     return cover_tree.near_duplicate_vectors(_table(spark, tables, "embeddings"), 0.9)
+
+
+def secrets_found(spark: SparkSession, tables: str) -> DataFrame:
+    """The secrets in each document: how many of each basic kind, a digest of
+    their places, and the places of all secrets."""
+    found = secret_scan.find_secrets(_table(spark, tables, "documents").select("doc_id", "text"))
+    kinds = [rule.kind for rule in (secret_scan.ASSIGNMENT, secret_scan.ACCESS_KEY, secret_scan.HEX_KEY)]
+
+    def of(*chosen: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*chosen))
+
+    counts = [F.size(of(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds]
+    basic = secret_scan.joined(of(*kinds))
+    return found.select(
+        "doc_id", *counts, F.sha2(basic, 256).alias("base_sha256"), secret_scan.joined(F.col("secrets")).alias("spans")
+    )
+
+
+def filter_order_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """What five document filters remove in each order and at each step, for each source."""
+    masks = filter_audit.failed_filters(_table(spark, tables, "documents"))
+    return filter_audit.audit_filters(masks, _table(spark, tables, "labels"), "ABCDE")
+
+
+def benchmark_like_sample(spark: SparkSession, tables: str) -> DataFrame:
+    """A tenth of the documents of 20 words or more, drawn by their likeness to the benchmark texts."""
+    drawn = resampling.resample(
+        _table(spark, tables, "documents"), _table(spark, tables, "benchmark"), percent=10, least_words=20, seed=2024
+    )
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
