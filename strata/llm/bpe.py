@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from strata.llm.chunks import chunks_of, runs, string_parts, sums_by_run, text_slices
+from strata.llm.chunks import chunks_of, give_back_memory, runs, string_parts, sums_by_run, text_slices
 
 NEVER = np.int32(2**31 - 1)
 # How the byte-level pre-tokenizer splits when its file gives no pattern.
@@ -138,9 +138,16 @@ class BytePairEncoder:
         place = np.empty(count, np.int32)
         place[order] = np.arange(count)
         self.inner = len(children)
-        self.next = np.zeros((self.inner + 1, 512 if self.suffix else 256), np.int32)
+        # Every symbol starts a token, but few go on; only those get a column of the table.
+        self.start = np.zeros(512, np.int32)
+        first = children.pop(0)
+        self.start[list(first)] = place[list(first.values())]
+        onward = sorted({symbol for below in children.values() for symbol in below})
+        self.column = np.zeros(512, np.int64)
+        self.column[onward] = np.arange(1, len(onward) + 1)
+        self.next = np.zeros((self.inner + 1, len(onward) + 1), np.int32)
         for node, below in children.items():
-            self.next[place[node], list(below)] = place[list(below.values())]
+            self.next[place[node], self.column[list(below)]] = place[list(below.values())]
         self.token = np.full(count, -1, np.int32)
         self.token[place] = [token_at[n] for n in range(count)]
 
@@ -196,7 +203,9 @@ class BytePairEncoder:
         best, best_end = np.full(len(begin), -1, np.int32), begin.copy()
         while len(begin):
             inside = (at < end) & (node < self.inner)
-            node = np.where(inside, self.next[np.where(inside, node, 0), symbols[np.minimum(at, len(symbols) - 1)]], 0)
+            symbol = symbols[np.minimum(at, len(symbols) - 1)]
+            onward = self.next[np.where(inside, node, 0), self.column[symbol]]
+            node = np.where(inside, np.where(node == 0, self.start[symbol], onward), 0)
             at += 1
             found = np.where(node > 0, self.token[node], -1)
             hit = found >= 0
@@ -358,7 +367,9 @@ class BytePairEncoder:
 @lru_cache(maxsize=2)
 def encoder(definition: str) -> BytePairEncoder:
     """The encoder of a tokenizer file's content, built once per process."""
-    return BytePairEncoder(definition)
+    built = BytePairEncoder(definition)
+    give_back_memory()
+    return built
 
 
 def read_definition(path: str) -> str:

@@ -6,6 +6,7 @@ and refer to it from the documents by number.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -20,23 +21,42 @@ _LOOSE_SPACE = r" [\s\v\p{Z}\x{85}]| $"
 _CHUNK_START = regex.compile(r"(?V1)(?= \P{White_Space})")
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system, for whatever runs next in this process.
+
+    Arrow and the C library keep freed memory for their own reuse; the C
+    library is asked only where it offers that (glibc).
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_slices(
-    batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
+    batches: Iterable[pa.RecordBatch], *columns: str, limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that a slice holds at most ``limit`` bytes of text, or a
-    single longer row.  Memory that a batch's slices no longer use is given back."""
+    """Cut batches so that a slice holds at most ``limit`` bytes in the text
+    ``columns`` (``text`` by default), or a single longer row.
+
+    Workers outlive their tasks, so what a batch's slices no longer use is
+    given back after each batch."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        ends = np.cumsum(sizes, dtype=np.int64)
+        sizes = sum(
+            pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+            for column in columns or ["text"]
+        )
+        ends = np.cumsum(sizes)
         at = 0
         while at < batch.num_rows:
             before = ends[at - 1] if at else 0
             to = max(at + 1, int(np.searchsorted(ends, before + limit, side="right")))
             yield batch.slice(at, to - at)
             at = to
-        pa.default_memory_pool().release_unused()
+        del batch
+        give_back_memory()
 
 
 def filled(texts: pa.Array) -> pa.Array:

@@ -141,17 +141,19 @@ def learn(documents: DataFrame, use: Column) -> ByteNetwork | None:
     return train([r.text for r in rows], [r.label for r in rows]) if rows else None
 
 
-def identify_languages(documents: DataFrame, network: ByteNetwork | None) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to every row, judging its whole text.
+def identify_languages(
+    documents: DataFrame, network: ByteNetwork | None, label: str = "lang_pred", score: str = "score"
+) -> DataFrame:
+    """Add the columns ``label`` and ``score`` to every row, judging its whole text.
 
     A null text or one without a letter is ``und`` with score 0, and so is
     every text if there is no network.  All columns and rows are kept; columns
     that already have these names are replaced.
     """
     if network is None:
-        return documents.withColumn("lang_pred", F.lit(UNKNOWN)).withColumn("score", F.lit(0.0))
+        return documents.withColumn(label, F.lit(UNKNOWN)).withColumn(score, F.lit(0.0))
     shared = documents.sparkSession.sparkContext.broadcast(network)
-    kept = documents.drop("lang_pred", "score")
+    kept = documents.drop(label, score)
     names = pa.array([*network.languages, UNKNOWN])
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,13 +167,13 @@ def identify_languages(documents: DataFrame, network: ByteNetwork | None) -> Dat
             mean = totals[1:] / np.maximum(counts, 1)[:, None]
             spoken = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
             best = np.where(spoken, mean.argmax(axis=1), len(network_names))
-            score = np.where(spoken, np.minimum(mean.max(axis=1), 1.0), 0.0)
+            share = np.where(spoken, np.minimum(mean.max(axis=1), 1.0), 0.0)
             yield pa.RecordBatch.from_arrays(
-                [*part.columns, names.take(pa.array(best)), pa.array(score)], [*part.schema.names, "lang_pred", "score"]
+                [*part.columns, names.take(pa.array(best)), pa.array(share)], [*part.schema.names, label, score]
             )
 
     network_names = network.languages
-    schema = T.StructType([*kept.schema.fields]).add("lang_pred", "string").add("score", "double")
+    schema = T.StructType([*kept.schema.fields]).add(label, "string").add(score, "double")
     return kept.mapInArrow(identify, schema)
 
 

@@ -2,25 +2,10 @@
 
 from __future__ import annotations
 
-import ctypes
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 
-def give_back_memory() -> None:
-    """Return what training has freed to the system, for the session's later jobs.
-
-    Arrow and the C library keep freed memory for their own reuse; the C
-    library is asked only where it offers that (glibc).
-    """
-    pa.default_memory_pool().release_unused()
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
-    if trim:
-        trim(0)
-
-
 def labelled_texts(
     documents: DataFrame, labels: DataFrame, use: Column, size: int, text: Column, each: int | None = None
 ) -> list[Row]:

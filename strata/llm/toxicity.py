@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.llm.chunks import filled, mixed, string_hashes, string_parts, text_slices, words_of
+from strata.llm.chunks import filled, give_back_memory, mixed, string_hashes, string_parts, text_slices, words_of
 from strata.llm.language_id import adam
-from strata.llm.samples import give_back_memory, labelled_texts
+from strata.llm.samples import labelled_texts
 
 WINDOW, STRIDE = 48, 24
 HIDDEN, INPUTS = 6, 4
@@ -259,21 +259,21 @@ def learn(documents: DataFrame, labels: DataFrame, use: Column) -> ToxicityModel
     return model
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel | None) -> DataFrame:
-    """Add ``toxicity``, from 0 to 1, to every row for its whole text.
+def score_toxicity(documents: DataFrame, model: ToxicityModel | None, column: str = "toxicity") -> DataFrame:
+    """Add ``column``, the toxicity from 0 to 1, to every row for its whole text.
 
     A null text is scored as an empty one.  All columns and rows are kept; a
     column that already has this name is replaced.  Without a model every score
     is 0.
     """
     if model is None:
-        return documents.withColumn("toxicity", F.lit(0.0))
+        return documents.withColumn(column, F.lit(0.0))
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    kept = documents.drop("toxicity")
+    kept = documents.drop(column)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, limit=16 << 20):
+        for part in text_slices(batches, limit=4 << 20):
             found = pa.array(shared.value.scores(part.column("text")))
-            yield pa.RecordBatch.from_arrays([*part.columns, found], [*part.schema.names, "toxicity"])
+            yield pa.RecordBatch.from_arrays([*part.columns, found], [*part.schema.names, column])
 
-    return kept.mapInArrow(score, T.StructType([*kept.schema.fields]).add("toxicity", "double"))
+    return kept.mapInArrow(score, T.StructType([*kept.schema.fields]).add(column, "double"))
