@@ -22,6 +22,13 @@ LEAST_LANGUAGE_SCORE, TELLING_BYTES = 0.35, language_id.WINDOW
 TOXIC = 0.7
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of the documents has it."""
+    while name.lower() in (column.lower() for column in docs.columns):
+        name += "_"
+    return name
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are in none of the languages the labelled ones have:
     those without letters and those that no language fits.
@@ -30,15 +37,17 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     network = language_id.learn(docs, F.lit(True))
     if network is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.identify_languages(docs, network)
-    fits = (F.col("score") >= LEAST_LANGUAGE_SCORE) | (F.octet_length("text") < TELLING_BYTES)
-    return found.where((F.col("lang_pred") != language_id.UNKNOWN) & fits).select(docs.columns)
+    label, score = unused(docs, "lang_pred"), unused(docs, "lang_score")
+    found = language_id.identify_languages(docs, network, label, score)
+    fits = (F.col(score) >= LEAST_LANGUAGE_SCORE) | (F.octet_length("text") < TELLING_BYTES)
+    return found.where((F.col(label) != language_id.UNKNOWN) & fits).select(docs.columns)
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with a toxic passage, learned from the labelled documents."""
     model = toxicity.learn(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), F.lit(True))
-    return toxicity.score_toxicity(docs, model).where(F.col("toxicity") < TOXIC).select(docs.columns)
+    score = unused(docs, "toxicity")
+    return toxicity.score_toxicity(docs, model, score).where(F.col(score) < TOXIC).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
