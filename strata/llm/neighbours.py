@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.llm.chunks import mixed
 from strata.llm.components import stored
 from strata.llm.vectors import matrix, sampled, usable
 
@@ -110,7 +111,9 @@ def best_matches(
     Of equal vectors only the ``k + 1`` with the smallest ids can matter.  The
     shortlist is scored again row by row, so that equal vectors tie exactly.
     """
-    order = np.lexsort([ids, *vectors.T[:4]])
+    parts = mixed((vectors + 0.0).view(np.uint64))  # adding 0 makes -0 equal 0
+    digest = (parts * (mixed(np.arange(1, vectors.shape[1] + 1)) | np.uint64(1))).sum(axis=1, dtype=np.uint64)
+    order = np.lexsort([ids, digest])
     same = np.zeros(len(ids), bool)
     same[1:] = (vectors[order][1:] == vectors[order][:-1]).all(axis=1)
     start = np.maximum.accumulate(np.where(same, 0, np.arange(len(ids))))

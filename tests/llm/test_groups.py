@@ -86,6 +86,13 @@ def test_neighbours_reach_the_wanted_recall(spark, monkeypatch, leaves):
     assert neighbours.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_equal_vectors_tie_to_the_smallest_ids():
+    one, other = np.ones(8), np.array([1.0] * 7 + [0.5])
+    vectors = np.stack([one if i % 2 == 0 else other for i in range(400)])
+    query, row, score = neighbours.best_matches(np.array([999]), one[None], np.arange(400), vectors, 20)
+    assert row.tolist() == list(range(0, 40, 2)) and set(score.tolist()) == {8.0} and set(query.tolist()) == {0}
+
+
 def test_longest_address_rule_wins(spark):
     rules = [url_filter.Rule("allow", "org", "/"), url_filter.Rule("block", "example.org", "/es/")]
     urls = ["http://A.Example.ORG/es/1?q=/x", "https://example.org/en#t", "http://notexample.org", "nothing", None]
