@@ -8,12 +8,14 @@
     python -m strata gold    --silver DIR --gold DIR [--mode all|trailing|date]
                              [--as-of D] [--days N] [--pooled] [--table NAME]
     python -m strata verify  --bronze DIR --silver DIR --gold DIR [--as-of D]
+    python -m strata daily   --url URL --root DIR [--as-of D] [--days N] [--delay S]
     python -m strata report  NAME --tables DIR [--output DIR] [--rows N]
 
 ``--as-of`` defaults to today's date in ``--zone`` (America/Sao_Paulo) and
 ``--load-ts`` to the time of the write.  With ``--url``, bronze
-fetches the date's extract from the API into the response log first.  ``verify``
-exits with 1 when an error-severity check fails.  With spark-submit, pass this module
+fetches the date's extract from the API into the response log first.  ``daily``
+fetches and lands a date, reloads the days up to it and checks the layers.  It,
+``verify`` and reports of checks exit with 1 when an error-severity check fails.  With spark-submit, pass this module
 as the application and the arguments after it.
 """
 
@@ -28,12 +30,13 @@ from pyspark.sql import functions as F
 
 from strata import runs
 from strata.functions.dates import DEFAULT_ZONE, business_today
-from strata.plans.bronze import IncompleteExtract, bronze_load
+from strata.operators.quality import failed_errors
+from strata.plans.bronze import IncompleteExtract, bronze_load, live_bronze_load
 from strata.plans.gold import load_gold
 from strata.plans.pipeline import verify_date
+from strata.plans.schedule import daily_runs
 from strata.plans.silver import load_silver
-from strata.schemas import GOLD_SCHEMA, SILVER_SCHEMA
-from strata.sources.api import fetch_response_log
+from strata.schemas import GOLD_SCHEMA, REPORT_SCHEMA, SILVER_SCHEMA
 from strata.sources.page_files import read_page_files
 from strata.sources.tables import read_table
 
@@ -83,6 +86,14 @@ def _parser() -> argparse.ArgumentParser:
     v.add_argument("--gold", required=True)
     v.add_argument("--as-of")
 
+    d = sub.add_parser("daily", help="fetch a date, reload the days up to it and check all layers")
+    d.add_argument("--url", required=True)
+    d.add_argument("--root", required=True, help="folder of the bronze, silver, quarantine and gold layers")
+    d.add_argument("--as-of")
+    d.add_argument("--days", type=int, default=2)
+    d.add_argument("--per-page", type=int, default=50)
+    d.add_argument("--delay", type=float, default=1.0, help="seconds between two requests of a task")
+
     r = sub.add_parser("report", help="run a report or job over a folder of layer tables")
     r.add_argument("name", choices=REPORTS)
     r.add_argument("--tables", required=True)
@@ -92,7 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     for sp in (s, g):
         sp.add_argument("--write-mode", default="replace", choices=["replace", "append"],
                         help="replace the loaded dates' earlier rows, or keep them")
-    for sp in (b, s, g, v, r):
+    for sp in (b, s, g, v, d, r):
         sp.add_argument("--zone", default=DEFAULT_ZONE)
         sp.add_argument("--load-ts", help="load instant, e.g. '2024-03-01 00:00:00' (UTC)")
     return p
@@ -106,17 +117,18 @@ def main(argv: list[str] | None = None) -> int:
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     spark = SparkSession.builder.appName(f"strata-{args.command}").getOrCreate()
     if args.command == "bronze":
-        if args.url:
-            date = args.as_of or business_today(args.zone)
-            responses = fetch_response_log(
-                spark, args.url, date, args.per_page, args.delay, output=args.responses
-            ).where(F.col("processing_date") == date)
-        else:
-            responses = spark.read.parquet(args.responses)
-            if args.as_of:
-                responses = responses.where(F.col("processing_date") == args.as_of)
+        date = args.as_of or business_today(args.zone)
         try:
-            landing = bronze_load(responses, args.bronze, args.allow_partial)
+            if args.url:
+                landing = live_bronze_load(
+                    spark, args.url, date, args.bronze, args.allow_partial,
+                    per_page=args.per_page, delay=args.delay, output=args.responses,
+                )
+            else:
+                responses = spark.read.parquet(args.responses)
+                if args.as_of:
+                    responses = responses.where(F.col("processing_date") == args.as_of)
+                landing = bronze_load(responses, args.bronze, args.allow_partial)
         except IncompleteExtract as exc:
             logging.error("%s", exc)
             return 2
@@ -147,11 +159,21 @@ def main(argv: list[str] | None = None) -> int:
             failed += wrong
             logging.log(logging.ERROR if wrong else logging.INFO, "%s", row)
         return 1 if failed else 0
+    if args.command == "daily":
+        date = args.as_of or business_today(args.zone)
+        outcomes = daily_runs(
+            spark, lambda _: args.url, [date], args.root, args.days, (lambda _: args.load_ts) if args.load_ts else None,
+            per_page=args.per_page, delay=args.delay,
+        )
+        return {"loaded": 0, "failed checks": 1}.get(outcomes.first().outcome, 2)
     result = getattr(runs, args.name)(spark, args.tables)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
+        result = spark.read.schema(result.schema).parquet(args.output)
     else:
         result.show(args.rows, truncate=False)
+    if result.columns == REPORT_SCHEMA.fieldNames():
+        return 1 if failed_errors(result).count() else 0
     return 0
 
 

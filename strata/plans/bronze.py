@@ -5,12 +5,12 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.session import shared_root
 from strata.sinks.pages import land_pages
-from strata.sources.api import extract_status, landable_pages, resolve_pages
+from strata.sources.api import extract_status, fetch_response_log, landable_pages, newest_runs, resolve_pages
 from strata.sources.page_files import read_page_files
 
 log = logging.getLogger(__name__)
@@ -42,14 +42,15 @@ def bronze_load(responses: DataFrame, root: str, allow_partial: bool = False) ->
     body is a non-empty array below the date's end page.  A date is complete
     when every page below the end that was requested succeeded.  Complete
     dates land (each folder replaced as a whole); incomplete ones land only
-    with ``allow_partial``.  Raises :class:`IncompleteExtract`, after landing
+    with ``allow_partial``.  Of a log with several runs of a date, the newest
+    counts alone.  Raises :class:`IncompleteExtract`, after landing
     the rest, when an incomplete date was held back.
     """
     spark = responses.sparkSession
     shared_root(spark)  # the checkpoint folder must be set
     # Read three times (status, landing, attempts): materialised once in the
     # checkpoint folder, which also cuts the lineage back to the log.
-    resolved = resolve_pages(responses).checkpoint()
+    resolved = resolve_pages(newest_runs(responses)).checkpoint()
     status = extract_status(resolved)
     per_date = status.select("processing_date", "complete").collect()  # one row per date
     complete = sorted(r[0] for r in per_date if r[1])
@@ -81,3 +82,17 @@ def bronze_load(responses: DataFrame, root: str, allow_partial: bool = False) ->
             log.error("extract of %s is incomplete; nothing landed for it", d)
         raise IncompleteExtract(landing)
     return landing
+
+
+def live_bronze_load(
+    spark: SparkSession, url: str, as_of: str, root: str, allow_partial: bool = False, **requests
+) -> BronzeLanding:
+    """Fetch the full directory from its API and land it under the date ``as_of``.
+
+    ``requests`` are those of :func:`strata.sources.api.fetch_response_log`:
+    page size, pauses, attempts and the response log to add to.  A date of
+    which a page can't be fetched lands nothing and raises
+    :class:`IncompleteExtract`, whatever earlier runs have fetched or landed.
+    """
+    responses = fetch_response_log(spark, url, as_of, keep_going=allow_partial, **requests)
+    return bronze_load(responses, root, allow_partial)

@@ -10,7 +10,8 @@ row per HTTP attempt,
 :func:`fetch_response_log` gets such a log from a live API with the Python
 Data Source ``paged_api``: executors fetch disjoint page ranges in parallel,
 pausing between requests and retrying a failed page up to ``max_attempts``
-times.  Waves of page ranges continue until a wave reaches an empty page.
+times.  Waves of page ranges continue until a wave reaches an empty page.  Such
+a log names the run of each row, and only one run's pages make up an extract.
 
 :func:`resolve_pages` turns any response log, live or recorded, into one row
 per page of each date's extract.
@@ -24,8 +25,8 @@ import logging
 import time
 import urllib.error
 import urllib.request
+import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -38,6 +39,8 @@ RESPONSE_LOG_SCHEMA = (
     "request_id bigint, processing_date string, page int, per_page int, attempt int, "
     "requested_at timestamp, status_code int, error string, body string"
 )
+#: A log of live fetches also names the run of each attempt.
+LIVE_LOG_SCHEMA = RESPONSE_LOG_SCHEMA + ", run_id string"
 
 
 # --------------------------------------------------------------------------
@@ -45,6 +48,18 @@ RESPONSE_LOG_SCHEMA = (
 # --------------------------------------------------------------------------
 
 
+def newest_runs(responses: DataFrame) -> DataFrame:
+    """The rows of each date's newest run, so that pages of two extracts never
+    mix.  A log without ``run_id`` is one run."""
+    if "run_id" not in responses.columns:
+        return responses
+    newest = responses.groupBy(F.col("processing_date").alias("_date")).agg(
+        F.max_by(F.struct("run_id"), F.struct("requested_at", "run_id")).alias("_newest")
+    )
+    own = F.col("processing_date").eqNullSafe(F.col("_date")) & F.col("run_id").eqNullSafe(F.col("_newest.run_id"))
+    return responses.join(newest, own, "left_semi")
+
+
 def resolve_pages(responses: DataFrame) -> DataFrame:
     """One row per (processing_date, page) that has any attempt.
 
@@ -182,20 +197,20 @@ def _fetch(url: str, timeout: float) -> tuple[int | None, str | None, str | None
         return None, f"{type(exc).__name__}: {exc}", None
 
 
-def _is_empty_page(body: str | None) -> bool:
-    """True when the body is an empty JSON array, which ends the extract."""
-    if body is None:
-        return False
+def _records(body: str | None) -> list | None:
+    """The records of a page, or None if its body is no JSON array."""
     try:
-        return json.loads(body) == []
+        found = json.loads(body or "")
     except ValueError:
-        return False
+        return None
+    return found if isinstance(found, list) else None
 
 
 class _PagedApiReader(DataSourceReader):
     def __init__(self, options: dict):
         self.url = options["url"]
         self.date = options.get("processing_date")
+        self.run = options.get("run_id")
         self.per_page = int(options.get("per_page", 50))
         self.first = int(options.get("first_page", 1))
         self.pages = int(options.get("pages", 64))
@@ -213,34 +228,26 @@ class _PagedApiReader(DataSourceReader):
 
     def read(self, partition):
         for page in range(partition.first, partition.last + 1):
-            ended = False
             for attempt in range(1, self.max_attempts + 1):
                 at = dt.datetime.now(dt.timezone.utc)
                 status, error, body = _fetch(page_url(self.url, page, self.per_page), self.timeout)
-                yield (
-                    page * 100 + attempt,
-                    self.date,
-                    page,
-                    self.per_page,
-                    attempt,
-                    at,
-                    status,
-                    error,
-                    body,
-                )
+                records = _records(body)
+                if status == 200 and records is None:
+                    status, error, body = None, "the body is no JSON array", None
+                number = page * 100 + attempt
+                yield number, self.date, page, self.per_page, attempt, at, status, error, body, self.run
                 if status == 200:
-                    ended = _is_empty_page(body)
                     time.sleep(self.delay)
                     break
                 time.sleep(2 * self.delay)
-            if ended:
+            if records == []:
                 return
 
 
 class PagedApiDataSource(DataSource):
     """``spark.read.format("paged_api")``: one row per request attempt.
 
-    Options: ``url`` (template or base URL), ``processing_date``, ``per_page``
+    Options: ``url`` (template or base URL), ``processing_date``, ``run_id``, ``per_page``
     (50), ``first_page`` (1), ``pages`` (pages in this read), ``pages_per_partition``,
     ``delay`` seconds after a page (doubled before a retry), ``timeout`` seconds
     and ``max_attempts`` (3).  Each partition stops at an empty page.
@@ -251,7 +258,7 @@ class PagedApiDataSource(DataSource):
         return "paged_api"
 
     def schema(self) -> str:
-        return RESPONSE_LOG_SCHEMA
+        return LIVE_LOG_SCHEMA
 
     def reader(self, schema):
         return _PagedApiReader(self.options)
@@ -268,54 +275,42 @@ def fetch_response_log(
     wave_pages: int = 64,
     pages_per_partition: int = 8,
     output: str | None = None,
+    keep_going: bool = False,
 ) -> DataFrame:
-    """Fetch a full extract into a response-log table and return it.
+    """Fetch a full extract into a response-log table and return its own rows.
 
     Pages are fetched in waves of ``wave_pages``; each wave is written to the
     log table once (so a lost executor never repeats its requests) and the
-    next wave starts only when this one found no empty page.  Earlier runs and
-    other dates in the same log don't count.  A wave in which
-    no page could be fetched ends the extract (the log shows the failures).
-    The partition count bounds the request rate.
+    next wave starts only when this one found no empty page.  A page that
+    failed ``max_attempts`` times ends the extract after its wave, since the
+    date is incomplete then; with ``keep_going`` only a wave without any page
+    does.  The log at ``output`` may hold other runs, of this date too: they
+    don't count and aren't returned.  The partition count bounds the request rate.
     """
     spark.dataSource.register(PagedApiDataSource)
     output = output or fresh_path(spark, "response-log")
-    own = F.col("processing_date") == processing_date
-    before = spark.read.schema(RESPONSE_LOG_SCHEMA)
-    try:
-        earlier = before.parquet(output).where(own).agg(F.max("requested_at")).first()[0]
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        earlier = None
-    if earlier is not None:
-        own = own & (F.col("requested_at") > F.lit(earlier))
+    run = uuid.uuid4().hex
+    own = F.col("run_id") == run
+    options = {
+        "url": url, "processing_date": processing_date, "run_id": run, "per_page": per_page, "pages": wave_pages,
+        "pages_per_partition": pages_per_partition, "delay": delay, "timeout": timeout, "max_attempts": max_attempts,
+    }
     first = 1
     while True:
-        wave = (
-            spark.read.format("paged_api")
-            .option("url", url)
-            .option("processing_date", processing_date)
-            .option("per_page", per_page)
-            .option("first_page", first)
-            .option("pages", wave_pages)
-            .option("pages_per_partition", pages_per_partition)
-            .option("delay", delay)
-            .option("timeout", timeout)
-            .option("max_attempts", max_attempts)
-            .load()
-        )
+        wave = spark.read.format("paged_api").options(**options, first_page=first).load()
         wave.write.mode("append").parquet(output)
-        logged = spark.read.parquet(output).where(own & (F.col("page") >= first))
+        logged = spark.read.schema(LIVE_LOG_SCHEMA).parquet(output).where(own)
         ok = F.col("status_code") == 200
-        outcome = logged.agg(
-            F.count_if(ok & (F.json_array_length("body") == 0)).alias("ended"),
-            F.count_if(ok).alias("succeeded"),
+        pages = logged.where(F.col("page") >= first).groupBy("page").agg(
+            F.coalesce(F.max(ok), F.lit(False)).alias("ok"), F.max(ok & (F.json_array_length("body") == 0)).alias("empty")
+        )
+        outcome = pages.agg(
+            F.count_if("ok").alias("succeeded"), F.count_if("empty").alias("ended"), F.min(F.when(~F.col("ok"), F.col("page"))).alias("failed")
         ).first()
-        if outcome["ended"]:
+        if outcome.ended:
             break
-        if not outcome["succeeded"]:
-            log.error("no page of pages %d-%d could be fetched; the extract stops", first, first + wave_pages - 1)
+        if not outcome.succeeded or (outcome.failed and not keep_going):
+            log.error("page %d of %s could not be fetched; the extract stops", outcome.failed, processing_date)
             break
         first += wave_pages
-    return spark.read.schema(RESPONSE_LOG_SCHEMA).parquet(output)
+    return logged

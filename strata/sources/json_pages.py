@@ -87,8 +87,20 @@ def _accept_repeated_names(pages: DataFrame) -> None:
     pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+def _elements(value: Column, body: Column) -> Column:
+    """The elements of a page's array, from its parsed ``value`` or, where that
+    is null, from ``body``; null when the body is no JSON array.
+
+    A VARIANT has a greatest size.  The elements of a page beyond it are parsed
+    one by one, inside an array that ends with a mark as in :func:`_whole`.
+    """
+    alone = F.from_json(F.concat(F.lit("["), body, F.lit(',["end"]]')), "array<array<variant>>")
+    large = F.when(F.size(alone) == 2, F.element_at(alone, 1))
+    return F.coalesce(F.try_variant_get(value, "$", "array<variant>"), large)
+
+
 def _items(body: Column) -> Column:
-    return F.try_variant_get(_value(_whole(body)), "$", "array<variant>")
+    return _elements(_value(_whole(body)), body)
 
 
 _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE", "DECIMAL")
@@ -102,13 +114,14 @@ def clean_file(schema: Column, items: Column) -> Column:
     Decided from ``schema``, the ``schema_of_variant`` of the whole array,
     which merges the elements' field types (a field of mixed kinds shows as
     VARIANT): it must be flat, and every declared field's merged type allowed.
+    A page too large for one VARIANT has no such schema and isn't called clean.
     """
     ok = schema.rlike(r"^ARRAY<(VOID|OBJECT<[^<>`]*>)>$")
     for f in RECORD_FIELDS:
         kind = F.regexp_extract(schema, r"(?:<|, )" + f + r": ([A-Z]+)", 1)
         allowed = ("", "VOID") + (_NUMBER_TYPES if f in NUMERIC_FIELDS else ("STRING",))
         ok = ok & kind.isin(*allowed)
-    return items.isNotNull() & ok & ~F.exists(items, lambda el: F.is_variant_null(el))
+    return F.coalesce(items.isNotNull() & ok & ~F.exists(items, lambda el: F.is_variant_null(el)), F.lit(False))
 
 
 def _parsed(pages: DataFrame, keep_cols: list[Column]) -> DataFrame:
@@ -120,7 +133,7 @@ def _parsed(pages: DataFrame, keep_cols: list[Column]) -> DataFrame:
     parsed = whole.select(*[c for c in whole.columns if c != "_w"], _value(F.col("_w")).alias("_v"))
     return parsed.select(
         *[c for c in parsed.columns if c != "_v"],
-        F.try_variant_get("_v", "$", "array<variant>").alias("_items"),
+        _elements(F.col("_v"), F.col("body")).alias("_items"),
         F.schema_of_variant("_v").alias("_schema"),
     )
 
