@@ -70,6 +70,22 @@ def test_a_repeated_field_name_keeps_the_page_and_the_last_value(spark):
     assert json_pages.page_elements(pages).where("bad").count() == 1
 
 
+def test_pages_too_large_for_one_variant_give_the_same_records(spark, monkeypatch):
+    # Such a page takes over 128 MB; here every page is treated as one.
+    bodies = [json.dumps([record(1), record(2)]), json.dumps([record(3), 5, None, "[1]", record(4, name=7)]), "[]",
+              "[{", '{"id": "a"}', "[1] 2", "[1], [2]", '[{"id": "a", "id": "b"}]', ""]
+    pages = pages_df(spark, [("d", n, body) for n, body in enumerate(bodies)])
+
+    def read():
+        rows = [json_pages.read_records(pages, keep=["path"]), json_pages.quarantined(pages),
+                json_pages.page_elements(pages, outer=True).select("path", "readable", "element_index", "bad")]
+        return [sorted((tuple(r) for r in df.collect()), key=str) for df in rows]
+
+    usual = read()
+    monkeypatch.setattr(json_pages, "_value", lambda whole: F.try_parse_json(F.lit("{")))
+    assert read() == usual and len(usual[0]) == 4
+
+
 def test_latest_label_ignores_impossible_and_other_names(spark):
     pages = pages_df(spark, [("2024-01-02", 1, "[]"), ("2025-13-45", 1, "[]"), ("tmp", 1, "[]")])
     assert page_files.latest_label(pages) == "2024-01-02"
