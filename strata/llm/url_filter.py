@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.samples import low_hash
+
 SAMPLE_ADDRESSES = 5000
 SMOOTHING = 10.0
 FEATURES = ["length", "depth", "digit_share", "hyphens", "dots", "entropy", "parameters", "suffix_odds"]
@@ -109,7 +111,8 @@ def learn(judged: DataFrame, trees: int = 15, depth: int = 4) -> AddressModel:
     """
     spark = judged.sparkSession
     rows = judged.where("rule_verdict is not null").select("url", "host", "path", "rule_verdict")
-    chosen = rows.orderBy(F.xxhash64("url"), "url").limit(SAMPLE_ADDRESSES).collect()
+    few = rows.where(low_hash("url", SAMPLE_ADDRESSES, F.lit(max(rows.count(), 1))))
+    chosen = few.orderBy(F.xxhash64("url"), "url").limit(SAMPLE_ADDRESSES).collect()
     label = F.when(F.col("rule_verdict") == "block", 1.0).otherwise(0.0)
     sample = lexical(spark.createDataFrame(chosen, rows.schema)).withColumn("label", label).coalesce(1)
     blocked = sum(r.rule_verdict == "block" for r in chosen)
