@@ -157,7 +157,7 @@ def identify_languages(
     names = pa.array([*network.languages, UNKNOWN])
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, limit=4 << 20):
+        for part in text_slices(batches, limit=1 << 20):
             texts = filled(part.column("text"))
             windows, counts = windows_of(texts)
             parts = [shared.value.probabilities(windows[i : i + 4096]) for i in range(0, len(windows), 4096)]

@@ -92,7 +92,7 @@ def sketch(documents: DataFrame, words: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, a digest of the shingle set and its buckets."""
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, limit=6 << 20):
+        for part in text_slices(batches, limit=2 << 20):
             hashes, offsets = shingle_sets(part.column("text"), words)
             sizes = np.diff(offsets)
             keys = band_keys(signatures(hashes, offsets, BANDS * BAND_ROWS), BANDS)
@@ -115,7 +115,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     """The pairs ``(a, b)`` whose shingle sets overlap by ``percent`` or more."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text_a", "text_b", limit=8 << 20):
+        for batch in text_slices(batches, "text_a", "text_b", limit=4 << 20):
             ids = [batch.column(n).to_numpy(zero_copy_only=False) for n in "ab"]
             held, place = np.unique(np.concatenate(ids), return_index=True)
             both = pa.concat_arrays([filled(batch.column("text_a")), filled(batch.column("text_b"))])

@@ -23,7 +23,7 @@ from strata.llm.chunks import runs, sums_by_run, text_slices
 WINDOW = 2048
 TIERS = (256, 512, 1024, 2048)
 STEP_TOKENS = 8 * WINDOW
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 END_OF_DOCUMENT = 1
 PIECE_COLUMNS = (
     "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "

@@ -272,7 +272,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel | None, column: st
     kept = documents.drop(column)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, limit=4 << 20):
+        for part in text_slices(batches, limit=2 << 20):
             found = pa.array(shared.value.scores(part.column("text")))
             yield pa.RecordBatch.from_arrays([*part.columns, found], [*part.schema.names, column])
 
