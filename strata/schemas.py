@@ -69,6 +69,16 @@ PAGE_FILE_SCHEMA = T.StructType(
     ]
 )
 
+#: Unreadable files (without an element) and mistyped records, with their text.
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("element_index", T.IntegerType()),
+        T.StructField("raw", T.StringType()),
+        T.StructField("processing_date", T.StringType()),
+    ]
+)
+
 SILVER_COMMENTS = {
     "id": "Identifier of the brewery in the directory",
     "name": "Name of the brewery",

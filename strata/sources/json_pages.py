@@ -18,6 +18,7 @@ Everything else is a good record.  Extra fields are allowed.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -26,6 +27,8 @@ from pyspark.sql import types as T
 
 from strata.schemas import NUMERIC_FIELDS, RECORD_FIELDS, RECORD_SCHEMA
 
+log = logging.getLogger(__name__)
+
 _NUMBER_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 _EL = "_element"
 _KEYS = "_keys"
@@ -167,6 +170,16 @@ def read_records(pages: DataFrame, keep: list = (), observation: Observation | N
     )
 
 
+def all_pages_clean(checked: Observation) -> bool:
+    """Whether the observed pass of :func:`read_records` saw only clean pages.  A missing
+    metric counts as not clean, so the quarantine pass then runs in full."""
+    try:
+        return checked.get.get("flagged") == 0
+    except Exception:
+        log.info("page check metric unavailable; reading the quarantine in full")
+        return False
+
+
 def _record_fields(el: Column) -> list[Column]:
     return [
         F.try_variant_get(el, _path(f), "double" if f in NUMERIC_FIELDS else "string").alias(f)

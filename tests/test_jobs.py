@@ -14,6 +14,8 @@ from strata.plans.silver import load_silver
 from strata.schemas import PAGE_FILE_SCHEMA, RECORD_FIELDS, SILVER_SCHEMA
 from strata.sinks.pages import land_pages
 from strata.sources.api import RESPONSE_LOG_SCHEMA
+from strata.sources.json_pages import quarantined
+from strata.streaming import incremental
 from strata.streaming.incremental import StreamPaths, read_incremental_silver, run_incremental_silver
 
 LOAD_TS = "2024-03-01 00:00:00"
@@ -119,6 +121,19 @@ def test_stream_loads_each_file_once_across_restarts(spark, scratch):
     assert len(bad) == 1 and bad[0]["element_index"] is None
 
 
+def test_a_repeated_batch_adds_nothing_and_clean_files_are_parsed_once(spark, scratch, monkeypatch):
+    paths = StreamPaths(f"{scratch}/bronze", f"{scratch}/silver", f"{scratch}/q", f"{scratch}/ck")
+    again = []
+    monkeypatch.setattr(incremental, "quarantined", lambda *a, **k: again.append(1) or quarantined(*a, **k))
+    clean = pages(spark, [("2024-01-01", 1, body(["a", "b"])), ("2024-01-02", 1, body(["c"]))])
+    mixed = pages(spark, [("2024-01-03", 1, body(["d"])), ("2024-01-03", 2, "[{")])
+    for batch, files in ((0, clean), (0, clean), (1, mixed), (1, mixed)):
+        incremental.load_batch(files, batch, paths)
+    assert len(again) == 2
+    assert sorted(r["id"] for r in read_incremental_silver(spark, paths.silver).collect()) == ["a", "b", "c", "d"]
+    assert spark.read.parquet(paths.quarantine).count() == 1
+
+
 def test_clean_reload_empties_the_quarantine_of_its_date(spark, scratch):
     bad = pages(spark, [("2024-01-01", 1, body(["a"])), ("2024-01-01", 2, "[{\"id\": ")])
     first = load_silver(bad, f"{scratch}/s", f"{scratch}/q", "date", as_of="2024-01-01", load_ts=LOAD_TS)
