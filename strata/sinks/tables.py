@@ -8,13 +8,13 @@ on one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from strata.session import fresh_path
-
 
 class SchemaConflictError(ValueError):
     """An incoming DataFrame does not fit the schema of the target table."""
@@ -134,6 +134,25 @@ def overwrite_table(
     append_partitioned(df, path, partition_cols, mode="overwrite")
 
 
+def _date_files(spark: SparkSession, path: str, date_col: str, dates: list[str]) -> set[str]:
+    """The data files of the given dates, listed without reading them."""
+    folders = f"{path}/{date_col}={{{','.join(dates)}}}"
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    try:
+        return {unquote(file) for file in listed.load(folders).inputFiles()}
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return set()
+
+
+def _empty_folder(spark: SparkSession, folder: str) -> None:
+    """Overwrite a partition's folder with no rows, which leaves no file in it."""
+    nothing = spark.createDataFrame([], "part int, value int").write.mode("overwrite").partitionBy("part")
+    nothing = nothing.option("partitionOverwriteMode", "static")
+    nothing.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+
+
 def replace_dates(
     df: DataFrame,
     path: str,
@@ -149,38 +168,24 @@ def replace_dates(
     running it again changes nothing.  Never point ``df`` at the same table it
     replaces.
 
-    A table partitioned by the date alone is written in one job with dynamic
-    partition overwrite; the dates the batch held are observed during that
-    write, and only requested dates without rows are emptied afterwards.  A
-    table with inner partitions has each date folder overwritten as a whole,
-    partitioned by the remaining columns, so no stale inner partition stays.
+    All dates are written by one job, which overwrites the partitions that the
+    batch has.  Files that were there before and still are belong to partitions
+    it lacks, and only those are emptied afterwards.
     """
-    wanted = sorted(set(dates))
-    inner = [c for c in partition_cols if c != date_col]
-    if inner:
-        if len(wanted) > 1:
-            # Computed once for all dates; each date then reads its own folder.
-            staged = fresh_path(df.sparkSession, "dates")
-            df.where(F.col(date_col).isin(wanted)).write.partitionBy(date_col).parquet(staged)
-            df = df.sparkSession.read.schema(df.schema).parquet(staged).select(df.columns)
-        for d in wanted:
-            part = df.where(F.col(date_col) == F.lit(d)).drop(date_col)
-            append_partitioned(part, f"{path}/{date_col}={d}", inner, mode="overwrite")
+    spark, wanted = df.sparkSession, sorted(set(dates))
+    if not wanted:
         return
-    seen = Observation(f"dates written to {path}")
-    # Observed above the rebalance: adaptive execution may replace an empty
-    # shuffle by an empty relation, which would drop metrics observed below it.
-    batch = _rebalanced(df.where(F.col(date_col).isin(wanted)), [date_col]).observe(
-        seen, F.collect_set(date_col).alias("dates")
-    )
-    (
-        batch.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(date_col)
-        .parquet(path)
-    )
-    written = set(seen.get.get("dates") or [])
-    for d in wanted:
-        if d not in written:
-            empty = df.where(F.lit(False)).drop(date_col)
-            empty.write.mode("overwrite").parquet(f"{path}/{date_col}={d}")
+    cols = [date_col, *(c for c in partition_cols if c != date_col)]
+    before = _date_files(spark, path, date_col, wanted)
+    batch = _rebalanced(df.where(F.col(date_col).isin(wanted)), cols)
+    batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
+    after = _date_files(spark, path, date_col, wanted) if before else set()
+    renewed = {date for date in wanted if any(f"/{date_col}={date}/" in file for file in after - before)}
+    stale = set()
+    for file in before & after:
+        folder = file.rpartition("/")[0]
+        top, _, rest = folder.partition(f"/{date_col}=")
+        date = rest.partition("/")[0]
+        stale.add(folder if date in renewed else f"{top}/{date_col}={date}")
+    for folder in sorted(stale):
+        _empty_folder(spark, folder)

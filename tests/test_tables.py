@@ -36,6 +36,17 @@ def test_replace_dates_drops_absent_states_and_empties_dates(spark, scratch):
     assert back == [("4", "d3"), ("5", "d1")]
 
 
+def test_dates_are_replaced_in_one_write_with_odd_partition_values(spark, scratch):
+    states = ["CA", "São Paulo", "a/b: c=d%20", None, "x,{y}"]
+    old = silver(spark, [(str(i), "a", s, "micro", d) for d in ("d1", "d2", "d3") for i, s in enumerate(states)])
+    sinks.append_partitioned(old, scratch, SILVER_PARTITIONS)
+    batch = silver(spark, [("n", "e", "São Paulo", "nano", "d1"), ("m", "e", None, "nano", "d2"), ("o", "e", "CA", "nano", "d9")])
+    for _ in range(2):
+        sinks.replace_dates(batch, scratch, ["d1", "d2", "d4"], partition_cols=SILVER_PARTITIONS)
+    back = sorted((r["processing_date"], r["id"], r["state"]) for r in read_table(spark, scratch, SILVER_SCHEMA).collect())
+    assert back == [("d1", "n", "São Paulo"), ("d2", "m", None), *(("d3", str(i), s) for i, s in enumerate(states))]
+
+
 def test_merge_schema_adds_columns_and_refuses_type_conflicts(spark, scratch):
     first = spark.createDataFrame([("1", "CA", "d1")], "id string, state string, processing_date string")
     more = spark.createDataFrame([("2", "TX", "x", "d1")], "id string, state string, city string, processing_date string")
