@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components, stored
-from strata.llm.vectors import matrix, normalised, sampled, usable
+from strata.llm.vectors import by_length, matrix, normalised, sampled, usable
 
 BLOCK_ROWS, MOST_NODES, SAMPLE_ROWS = 2048, 256, 4096
 LEAF_ROWS, MOST_CHILDREN = 128, 24
@@ -123,7 +123,7 @@ def upper_centres(sample: np.ndarray, count: int) -> np.ndarray:
 
 
 def near_duplicate_vectors(table: DataFrame, least: float = 0.9) -> DataFrame:
-    """Link all vectors whose cosine is ``least`` or more.
+    """Link all vectors of equal length whose cosine is ``least`` or more.
 
     Returns one row per input row: ``vec_id``, ``n_links`` (other vectors linked
     directly), ``component_id`` (the smallest ``vec_id`` reachable) and ``kept``
@@ -131,16 +131,16 @@ def near_duplicate_vectors(table: DataFrame, least: float = 0.9) -> DataFrame:
     Rows with equal ids count as separate vectors, and each shows the id's
     total; rows with a null id link with nothing.
     """
-    rows = usable(table)
-    total, spark = rows.count(), table.sparkSession
-    if total:
+    spark = table.sparkSession
+    counts = spark.createDataFrame([], "vec_id bigint, n_links bigint")
+    edges = spark.createDataFrame([], "a bigint, b bigint")
+    for rows, total in by_length(usable(table)):
         sample = normalised(sampled(rows, SAMPLE_ROWS))
         centres = upper_centres(sample, int(np.clip(total // BLOCK_ROWS, 1, MOST_NODES)))
-        counts, edges = _compared(rows, centres, least)
-        groups = connected_components(edges)
-    else:
-        counts = spark.createDataFrame([], "vec_id bigint, n_links bigint")
-        groups = spark.createDataFrame([], "node bigint, component bigint")
+        linked, found = _compared(rows, centres, least)
+        counts, edges = counts.union(linked), edges.union(found)
+    counts = counts.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
+    groups = connected_components(edges)
     out = table.select(F.col("vec_id").cast("bigint")).join(counts, "vec_id", "left")
     out = out.join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left")
     component = F.coalesce("component", "vec_id")
@@ -202,5 +202,4 @@ def _compared(rows: DataFrame, centres: np.ndarray, least: float) -> tuple[DataF
         return pa.table({"vec_id": ids[linked], "n_links": degree[linked], "low": low[linked]})
 
     found = stored(dealt.groupBy("one", "two").applyInArrow(compare, "vec_id bigint, n_links bigint, low bigint"), "vector-links")
-    counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
-    return counts, found.select(F.col("vec_id").alias("a"), F.col("low").alias("b"))
+    return found.select("vec_id", "n_links"), found.select(F.col("vec_id").alias("a"), F.col("low").alias("b"))

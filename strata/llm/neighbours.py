@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.chunks import mixed
 from strata.llm.components import stored
-from strata.llm.vectors import matrix, sampled, usable
+from strata.llm.vectors import by_length, matrix, sampled, usable
 
 BRANCHES, MOST_LEAVES = 8, 512
 # Leaves grow with the root of the rows, so that neither the leaves a query visits
@@ -163,11 +163,10 @@ def nearest_neighbours(
     vector is indexed.  The number of leaves visited is the smallest that finds
     the share ``target`` of the exact neighbours of up to CALIBRATION_QUERIES
     queries; ``leaves`` sets the tree's size, which else grows with the root of
-    the rows.  Unusable vectors take no part; repeated ids are separate rows,
+    the rows.  Unusable vectors and those of a rarer length take no part; repeated ids are separate rows,
     except that a row never finds its own id.
     """
-    rows = usable(table)
-    total = rows.count()
+    rows, total = next(iter(by_length(usable(table))), (usable(table), 0))
     leaves = leaves or int(np.clip(np.sqrt(total) * LEAVES_PER_ROOT, 1, MOST_LEAVES))
     spark = table.sparkSession
     if not total:

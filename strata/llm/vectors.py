@@ -10,16 +10,19 @@ from pyspark.sql import functions as F
 
 def usable(table: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding`` of the rows whose vector is neither null nor
-    zero and holds no null or non-finite component.
-
-    If lengths differ, the most common one counts, the longer one in a tie.
-    """
+    zero and holds no null or non-finite component."""
     vector = F.col("embedding")
     bad = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     rows = table.where(F.col("vec_id").isNotNull() & vector.isNotNull() & ~F.coalesce(bad, F.lit(True)))
-    rows = rows.where(F.exists(vector, lambda x: x != 0)).select(F.col("vec_id").cast("bigint"), "embedding")
-    sizes = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
-    return rows.where(F.size("embedding") == (sizes.n if sizes else 0))
+    return rows.where(F.exists(vector, lambda x: x != 0)).select(F.col("vec_id").cast("bigint"), "embedding")
+
+
+def by_length(rows: DataFrame) -> list[tuple[DataFrame, int]]:
+    """The rows of each length of vector and their number, the most common
+    length first and the longer one in a tie.  A table seldom has more than one."""
+    size = F.size("embedding")
+    found = rows.groupBy(size.alias("length")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), F.desc("length")).collect()
+    return [(rows.where(size == r.length), r.n) for r in found]
 
 
 def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -66,6 +66,14 @@ def test_near_duplicate_vectors_match_brute_force(spark):
     assert cover_tree.near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(1, [1.0, 0.0], 0), (2, [2.0, 0.0], 0), (3, [0.0, 1.0], 0), (4, [1.0, 0.0, 0.0], 0), (5, [1.0, 0.1, 0.0], 0), (6, [1.0], 0)]
+    found = cover_tree.near_duplicate_vectors(spark.createDataFrame(rows, VECTORS)).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [
+        (1, 1, 1), (2, 1, 1), (3, 0, 3), (4, 1, 4), (5, 1, 4), (6, 0, 6),
+    ]
+
+
 @pytest.mark.parametrize("leaves", [None, 20])
 def test_neighbours_reach_the_wanted_recall(spark, monkeypatch, leaves):
     points, table = vectors(spark)
