@@ -220,6 +220,72 @@ def count_trend(
     )
 
 
+def explain_count_changes(
+    df: DataFrame,
+    groups: list[str] = ("state", "brewery_type"),
+    key: str = "id",
+    date_col: str = "processing_date",
+    order_first: list[str] = ("ingestion_date", "page"),
+) -> DataFrame:
+    """Why each group's record count changed between successive snapshots.
+
+    An id belongs to the group of its last landed row of a date.  Per date (but
+    the first) and group with records on it or on the date before:
+    ``count_before`` and ``count_after``, the ids that ``appeared``,
+    ``disappeared``, ``moved_in`` or ``moved_out``, and ``repeats_change``, the
+    change in records beyond one for each id.  The parts add up to the change.
+    Null equals null in every group column.
+    """
+    links = _previous_dates(df, date_col).where(F.col("previous_date").isNotNull())
+    onward = links.select(F.col("previous_date").alias(date_col), F.col(date_col).alias("_next"))
+
+    def both_dates(rows: DataFrame, value: str) -> DataFrame:
+        """Each row's value as ``_now`` on its own date and as ``_before`` on the next."""
+        others = [c for c in rows.columns if c not in (date_col, value)]
+        none = F.lit(None).cast(rows.schema[value].dataType)
+        now = rows.join(links.select(date_col), date_col).select(
+            date_col, *others, F.col(value).alias("_now"), none.alias("_before")
+        )
+        return now.union(rows.join(onward, date_col).select("_next", *others, none, value))
+
+    counts = both_dates(df.groupBy(date_col, *groups).agg(F.count(F.lit(1)).alias("_n")), "_n")
+    order = F.struct(*record_order(df, list(order_first)))
+    places = df.groupBy(date_col, key).agg(F.max_by(F.struct(*groups), order).alias("_group"))
+    # An id has at most one group on each of the two dates.
+    moves = both_dates(places, "_group").groupBy(date_col, key).agg(
+        F.first("_now", ignorenulls=True).alias("_now"), F.first("_before", ignorenulls=True).alias("_before")
+    )
+    now, before = F.col("_now"), F.col("_before")
+    kinds = ["appeared", "disappeared", "moved_in", "moved_out"]
+    entered = F.struct(now.alias("group"), F.when(before.isNull(), "appeared").otherwise("moved_in").alias("kind"))
+    left = F.struct(before.alias("group"), F.when(now.isNull(), "disappeared").otherwise("moved_out").alias("kind"))
+    events = moves.where(~now.eqNullSafe(before)).select(date_col, F.explode(F.array(entered, left)).alias("_e"))
+    events = events.where(F.col("_e.group").isNotNull()).select(
+        date_col,
+        *[F.col(f"_e.group.{g}").alias(g) for g in groups],
+        F.lit(0).alias("_before"),
+        F.lit(0).alias("_now"),
+        *[(F.col("_e.kind") == kind).cast("long").alias(kind) for kind in kinds],
+    )
+    rows = counts.select(date_col, *groups, "_before", "_now", *[F.lit(0).cast("long").alias(kind) for kind in kinds])
+    sums = rows.union(events).groupBy(date_col, *groups).agg(
+        *[
+            F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(name)
+            for c, name in [("_before", "count_before"), ("_now", "count_after"), *zip(kinds, kinds)]
+        ]
+    )
+    by_ids = F.expr("appeared - disappeared + moved_in - moved_out")
+    return sums.join(links, date_col).select(
+        date_col,
+        "previous_date",
+        *groups,
+        "count_before",
+        "count_after",
+        *kinds,
+        (F.col("count_after") - F.col("count_before") - by_ids).alias("repeats_change"),
+    )
+
+
 def coverage_gaps(
     counts: DataFrame,
     region: str = "state",

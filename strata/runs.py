@@ -1541,6 +1541,52 @@ def state_type_trend(spark: SparkSession, tables: str) -> DataFrame:
     return history.count_trend(_gold(spark, tables))
 
 
+COUNT_CHANGE_CAUSES_SQL = f"""
+WITH d AS (
+  SELECT processing_date, lag(processing_date) OVER (ORDER BY processing_date) AS previous_date
+  FROM (SELECT DISTINCT processing_date FROM brewery_records)
+), n AS (
+  SELECT processing_date, nullif(state, '') AS state, brewery_type, count(*) AS n FROM brewery_records GROUP BY ALL
+), i AS (
+  SELECT processing_date, id, nullif(state, '') AS state, brewery_type FROM ({LAST_LANDED_ROW_PER_DATE_AND_ID_SQL})
+), a AS (
+  SELECT d.processing_date, i.id, i.state, i.brewery_type FROM i JOIN d USING (processing_date)
+  WHERE d.previous_date IS NOT NULL
+), b AS (
+  SELECT d.processing_date, i.id, i.state, i.brewery_type FROM i JOIN d ON i.processing_date = d.previous_date
+), x AS (
+  SELECT d.processing_date, n.state, n.brewery_type, 0 AS before, n.n AS after,
+         0 AS appeared, 0 AS disappeared, 0 AS moved_in, 0 AS moved_out, n.n AS repeats
+  FROM n JOIN d USING (processing_date) WHERE d.previous_date IS NOT NULL
+  UNION ALL
+  SELECT d.processing_date, n.state, n.brewery_type, n.n, 0, 0, 0, 0, 0, -n.n
+  FROM n JOIN d ON n.processing_date = d.previous_date
+  UNION ALL
+  SELECT a.processing_date, a.state, a.brewery_type, 0, 0, (b.id IS NULL)::INT, 0,
+         (b.id IS NOT NULL AND (a.state, a.brewery_type) IS DISTINCT FROM (b.state, b.brewery_type))::INT, 0, -1
+  FROM a LEFT JOIN b ON a.processing_date = b.processing_date AND a.id = b.id
+  UNION ALL
+  SELECT b.processing_date, b.state, b.brewery_type, 0, 0, 0, (a.id IS NULL)::INT, 0,
+         (a.id IS NOT NULL AND (a.state, a.brewery_type) IS DISTINCT FROM (b.state, b.brewery_type))::INT, 1
+  FROM b LEFT JOIN a ON a.processing_date = b.processing_date AND a.id = b.id
+)
+SELECT x.processing_date, d.previous_date, x.state, x.brewery_type,
+       sum(before)::BIGINT AS count_before, sum(after)::BIGINT AS count_after,
+       sum(appeared)::BIGINT AS appeared, sum(disappeared)::BIGINT AS disappeared,
+       sum(moved_in)::BIGINT AS moved_in, sum(moved_out)::BIGINT AS moved_out, sum(repeats)::BIGINT AS repeats_change
+FROM x JOIN d USING (processing_date)
+GROUP BY ALL
+"""
+
+
+def explain_count_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Why the counts per state and type changed between bronze snapshots.
+
+    An empty state counts as missing, as it does in the gold table."""
+    records = _records(spark, tables).withColumn("state", F.nullif("state", F.lit("")))
+    return history.explain_count_changes(records)
+
+
 STALE_PAGE_FILES_SQL = """
 WITH n AS (
   SELECT folder, arg_max(run_id, {'t': started_at, 'r': run_id}) AS run_id, max(started_at) AS landing_started

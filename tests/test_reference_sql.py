@@ -41,6 +41,7 @@ CASES = [
     (runs.profile_silver, runs.SILVER_JAN_18_COLUMN_PROFILE_SQL),
     (runs.profile_gold, runs.GOLD_JAN_5_COLUMN_PROFILE_SQL),
     (runs.snapshot_changes, runs.CHANGES_BETWEEN_SNAPSHOTS_SQL),
+    (runs.explain_count_changes, runs.COUNT_CHANGE_CAUSES_SQL),
     (runs.late_arrival_report, runs.LATE_LANDINGS_PER_DATE_SQL),
     (runs.fetch_retry_report, runs.REQUEST_OUTCOMES_PER_DATE_SQL),
     (runs.null_profile_by_date, runs.MISSING_PER_SILVER_DATE_AND_COLUMN_SQL),
