@@ -1,14 +1,16 @@
 """Packing of tokenized documents into training sequences of several lengths.
 
 Each document is routed to the smallest context size that holds what full
-windows leave over of it.  Windows of the largest size are opened with the
-longest remainders and filled from the shorter tiers, cutting the last piece
-to fit, so that no window needs padding.  What a task has left at its end goes
-into shorter sequences whose lengths are powers of two.
+windows leave over of it, and every context size gets sequences of its own
+length.  They are packed from the longest size down: a document of that size
+opens a sequence, and documents of shorter sizes fill its gap, the last one cut
+to fit, so that no sequence needs padding.  What a task has left at its end
+goes into sequences whose lengths are powers of two.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import deque
 from collections.abc import Iterator
 
@@ -42,36 +44,53 @@ class TierPacker:
         if any(t & (t - 1) for t in tiers) or list(tiers) != sorted(set(tiers)):
             raise ValueError("tiers must be ascending powers of two")
         self.window, self.tiers = tiers[-1], tiers
-        self.open: list[deque] = [deque() for _ in tiers]
-        self.next_id = task << 40
-        self.step, self.in_step, self.step_tokens = task << 40, 0, step_tokens
+        self.next_id = self.next_step = task << 40
+        self.steps: dict[int, tuple[int, int]] = {}
+        self.step_tokens = step_tokens
         self.out: list[tuple] = []
+        self.take_open()
+
+    def take_open(self) -> list[tuple]:
+        """Hand over the pieces that wait for a sequence."""
+        waiting = [piece for tier in getattr(self, "open", ()) for piece in tier]
+        self.open: list[deque] = [deque() for _ in self.tiers]
+        self.tokens = [0] * len(self.tiers)
+        return waiting
 
     def route(self, piece: tuple) -> None:
         """Put a piece into the smallest tier that holds it."""
-        self.open[int(np.searchsorted(self.tiers, piece[3]))].append(piece)
+        tier = bisect_left(self.tiers, piece[3])
+        self.open[tier].append(piece)
+        self.tokens[tier] += piece[3]
 
     def close(self, pieces: list[tuple], size: int) -> None:
-        """Give a sequence its number and its place in a step of equal token counts."""
-        if self.in_step + size > self.step_tokens:
-            self.step, self.in_step = self.step + 1, 0
-        self.in_step += size
+        """Give a sequence its number and its place in a step.
+
+        A step holds sequences of one context size, and full steps of all
+        sizes hold equally many tokens."""
+        context = max(size, self.tiers[0])
+        step, held = self.steps.get(context, (0, self.step_tokens))
+        if held + size > self.step_tokens:
+            step, held, self.next_step = self.next_step, 0, self.next_step + 1
+        self.steps[context] = step, held + size
         offset = 0
         for row, start, at, length in pieces:
-            self.out.append((row, start, at, length, self.next_id, offset, size, self.step))
+            self.out.append((row, start, at, length, self.next_id, offset, size, step))
             offset += length
         self.next_id += 1
 
-    def fill(self, size: int) -> None:
-        """Make one sequence of ``size`` tokens: the longest piece first, then
-        pieces of the largest tier that surely fits, the last one cut."""
+    def fill(self, size: int, opening: int | None = None) -> None:
+        """Make one sequence of ``size`` tokens: a piece of the tier ``opening``
+        first, then pieces of the largest tier that surely fits, the last one cut."""
         pieces, gap = [], size
         while gap:
             fitting = [k for k, tier in enumerate(self.tiers) if tier <= gap and self.open[k]]
-            k = fitting[-1] if fitting else next(k for k, pieces_left in enumerate(self.open) if pieces_left)
-            if gap == size and size == self.window:
-                k = max(k for k, pieces_left in enumerate(self.open) if pieces_left)
+            if opening is not None and gap == size:
+                k = opening
+            else:
+                k = fitting[-1] if fitting else next(k for k, waiting in enumerate(self.open) if waiting)
             row, start, at, length = self.open[k].popleft()
+            self.tokens[k] -= length
             if length > gap:
                 self.route((row, start + gap, at + gap, length - gap))
                 length = gap
@@ -82,21 +101,20 @@ class TierPacker:
     def add(self, lengths: np.ndarray, at: np.ndarray, first_row: int) -> None:
         """Pack documents of these lengths whose ids start at ``at``."""
         for row, (length, begin) in enumerate(zip(lengths.tolist(), at.tolist()), first_row):
-            start = 0
             for start in range(0, length - self.window + 1, self.window):
                 self.close([(row, start, begin + start, self.window)], self.window)
             start = length - length % self.window
             if start < length:
                 self.route((row, start, begin + start, length - start))
-        for _ in range(self.left() // self.window):
-            self.fill(self.window)
-
-    def left(self) -> int:
-        return sum(piece[3] for tier in self.open for piece in tier)
+        for k in reversed(range(len(self.tiers))):
+            while self.open[k] and sum(self.tokens[: k + 1]) >= self.tiers[k]:
+                self.fill(self.tiers[k], k)
+            if self.open[k]:  # Shorter pieces are kept for the gap of this one.
+                break
 
     def finish(self) -> None:
         """Split what is left into sequences whose lengths are powers of two."""
-        left = self.left()
+        left = sum(self.tokens)
         for power in reversed(range(left.bit_length())):
             if left >> power & 1:
                 self.fill(1 << power)
@@ -113,8 +131,8 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, tiers: tuple[int,
     as empty and gives the end mark alone.  Returns one row per piece:
     ``doc_id``, ``start`` (the document's ids before the piece), ``length``,
     ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence,
-    ``sequence_tokens``, ``step_group`` (sequences that together fill one
-    training step) and ``ids`` as little-endian unsigned 32-bit numbers.
+    ``sequence_tokens``, ``step_group`` (sequences of one size that together
+    fill one training step) and ``ids`` as little-endian unsigned 32-bit numbers.
     Each task packs its own partition, so nothing is shuffled and a lost task
     is simply packed again.  Rows with equal or null ``doc_id`` are packed
     each for itself.
@@ -160,8 +178,7 @@ def document_ids(known, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def carried(packer: TierPacker, names: pa.Array, totals: np.ndarray, stream: np.ndarray):
     """Shrink the slice's arrays to the documents and ids of open pieces."""
-    kept = [piece for tier in packer.open for piece in tier]
-    packer.open = [deque() for _ in packer.tiers]
+    kept = packer.take_open()
     at = 0
     for row, (_, start, _, length) in enumerate(kept):
         packer.route((row, start, at, length))

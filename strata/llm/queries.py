@@ -27,7 +27,7 @@ from strata.llm import (
     toxicity,
     url_filter,
 )
-from strata.session import fresh_path
+from strata.session import shared_root
 
 CONTEXT_TOKENS = 1024
 TOXIC = 0.7
@@ -49,10 +49,11 @@ def _tokenizer(name: str) -> str:
 
 
 def token_count_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Bytes and tokens of each document, and whether it exceeds the context size."""
-    counts = token_counts.count_tokens(
-        _table(spark, tables, "documents"), _tokenizer("byte_bpe_50k.json"), fresh_path(spark, "token-counts")
-    )
+    """Bytes and tokens of each document, and whether it exceeds the context size.
+
+    Counts are stored below the shared folder, so a later run encodes only texts it hasn't seen."""
+    cache = f"{shared_root(spark)}/strata/token-counts"
+    counts = token_counts.count_tokens(_table(spark, tables, "documents"), _tokenizer("byte_bpe_50k.json"), cache)
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 
