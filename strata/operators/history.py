@@ -88,9 +88,10 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFram
     frequent key never gathers its rows in one task.
     """
     cols = df.columns
-    best = df.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*[F.col(c) for c in order])).alias("_row")
-    )
+    ranked = F.struct(*[F.col(c) for c in order])
+    # An ordering by every column is the row itself, so nothing else is carried.
+    row = F.max(ranked) if set(order) == set(cols) else F.max_by(F.struct(*[F.col(c) for c in cols]), ranked)
+    best = df.groupBy(*keys).agg(row.alias("_row"))
     return best.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
 
 

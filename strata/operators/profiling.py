@@ -168,12 +168,12 @@ def exact_quantiles(
     """Exact quantiles per group, by linear interpolation at rank ``p(n-1)``.
 
     Null and NaN values are ignored; null group keys form groups.  The values
-    of a large group never meet in one task: an approximate pass (rank error
-    at most ``n/accuracy``) brackets each quantile by ``3n/accuracy`` ranks on
-    each side, which covers both interpolation ranks, and only the distinct
-    values inside the brackets are ranked exactly, after the count of values
-    below each bracket.  A group of at most ``accuracy`` values is ranked
-    whole, which bounds the work of any one task by ``accuracy`` values.
+    of a group never meet in one task: an approximate pass (rank error at most
+    ``n/accuracy``) brackets each quantile by ``3n/accuracy`` ranks on each
+    side, and only the distinct values inside the brackets are ranked exactly.
+    The values below and above a bracket shrink to their number and the one
+    nearest to it.  In a small group, where the bracket is narrower than a rank,
+    a sought value can be that neighbour.
 
     Returns the ``by`` columns, ``n`` and one column ``q{i}`` per probability.
     """
@@ -195,28 +195,21 @@ def exact_quantiles(
     keyed = stats.select(*[F.col(b).alias(f"_k_{b}") for b in by], "n", "_b")
     # One row per group: Spark broadcasts it at run time when it is small.
     rows = _null_safe_join(clean, keyed, by)
-    large = F.col("n") > accuracy
     tags = []
     for i in range(len(probs)):
         lo, hi = F.col("_b")[2 * i], F.col("_b")[2 * i + 1]
-        tags.append(
-            F.struct(
-                F.lit(i).alias("i"),
-                (large & (F.col("_v") < lo)).alias("below"),
-                (~large | ((F.col("_v") >= lo) & (F.col("_v") <= hi))).alias("inside"),
-            )
-        )
-    tagged = rows.select(*by, "n", "_v", F.explode(F.array(*tags)).alias("_t"))
-    inside = F.col("_t.inside")
-    # Values outside the brackets collapse into one cell per group and
-    # quantile (map-side), which only carries the count below the bracket.
-    cells = tagged.groupBy(
-        *by, F.col("_t.i").alias("i"), "n", F.when(inside, F.col("_v")).alias("_bv")
-    ).agg(F.count_if(inside).alias("c"), F.count_if("_t.below").alias("b"))
-    part = Window.partitionBy(*by, "i")
-    run = part.orderBy(F.asc_nulls_first("_bv")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cells = cells.withColumn("_upto", F.sum("b").over(part) + F.sum("c").over(run))
-    cells = cells.where(F.col("_bv").isNotNull()).withColumn("_from", F.col("_upto") - F.col("c"))
+        side = F.when(F.col("_v") < lo, -1).when(F.col("_v") > hi, 1).otherwise(0)
+        tags.append(F.struct(F.lit(i).alias("i"), side.alias("side")))
+    tagged = rows.select(*by, "n", "_v", F.explode(F.array(*tags)).alias("_t")).select(*by, "n", "_v", "_t.*")
+    # One cell for each value inside the bracket and one for each side of it,
+    # formed before the shuffle.
+    inside = F.when(F.col("side") == 0, F.col("_v"))
+    cells = tagged.groupBy(*by, "i", "n", "side", inside.alias("_in")).agg(
+        F.count(F.lit(1)).alias("c"),
+        F.when(F.col("side") < 0, F.max("_v")).otherwise(F.min("_v")).alias("_bv"),
+    )
+    run = Window.partitionBy(*by, "i").orderBy("side", "_in").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cells = cells.withColumn("_upto", F.sum("c").over(run)).withColumn("_from", F.col("_upto") - F.col("c"))
     p_of_i = F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("i") + 1)
     pos = p_of_i * (F.col("n") - 1)
     r0, r1 = F.floor(pos), F.ceil(pos)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.dates import (
+    as_timestamp,
     date_window,
     local_date_string,
     stamp_load as stamp,
@@ -26,6 +27,7 @@ from strata.functions.dates import (
 from strata.operators import aggregates, history, profiling, quality, records, repeats, unions
 from strata.plans import catalog
 from strata.plans.bronze import IncompleteExtract, bronze_load as land_extracts
+from strata.plans.catch_up import catch_up
 from strata.plans.gold import load_gold
 from strata.plans.pipeline import (
     bronze_records_for_checks,
@@ -34,6 +36,7 @@ from strata.plans.pipeline import (
     verify_layers as all_layers,
 )
 from strata.plans.repair import repair_silver
+from strata.plans.restore import load_with_history, restore_silver as roll_back_silver
 from strata.plans.silver import load_silver
 from strata.schemas import (
     GOLD_SCHEMA,
@@ -47,6 +50,7 @@ from strata.sinks import tables as sinks
 from strata.sinks.pages import land_pages
 from strata.sources import api, json_pages, page_files, tables as sources
 from strata.streaming.incremental import StreamPaths, read_incremental_silver, run_incremental_silver
+from strata.streaming.live_counts import read_live_counts, run_live_counts
 
 log = logging.getLogger(__name__)
 
@@ -1731,3 +1735,71 @@ def verify_date(spark: SparkSession, tables: str, as_of: str = "2024-02-11") ->
     for row in quality.failed_errors(report).collect():
         log.error("failed: %s", row)
     return report
+
+
+GOLD_AFTER_CATCHING_UP_SQL = f"""
+WITH loads AS (
+  SELECT folder AS processing_date,
+         CASE WHEN max(modified_at) > TIMESTAMPTZ '2024-02-10 00:00:00+00' THEN TIMESTAMPTZ '2024-03-01 00:00:00+00'
+              ELSE TIMESTAMPTZ '2024-02-10 00:00:00+00' END AS gold_load_date
+  FROM page_files GROUP BY folder
+)
+SELECT nullif(state, '') AS state, brewery_type, count(*) AS brewery_count, processing_date, gold_load_date
+FROM ({STREAMED_SILVER_ROWS_SQL}) JOIN loads USING (processing_date)
+GROUP BY ALL
+"""
+
+
+def catch_up_loads(spark: SparkSession, tables: str) -> DataFrame:
+    """Gold after two runs that each load the dates with new page files: one on
+    2024-02-10, one after all files had landed."""
+    root = fresh_path(spark, "catch-up")
+    pages, first = _pages(spark, tables), "2024-02-10 00:00:00 UTC"
+    catch_up(pages.where(F.col("modified_at") <= F.lit(as_timestamp(first))), root, first)
+    return catch_up(pages, root, LOAD_TS).gold
+
+
+SILVER_AS_OF_JAN_19_SQL = """
+WITH latest AS (
+  SELECT processing_date, max(silver_load_date) AS silver_load_date
+  FROM silver_breweries WHERE silver_load_date <= TIMESTAMPTZ '2024-01-19 00:00:00+00'
+  GROUP BY processing_date
+)
+SELECT id, name, nullif(state, '') AS state, brewery_type, processing_date, silver_load_date
+FROM silver_breweries JOIN latest USING (processing_date, silver_load_date)
+"""
+
+
+def restore_silver(spark: SparkSession, tables: str) -> DataFrame:
+    """The silver table after all its loads, rolled back to the start of 2024-01-19."""
+    root = fresh_path(spark, "restore")
+    silver, history, gold = f"{root}/silver", f"{root}/history", f"{root}/gold"
+    load_with_history(_silver(spark, tables), silver, history)
+    load_gold(sources.read_table(spark, silver, SILVER_SCHEMA), gold, load_ts=LOAD_TS)
+    return roll_back_silver(spark, silver, history, gold, "2024-01-19 00:00:00 UTC", LOAD_TS).rows
+
+
+GOLD_OF_FETCHED_PAGES_SQL = f"""
+WITH latest AS (
+  SELECT processing_date, page, arg_max(body, {{'t': requested_at, 'r': request_id}}) AS body
+  FROM page_responses WHERE status_code = 200 GROUP BY processing_date, page
+), ends AS (
+  SELECT processing_date, min(page) FILTER (WHERE json_array_length(body) = 0) AS end_page
+  FROM latest GROUP BY processing_date
+), page_files AS (
+  SELECT '' AS path, processing_date AS folder, page, NULL AS modified_at, body
+  FROM latest JOIN ends USING (processing_date) WHERE end_page IS NULL OR page < end_page
+)
+SELECT nullif(state, '') AS state, brewery_type, count(*) AS brewery_count, processing_date
+FROM ({STREAMED_SILVER_ROWS_SQL})
+GROUP BY ALL
+"""
+
+
+def live_gold_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """The gold counts kept while the response log streams in, once all of it
+    has been read."""
+    root = fresh_path(spark, "live-counts")
+    # A pattern, since a stream does not take the path of a single file.
+    run_live_counts(spark, f"{tables}/page_responses*.parquet", root)
+    return read_live_counts(spark, root)

@@ -82,6 +82,8 @@ CASES = [
     (runs.duplicate_sources, runs.REPEATED_ID_CAUSES_SQL),
     (runs.repair_silver_loads, runs.ONE_SILVER_LOAD_PER_DATE_SQL),
     (runs.append_layer_loads, runs.GOLD_AFTER_TWO_APPENDED_LOADS_SQL),
+    (runs.catch_up_loads, runs.GOLD_AFTER_CATCHING_UP_SQL),
+    (runs.restore_silver, runs.SILVER_AS_OF_JAN_19_SQL),
 ]
 ORDERED = {runs.preview}
 
@@ -99,3 +101,11 @@ def test_stream_equals_reference_rows_apart_from_batch_stamp(spark, scale):
     rows = runs.incremental_silver_stream(spark, tables)
     assert rows.where("silver_load_date IS NULL").count() == 0
     assert_same(rows.drop("silver_load_date"), tables, runs.STREAMED_SILVER_ROWS_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_live_counts_equal_reference_rows_apart_from_their_stamp(spark, scale):
+    tables = data_dir(scale)
+    rows = runs.live_gold_counts(spark, tables)
+    assert rows.where("gold_load_date IS NULL").count() == 0
+    assert_same(rows.drop("gold_load_date"), tables, runs.GOLD_OF_FETCHED_PAGES_SQL)
