@@ -10,8 +10,9 @@ row per HTTP attempt,
 :func:`fetch_response_log` gets such a log from a live API with the Python
 Data Source ``paged_api``: executors fetch disjoint page ranges in parallel,
 pausing between requests and retrying a failed page up to ``max_attempts``
-times.  Waves of page ranges continue until a wave reaches an empty page.  Such
-a log names the run of each row, and only one run's pages make up an extract.
+times.  Waves of page ranges, each larger than the one before, continue until a
+wave reaches an empty page.  Such a log names the run of each row, and only one
+run's pages make up an extract.
 
 :func:`resolve_pages` turns any response log, live or recorded, into one row
 per page of each date's extract.
@@ -27,7 +28,7 @@ import urllib.error
 import urllib.request
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -41,6 +42,9 @@ RESPONSE_LOG_SCHEMA = (
 )
 #: A log of live fetches also names the run of each attempt.
 LIVE_LOG_SCHEMA = RESPONSE_LOG_SCHEMA + ", run_id string"
+#: How many times their first length page ranges grow to at most: a task holds
+#: the pages of its range, and a lost executor repeats the range's requests.
+LONGEST_RANGE = 64
 
 
 # --------------------------------------------------------------------------
@@ -218,6 +222,7 @@ class _PagedApiReader(DataSourceReader):
         self.delay = float(options.get("delay", 1.0))
         self.timeout = float(options.get("timeout", 10.0))
         self.max_attempts = int(options.get("max_attempts", 3))
+        self.max_failed = int(options.get("max_failed_pages", self.per_partition))
 
     def partitions(self):
         last = self.first + self.pages - 1
@@ -227,6 +232,7 @@ class _PagedApiReader(DataSourceReader):
         ]
 
     def read(self, partition):
+        failed = 0
         for page in range(partition.first, partition.last + 1):
             for attempt in range(1, self.max_attempts + 1):
                 at = dt.datetime.now(dt.timezone.utc)
@@ -240,7 +246,8 @@ class _PagedApiReader(DataSourceReader):
                     time.sleep(self.delay)
                     break
                 time.sleep(2 * self.delay)
-            if records == []:
+            failed += status != 200
+            if records == [] or failed == self.max_failed:
                 return
 
 
@@ -249,8 +256,9 @@ class PagedApiDataSource(DataSource):
 
     Options: ``url`` (template or base URL), ``processing_date``, ``run_id``, ``per_page``
     (50), ``first_page`` (1), ``pages`` (pages in this read), ``pages_per_partition``,
-    ``delay`` seconds after a page (doubled before a retry), ``timeout`` seconds
-    and ``max_attempts`` (3).  Each partition stops at an empty page.
+    ``delay`` seconds after a page (doubled before a retry), ``timeout`` seconds,
+    ``max_attempts`` (3) and ``max_failed_pages`` (``pages_per_partition``).  Each
+    partition stops at an empty page, or when so many of its pages have failed.
     """
 
     @classmethod
@@ -279,38 +287,46 @@ def fetch_response_log(
 ) -> DataFrame:
     """Fetch a full extract into a response-log table and return its own rows.
 
-    Pages are fetched in waves of ``wave_pages``; each wave is written to the
-    log table once (so a lost executor never repeats its requests) and the
-    next wave starts only when this one found no empty page.  A page that
-    failed ``max_attempts`` times ends the extract after its wave, since the
+    Pages are fetched in waves, the first of ``wave_pages``; each wave is written
+    to the log table once (so a lost executor never repeats the requests of
+    earlier waves) and the next one starts only when this one found no empty page.
+    Each wave has twice the pages of the one before, up to ``LONGEST_RANGE`` times
+    the first, in as many partitions: their count bounds the request rate.  A page
+    that failed ``max_attempts`` times ends the extract after its wave, since the
     date is incomplete then; with ``keep_going`` only a wave without any page
-    does.  The log at ``output`` may hold other runs, of this date too: they
-    don't count and aren't returned.  The partition count bounds the request rate.
+    does, and waves keep their size.  The log at ``output`` may hold other runs,
+    of this date too: they don't count and aren't returned.
     """
     spark.dataSource.register(PagedApiDataSource)
     output = output or fresh_path(spark, "response-log")
     run = uuid.uuid4().hex
-    own = F.col("run_id") == run
     options = {
-        "url": url, "processing_date": processing_date, "run_id": run, "per_page": per_page, "pages": wave_pages,
-        "pages_per_partition": pages_per_partition, "delay": delay, "timeout": timeout, "max_attempts": max_attempts,
-    }
-    first = 1
+        "url": url,
+        "processing_date": processing_date,
+        "run_id": run,
+        "per_page": per_page,
+        "delay": delay,
+        "timeout": timeout,
+        "max_attempts": max_attempts,
+        "max_failed_pages": pages_per_partition,
+    }
+    ok = F.coalesce(F.col("status_code") == 200, F.lit(False))
+    outcome = [
+        F.count_if(ok).alias("succeeded"),
+        F.count_if(ok & (F.json_array_length("body") == 0)).alias("ended"),
+        F.min(F.when(~ok & (F.col("attempt") == max_attempts), F.col("page"))).alias("failed"),
+    ]
+    first, longer = 1, 1
     while True:
-        wave = spark.read.format("paged_api").options(**options, first_page=first).load()
-        wave.write.mode("append").parquet(output)
-        logged = spark.read.schema(LIVE_LOG_SCHEMA).parquet(output).where(own)
-        ok = F.col("status_code") == 200
-        pages = logged.where(F.col("page") >= first).groupBy("page").agg(
-            F.coalesce(F.max(ok), F.lit(False)).alias("ok"), F.max(ok & (F.json_array_length("body") == 0)).alias("empty")
-        )
-        outcome = pages.agg(
-            F.count_if("ok").alias("succeeded"), F.count_if("empty").alias("ended"), F.min(F.when(~F.col("ok"), F.col("page"))).alias("failed")
-        ).first()
-        if outcome.ended:
+        ranges = {"first_page": first, "pages": longer * wave_pages, "pages_per_partition": longer * pages_per_partition}
+        wave, seen = spark.read.format("paged_api").options(**options, **ranges).load(), Observation()
+        wave.observe(seen, *outcome).write.mode("append").parquet(output)
+        found = seen.get
+        if found["ended"]:
             break
-        if not outcome.succeeded or (outcome.failed and not keep_going):
-            log.error("page %d of %s could not be fetched; the extract stops", outcome.failed, processing_date)
+        if not found["succeeded"] or (found["failed"] and not keep_going):
+            log.error("page %d of %s could not be fetched; the extract stops", found["failed"], processing_date)
             break
-        first += wave_pages
-    return logged
+        first += longer * wave_pages
+        longer = 1 if keep_going else min(2 * longer, LONGEST_RANGE)
+    return spark.read.schema(LIVE_LOG_SCHEMA).parquet(output).where(F.col("run_id") == run)

@@ -10,6 +10,7 @@ from strata.cli import main
 from strata.plans.bronze import IncompleteExtract, bronze_load, live_bronze_load
 from strata.plans.schedule import daily_runs
 from strata.schemas import GOLD_SCHEMA, RECORD_FIELDS
+from strata.sources.api import extract_status, fetch_response_log, resolve_pages
 from strata.sources.page_files import read_page_files
 from strata.sources.tables import read_table
 
@@ -58,6 +59,28 @@ def test_a_page_that_is_no_array_is_retried_and_fails(spark, scratch):
     assert spark.read.parquet(f"{scratch}/log").where("page = 2").count() == 3
 
 
+def test_long_extracts_take_few_waves_and_end_soon_after_a_failure(spark, scratch):
+    requests = {"delay": 0.0, "wave_pages": 2, "pages_per_partition": 1}
+    url = serve(f"{scratch}/long", [[f"b{i}"] for i in range(100)] + [[]])
+    log = fetch_response_log(spark, url, "2024-01-01", output=f"{scratch}/log", **requests)
+    fetched = sorted(r.page for r in log.where("status_code = 200").select("page").collect())
+    assert fetched == list(range(1, 102))
+    assert len(log.inputFiles()) == 12  # two ranges of 1, 2, 4, 8, 16 and 32 pages
+
+    # Page 15 begins the fourth wave, whose ranges of 8 pages each end at their first failure.
+    url = serve(f"{scratch}/broken", [[f"b{i}"] for i in range(14)])
+    log = fetch_response_log(spark, url, "2024-01-01", output=f"{scratch}/broken-log", **requests)
+    failed = log.where("status_code is null").groupBy("page").count().collect()
+    assert sorted(map(tuple, failed)) == [(15, 3), (23, 3)]
+    assert not extract_status(resolve_pages(log)).first().complete
+
+    # A load that accepts gaps goes on after them, in waves of one size.
+    url = serve(f"{scratch}/gaps", [["a"], None, None, ["d"], ["e"], []])
+    log = fetch_response_log(spark, url, "2024-01-01", output=f"{scratch}/gaps-log", keep_going=True, **requests)
+    assert sorted(r.page for r in log.where("status_code = 200").collect()) == [1, 4, 5, 6]
+    assert len(log.inputFiles()) == 6
+
+
 def test_daily_runs_continue_past_failures_and_can_be_repeated(spark, scratch):
     days = {
         "2024-01-01": [["a", "b"], ["c"], []],
