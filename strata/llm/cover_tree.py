Compare near-duplicate vectors in larger blocks, in steps of bounded memory

Symptom: near_duplicate_vectors sent every vector to every block of 2,048 rows, so CPU and shuffle grew much faster than the table.
Evidence: from 10,256 to 51,282 vectors, task seconds per input GB rose from 595 to 1712 and shuffle from 20 to 204 MB; 1,641,024 rows were sent to be compared.
Fix: blocks now hold up to 8,192 vectors of 64 numbers (fewer for longer ones, never under 2,048). Pairs are compared a million at a time and links are reduced to a spanning set on the way, so a larger block needs no more memory, even if all its vectors are equal.
Effect: at 0.6 GB of input CPU 282 -> 263 s, shuffle 1.06 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 143 -> 68 MB; at 6 GB of input CPU 7176 -> 2782 s, shuffle 47.03 -> 20.06 GB, spill 48.39 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 158 -> 51 s, peak JVM execution memory of a task 973 -> 369 MB; with hot keys, at 0.6 GB of input CPU 261 -> 218 s, shuffle 0.59 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 109 -> 69 MB.

@@ -21,7 +21,13 @@ from pyspark.sql import functions as F
 from strata.llm.components import connected_components, stored
 from strata.llm.vectors import by_length, matrix, normalised, sampled, usable
 
-BLOCK_ROWS, MOST_NODES, SAMPLE_ROWS = 2048, 256, 4096
+MOST_NODES, SAMPLE_ROWS = 256, 4096
+#: A table is dealt into more than FEWEST_BLOCKS blocks if it has BLOCK_ROWS rows for each.
+FEWEST_BLOCKS, BLOCK_ROWS = 6, 2048
+#: Blocks above BLOCK_ROWS hold at most so many numbers, which bounds a task's memory.
+BLOCK_VALUES = 1 << 19
+#: So many pairs of rows are compared, and about so many links kept, at a time.
+MOST_PAIRS = 1 << 20
 LEAF_ROWS, MOST_CHILDREN = 128, 24
 SLACK = 1e-9
 
@@ -86,18 +92,41 @@ def near_leaves(one: Node, other: Node, reach: float) -> Iterator[tuple[Node, No
             yield from near_leaves(one, child, reach)
 
 
-def block_links(left: np.ndarray, right: np.ndarray | None, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Row pairs with a cosine of ``least`` or more between two blocks, or
-    within one (each pair in both directions)."""
+def block_rows(total: int, length: int) -> int:
+    """The most rows of a block.  A vector is sent to every block near its own,
+    so few large blocks cost least; small tables still spread over several tasks."""
+    return int(np.clip(total // FEWEST_BLOCKS, BLOCK_ROWS, max(BLOCK_ROWS, BLOCK_VALUES // length)))
+
+
+def block_links(vectors: np.ndarray, left: np.ndarray, right: np.ndarray | None, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Compare the rows ``left`` with the rows ``right``, or with each other.
+
+    Returns how many rows each row has a cosine of ``least`` or more with, and
+    the two ends of links that join the same groups as all those pairs do.
+    """
+    every, degree = np.arange(len(vectors)), np.zeros(len(vectors), np.int64)
+    found, held = [(every[:0], every[:0])], 0
+    if not len(left) or right is not None and not len(right):
+        return degree, *found[0]
     reach = float(np.sqrt(2 - 2 * least)) + SLACK
-    one = build(left, np.arange(len(left)))
-    other = one if right is None else build(right, np.arange(len(right)))
-    right = left if right is None else right
-    found = [(np.zeros(0, np.int64),) * 2]
+    one = build(vectors, left)
+    other = one if right is None else build(vectors, right)
     for a, b in near_leaves(one, other, reach):
-        i, j = np.nonzero(left[a.rows] @ right[b.rows].T >= least)
-        found.append((a.rows[i], b.rows[j]))
-    return tuple(np.concatenate(x) for x in zip(*found))
+        step, partners = max(1, MOST_PAIRS // len(b.rows)), vectors[b.rows].T
+        for rows in (a.rows[at : at + step] for at in range(0, len(a.rows), step)):
+            i, j = np.divmod(np.flatnonzero(vectors[rows] @ partners >= least), len(b.rows))
+            i, j = rows[i], b.rows[j]
+            if right is None:
+                i, j = i[i != j], j[i != j]
+            if not len(i):
+                continue
+            degree += np.bincount(i if right is None else np.concatenate([i, j]), minlength=len(degree))
+            found.append((i, j))
+            held += len(i)
+            if held > MOST_PAIRS:
+                low = spanning(*map(np.concatenate, zip(*found)), every)
+                found, held = [(every[low < every], low[low < every])], 0
+    return degree, *map(np.concatenate, zip(*found))
 
 
 def spanning(a: np.ndarray, b: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -136,8 +165,9 @@ def near_duplicate_vectors(table: DataFrame, least: float = 0.9) -> DataFrame:
     edges = spark.createDataFrame([], "a bigint, b bigint")
     for rows, total in by_length(usable(table)):
         sample = normalised(sampled(rows, SAMPLE_ROWS))
-        centres = upper_centres(sample, int(np.clip(total // BLOCK_ROWS, 1, MOST_NODES)))
-        linked, found = _compared(rows, centres, least)
+        size = block_rows(total, sample.shape[1])
+        centres = upper_centres(sample, int(np.clip(4 * total // (3 * size), 1, MOST_NODES)))  # nodes differ in size
+        linked, found = _compared(rows, centres, size, least)
         counts, edges = counts.union(linked), edges.union(found)
     counts = counts.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     groups = connected_components(edges)
@@ -149,7 +179,7 @@ def near_duplicate_vectors(table: DataFrame, least: float = 0.9) -> DataFrame:
     )
 
 
-def _compared(rows: DataFrame, centres: np.ndarray, least: float) -> tuple[DataFrame, DataFrame]:
+def _compared(rows: DataFrame, centres: np.ndarray, size: int, least: float) -> tuple[DataFrame, DataFrame]:
     """Link counts per vector, and links that join each group of linked vectors."""
     spark, reach = rows.sparkSession, float(np.sqrt(2 - 2 * least)) + SLACK
 
@@ -165,7 +195,7 @@ def _compared(rows: DataFrame, centres: np.ndarray, least: float) -> tuple[DataF
     placed = stored(rows.mapInArrow(place, f"vec_id bigint, embedding {kind}, node int, gap double"), "nodes")
     # One row for each upper node, of which there are at most MOST_NODES.
     nodes = placed.groupBy("node").agg(F.max("gap").alias("radius"), F.count("*").alias("n")).collect()
-    blocks = {r.node: -(-r.n // BLOCK_ROWS) for r in nodes}
+    blocks = {r.node: -(-r.n // size) for r in nodes}
     radius = {r.node: r.radius + 1e-6 for r in nodes}
     near = [
         (a, b, blocks[a], blocks[b])
@@ -186,17 +216,7 @@ def _compared(rows: DataFrame, centres: np.ndarray, least: float) -> tuple[DataF
         ids, second = table.column("vec_id").to_numpy(), table.column("second").to_numpy()
         unit, place = normalised(matrix(table.column("embedding"))), np.arange(table.num_rows)
         one, two = table.column("one")[0].as_py(), table.column("two")[0].as_py()
-        if one == two:
-            a, b = block_links(unit, None, least)
-            a, b = a[a != b], b[a != b]
-            degree = np.bincount(a, minlength=len(ids))
-        else:
-            left, right = place[~second], place[second]
-            if not len(left) or not len(right):
-                return table.select(["vec_id"]).slice(0, 0).append_column("n_links", pa.array([], pa.int64())).append_column("low", pa.array([], pa.int64()))
-            a, b = block_links(unit[left], unit[right], least)
-            a, b = left[a], right[b]
-            degree = np.bincount(np.concatenate([a, b]), minlength=len(ids))
+        degree, a, b = block_links(unit, place[~second], None if one == two else place[second], least)
         low = spanning(a, b, ids.copy())
         linked = degree > 0
         return pa.table({"vec_id": ids[linked], "n_links": degree[linked], "low": low[linked]})

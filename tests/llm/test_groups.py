@@ -74,6 +74,40 @@ def test_vectors_of_every_length_are_compared(spark):
     ]
 
 
+def test_vectors_with_repeated_or_no_ids(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, [0.0, 1.0], 0), (2, [1.0, 0.1], 0), (3, [0.1, 1.0], 0), (None, [1.0, 0.0], 0), (4, [-1.0, 0.0], 0)]
+    found = cover_tree.near_duplicate_vectors(spark.createDataFrame(rows, VECTORS)).collect()
+    assert sorted(((r.vec_id or 0), r.n_links, r.component_id, r.kept) for r in found) == [
+        (0, 0, None, True), (1, 2, 1, True), (1, 2, 1, True), (2, 1, 1, False), (3, 1, 1, False), (4, 0, 4, True),
+    ]
+
+
+def test_vectors_are_sent_to_few_blocks_of_bounded_size():
+    for total, length in [(50_000, 64), (5_000_000, 64), (5_000_000, 1024)]:
+        rows = cover_tree.block_rows(total, length)
+        assert rows == 2048 or rows * length <= cover_tree.BLOCK_VALUES
+    assert cover_tree.block_rows(50_000, 64) > 8000 and cover_tree.block_rows(10_000, 64) == 2048
+
+
+@pytest.mark.parametrize("within", [True, False])
+def test_links_of_blocks_match_all_pairs_in_bounded_steps(monkeypatch, within):
+    rng = np.random.default_rng(17)
+    points = rng.normal(size=(600, 8)) + np.repeat(3 * rng.normal(size=(6, 8)), 100, axis=0)
+    points[50:350:2] = points[0]
+    unit = points / np.linalg.norm(points, axis=1)[:, None]
+    near = unit @ unit.T >= 0.9
+    np.fill_diagonal(near, False)
+    if not within:
+        near[:300, :300] = near[300:, 300:] = False
+    expected = cover_tree.spanning(*np.nonzero(near), np.arange(600))
+    monkeypatch.setattr(cover_tree, "MOST_PAIRS", 1000)
+    rows = np.arange(600)
+    degree, a, b = cover_tree.block_links(unit, rows if within else rows[:300], None if within else rows[300:], 0.9)
+    assert degree.tolist() == near.sum(axis=1).tolist()
+    assert cover_tree.spanning(a, b, rows).tolist() == expected.tolist()
+    assert len(a) < 3000 < near.sum() / 2
+
+
 @pytest.mark.parametrize("leaves", [None, 20])
 def test_neighbours_reach_the_wanted_recall(spark, monkeypatch, leaves):
     points, table = vectors(spark)
