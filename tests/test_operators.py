@@ -171,6 +171,8 @@ def test_deduplicate_is_idempotent_and_keeps_last(spark):
     once = history.deduplicate(df)
     assert sorted((r["id"], r["name"]) for r in once.collect()) == [("1", "new"), ("2", None)]
     assert sorted(history.deduplicate(once).collect()) == sorted(once.collect())
+    assert once.columns == df.columns
+    assert history.latest_per_key(df.select("id"), ["id"], ["id"]).count() == 2
 
 
 def test_snapshot_changes_null_equals_null(spark):

@@ -47,6 +47,27 @@ def test_a_version_ends_with_a_change_or_an_absence(spark):
                    ("b", "2024-01-01", "2024-01-01", False), ("b", "2024-01-05", "2024-01-05", True)]
 
 
+def test_versions_of_rows_without_an_id_a_date_or_a_value(spark):
+    rows = [("a", "x", None, 1, at(1)), ("a", "x", "2024-01-01", 1, at(1)), ("a", "y", "2024-01-02", 1, at(1)), ("a", "x", "2024-01-02", 2, at(1)),
+            (None, None, "2024-01-01", 1, at(1)), (None, None, "2024-01-02", None, None), ("b", "x", "2024-01-02", 1, at(1)), ("b", "x", "2024-01-02", 1, at(1))]
+    records = spark.createDataFrame(rows, "id string, name string, processing_date string, page int, ingestion_date timestamp")
+    got = sorted((tuple(r) for r in history.version_history(records, fields=["name"]).collect()), key=str)
+    assert got == [("a", "x", "2024-01-01", "2024-01-02", True), ("b", "x", "2024-01-02", "2024-01-02", True),
+                   (None, None, "2024-01-01", "2024-01-02", True)]
+    assert history.version_history(records.limit(0), fields=["name"]).count() == 0
+
+
+def test_version_history_shuffles_only_what_versions_need(spark, capsys):
+    rows = [("a", "x", "2024-01-01", 1, at(1))]
+    records = spark.createDataFrame(rows, "id string, name string, processing_date string, page int, ingestion_date timestamp")
+    history.version_history(records, fields=["name"]).explain("formatted")
+    nodes = [node.splitlines() for node in capsys.readouterr().out.split("\n\n") if ") Exchange" in node]
+    carried = {node[2].split(", plan_id")[0].split(", ENSURE")[0]: node[1] for node in nodes}
+    by_id = next(columns for key, columns in carried.items() if "hashpartitioning(id#" in key and "processing_date" not in key)
+    assert by_id.startswith("Input [3]")  # id, name and date
+    assert not any("SinglePartition" not in key and "previous_date" in columns for key, columns in carried.items())
+
+
 def test_layers_that_disagree_fail(spark):
     bronze = spark.createDataFrame([(1, 3)], "quarantined bigint, records bigint")
     silver = spark.createDataFrame([("2024-01-01",)] * 2, "processing_date string")
