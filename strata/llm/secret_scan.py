Lower each text once when secrets_found picks the texts to match

Symptom: secrets_found spent about 700 CPU seconds per GB of input, most of it after the trigram index was built.
Evidence: the last stage took 244 of 361 task seconds over 0.51 GB. Its two filters look for 19 trigrams in the lower-case text, and Spark evaluates each mention of an expression in a filter anew, so texts were lowered about 20 times in each.
Fix: the filters make the lower-case text once and stop at the first trigram found. Alternatives with a trigram that no text holds are left out, since the index already shows that they have no candidates.
Effect: at 0.6 GB of input CPU 704 -> 382 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 4642 -> 2069 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 18.18 -> 18.18 GB, longest task 41 -> 36 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 0.6 GB of input CPU 343 -> 253 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -12,7 +12,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 from itertools import product
+from operator import or_
 from re import _parser as expressions
 
 from pyspark.sql import Column, DataFrame
@@ -204,9 +206,15 @@ def find_secrets(documents: DataFrame, rules: list[SecretRule] = RULES) -> DataF
     listed = {row.gram: row["count"] for row in index.groupBy("gram").count().collect()}  # a row for each trigram of the rules
     possible = stored(candidates(index, needs), "secret-candidates")
     # A candidate holds the rarest trigram of one alternative, so no other text has to travel to the candidates.
-    rarest = sorted({min(one, key=lambda gram: listed.get(gram, 0)) for sets in needs.values() for one in sets})
-    low = F.lower(text)
-    marked = documents.withColumn("secrets", F.coalesce(F.greatest(*(F.contains(low, F.lit(g)) for g in [*rarest, rarest[0]])), F.lit(False)))
+    # An alternative with a trigram that no text holds has none.
+    met_sets = [one for sets in needs.values() for one in sets if all(gram in listed for gram in one)]
+    rarest = sorted({min(one, key=listed.get) for one in met_sets})
+
+    def holds_any(low: Column) -> Column:
+        return reduce(or_, (F.contains(low, F.lit(gram)) for gram in rarest), F.lit(False))
+
+    # A filter evaluates each mention of an expression anew; as an element, the lower-case text is made once.
+    marked = documents.withColumn("secrets", F.coalesce(F.exists(F.array(F.lower(text)), holds_any), F.lit(False)))
     plain = marked.where("not secrets").withColumn("secrets", sorted_spans([none, *always]))
     possible = possible.select(F.col("doc_id").alias("candidate"), F.col("kinds").alias("candidate_kinds"))
     met = marked.where("secrets").join(possible, F.col("doc_id").eqNullSafe(F.col("candidate")), "left")
