@@ -61,11 +61,13 @@ def test_version_history_shuffles_only_what_versions_need(spark, capsys):
     rows = [("a", "x", "2024-01-01", 1, at(1))]
     records = spark.createDataFrame(rows, "id string, name string, processing_date string, page int, ingestion_date timestamp")
     history.version_history(records, fields=["name"]).explain("formatted")
-    nodes = [node.splitlines() for node in capsys.readouterr().out.split("\n\n") if ") Exchange" in node]
+    plan = capsys.readouterr().out
+    nodes = [node.splitlines() for node in plan.split("\n\n") if ") Exchange" in node]
     carried = {node[2].split(", plan_id")[0].split(", ENSURE")[0]: node[1] for node in nodes}
     by_id = next(columns for key, columns in carried.items() if "hashpartitioning(id#" in key and "processing_date" not in key)
     assert by_id.startswith("Input [3]")  # id, name and date
     assert not any("SinglePartition" not in key and "previous_date" in columns for key, columns in carried.items())
+    assert plan.count("- SortAggregate (") == 2  # only to find the last landed rows
 
 
 def test_layers_that_disagree_fail(spark):
